@@ -70,15 +70,22 @@ def verdict(issues: Column) -> Column:
 
 def _finish(staged: DataFrame, contract: Contract, keep: Sequence[str], kinds: tuple[str, ...],
             with_binary: frozenset[str] = frozenset()) -> DataFrame:
-    """Conform staged columns and attach the verdict columns."""
+    """Conform staged columns and attach the verdict columns.
+
+    The result leaves through a one-row ``inline`` generator. Filters on the
+    verdict (``where("_valid")``) then stop there instead of being pushed into
+    the scan, where they would run the whole parse and validation a second
+    time (and before the scan's rows are spread over the cluster).
+    """
     index = {n: i for i, n in enumerate(contract.names)}
     values, all_issues = conformed_columns(contract, index, kinds, with_binary)
     out = staged.select(
         *[F.col(k) for k in keep], *values, all_issues.alias("_issues"),
         F.col("__unmapped").alias("_unmapped"), F.col("__raw").alias("_raw"),
     )
-    return out.select(*[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
-                      verdict(F.col("_issues")).alias("_valid"), "_issues", "_unmapped", "_raw")
+    row = F.struct(*[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
+                   verdict(F.col("_issues")).alias("_valid"), "_issues", "_unmapped", "_raw")
+    return out.select(F.inline(F.array(row)))
 
 
 JSON_KINDS = ("int", "long", "bigint", "double", "boolean", "text")
@@ -130,6 +137,16 @@ def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence
     return _finish(staged, contract, keep, JSON_KINDS)
 
 
+def json_columns(df: DataFrame, column: str, names: list[str], keep: list[str]) -> DataFrame:
+    """Parse JSON text into one text column per name: a string as is, a number
+    or boolean as written, NULL for null, missing, arrays and objects. A text
+    that is not one JSON object with unique keys gives NULL in every column;
+    ``__malformed`` says so."""
+    staged = json_stage(df, column, names, keep)
+    cols = [F.when(F.col(f"__k{j}").isin(*JSON_KINDS), F.col(f"__t{j}")).alias(n) for j, n in enumerate(names)]
+    return staged.select(*keep, *cols, "__malformed", "__raw")
+
+
 def json_verdicts(df: DataFrame, column: str, contracts: dict[str, Contract],
                   keep: Sequence[str] = ()) -> DataFrame:
     """Verdicts of one JSON feed under several contracts, from a single parse.
@@ -140,11 +157,14 @@ def json_verdicts(df: DataFrame, column: str, contracts: dict[str, Contract],
     names = list(dict.fromkeys(n for c in contracts.values() for n in c.names))
     index = {n: j for j, n in enumerate(names)}
     staged = json_stage(df, column, names, keep)
-    verdicts = []
-    for label, contract in contracts.items():
-        _, issues = conformed_columns(contract, index, JSON_KINDS)
-        verdicts.append(verdict(issues).alias(label))
-    return staged.select(*[F.col(k) for k in keep], "__keys", "__malformed", *verdicts)
+    issues = []
+    for j, (label, contract) in enumerate(contracts.items()):
+        _, iss = conformed_columns(contract, index, JSON_KINDS)
+        issues.append(iss.alias(f"__i{j}"))
+    out = staged.select(*[F.col(k) for k in keep], "__keys", "__malformed", *issues)
+    row = F.struct(*[F.col(k) for k in keep], "__keys", "__malformed",
+                   *[verdict(F.col(f"__i{j}")).alias(label) for j, label in enumerate(contracts)])
+    return out.select(F.inline(F.array(row)))
 
 
 def xml_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

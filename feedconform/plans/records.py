@@ -15,7 +15,47 @@ from feedconform.sources import contracts as C
 from feedconform.sources import sinks as S
 from feedconform.sources import tables as T
 
-SCALAR_KINDS = ("int", "long", "bigint", "double", "boolean", "text")
+# DuckDB SQL stating contract_to_schema's result over the feed_contracts table:
+# comment lines dropped, one row per declared field with its branches (null
+# left out, an enum as its type name), the widened Spark type and whether a
+# default key is present.
+CONTRACT_TO_SCHEMA_SQL = r"""
+WITH c AS (
+  SELECT contract_id, regexp_replace(avsc, '(?m)^[ \t]*//[^\n]*$', '', 'g') AS txt FROM feed_contracts
+), f AS (
+  SELECT contract_id, txt, unnest(range(CAST(json_array_length(txt, '$.fields') AS BIGINT))) AS i FROM c
+), g AS (
+  SELECT contract_id, CAST(i + 1 AS INTEGER) AS position, json_extract(txt, '$.fields[' || i || ']') AS fld FROM f
+), b AS (
+  SELECT contract_id, position, json_extract_string(fld, '$.name') AS field,
+         CASE WHEN json_type(fld, '$.type') = 'ARRAY'
+              THEN list_transform(range(CAST(json_array_length(fld, '$.type') AS BIGINT)),
+                   lambda k: coalesce(json_extract_string(fld, '$.type[' || k || '].type'),
+                                 json_extract_string(fld, '$.type[' || k || ']')))
+              ELSE [coalesce(json_extract_string(fld, '$.type.type'), json_extract_string(fld, '$.type'))] END AS branches,
+         json_exists(fld, '$.default') AS has_default
+  FROM g
+), a AS (
+  SELECT contract_id, position, field, list_filter(branches, lambda x: x <> 'null') AS accepted, has_default FROM b
+)
+SELECT contract_id, position, field, accepted,
+  CASE WHEN len(list_distinct(accepted)) = 0 THEN 'string'
+       WHEN len(list_distinct(accepted)) = 1 THEN
+         CASE accepted[1] WHEN 'int' THEN 'int' WHEN 'long' THEN 'bigint' WHEN 'float' THEN 'float'
+              WHEN 'double' THEN 'double' WHEN 'boolean' THEN 'boolean' WHEN 'bytes' THEN 'binary' ELSE 'string' END
+       WHEN list_sort(list_distinct(accepted)) = ['int', 'long'] THEN 'bigint'
+       WHEN list_bool_and(list_transform(accepted, lambda x: x IN ('int', 'long', 'float', 'double'))) THEN 'double'
+       ELSE 'string' END AS spark_type,
+  has_default
+FROM a
+"""
+
+# DuckDB SQL stating utc_format's result: the arrival instant as UTC wall-clock
+# text to the second.
+UTC_FORMAT_SQL = """
+SELECT record_id, strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S') AS received_utc
+FROM activity_json
+"""
 
 
 def contract_to_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,20 +69,10 @@ def utc_format(spark: SparkSession, folder: str) -> DataFrame:
     return T.activity_json(spark, folder).select("record_id", utc_seconds(F.col("received_at")).alias("received_utc"))
 
 
-def json_columns(df: DataFrame, column: str, names: list[str], keep: list[str]) -> DataFrame:
-    """Parse JSON text into one text column per name: a string as is, a number
-    or boolean as written, NULL for null, missing, arrays and objects. A text
-    that is not one JSON object with unique keys gives NULL in every column;
-    ``__malformed`` says so."""
-    staged = V.json_stage(df, column, names, keep)
-    cols = [F.when(F.col(f"__k{j}").isin(*SCALAR_KINDS), F.col(f"__t{j}")).alias(n) for j, n in enumerate(names)]
-    return staged.select(*keep, *cols, "__malformed", "__raw")
-
-
 def json_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Description line texts parsed into the first description contract's columns."""
     contract = T.contract(spark, folder, T.DESCRIPTION_CONTRACT)
-    rows = json_columns(T.description_records(spark, folder), "line", contract.names, ["feed_file", "line_no"])
+    rows = V.json_columns(T.description_records(spark, folder), "line", contract.names, ["feed_file", "line_no"])
     return rows.select("feed_file", "line_no", *contract.names)
 
 

@@ -6,7 +6,6 @@ same code works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,14 +56,16 @@ def write_json_lines(df: DataFrame, folder: str, mode: str = "overwrite") -> Non
 def export_single_file(df: DataFrame, target: str, work: str | None = None) -> str:
     """Deliver ``df`` as exactly one JSON Lines file at ``target``.
 
-    The rows are written by one task into a staging folder of this run, the
-    part file is renamed next to the target, and only then does it replace the
-    previous file, so readers see the old complete file or the new one (or, for
-    a moment, none). The staging folder is removed. An empty result gives an
-    empty file.
+    One task writes the rows into a staging folder of this run; only once that
+    file is complete does it replace the previous target (a metadata rename on
+    the same file system), so readers see the old complete file or the new one
+    (or, for a moment, none) and never a partial file. The staging folder is
+    removed. An empty result gives an empty file. A run stopped before
+    publishing leaves its staging only inside its own work folder, never next
+    to the target.
 
     The upstream plan (scans, validation, join) keeps its parallelism: the
-    single-file requirement only adds one shuffle into one writing task.
+    single-file requirement only adds one shuffle into the one writing task.
     """
     spark = df.sparkSession
     work = work or work_dir(spark, "export")
@@ -75,27 +76,26 @@ def export_single_file(df: DataFrame, target: str, work: str | None = None) -> s
 
 
 def publish_single_file(spark: SparkSession, staging: str, target: str) -> None:
-    """Move the one part file of ``staging`` to ``target`` and remove ``staging``."""
-    fs, jstaging = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(jstaging)
-             if s.isFile() and s.getPath().getName().startswith("part-")]
+    """Move the one part file of ``staging`` to ``target``, then remove ``staging``."""
     jvm = spark.sparkContext._jvm
+    fs, jstaging = _fs(spark, staging)
+    parts = [st.getPath() for st in fs.listStatus(jstaging)
+             if st.isFile() and st.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    if not parts:
+        empty = jvm.org.apache.hadoop.fs.Path(jstaging, "part-empty.json")
+        fs.create(empty, True).close()
+        parts = [empty]
     tfs, jtarget = _fs(spark, target)
-    parent = jtarget.getParent()
-    if parent is not None:
-        tfs.mkdirs(parent)
-    incoming = jvm.org.apache.hadoop.fs.Path(parent, f".{jtarget.getName()}.{uuid.uuid4().hex[:8]}.incoming")
-    if parts:
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        if not fs.rename(parts[0], incoming):
-            raise RuntimeError(f"could not move {parts[0]} to {incoming}")
-    else:
-        tfs.create(incoming, True).close()
-    if tfs.exists(jtarget):
-        tfs.delete(jtarget, False)
-    if not tfs.rename(incoming, jtarget):
-        raise RuntimeError(f"could not publish {target}")
+    if jtarget.getParent() is not None:
+        tfs.mkdirs(jtarget.getParent())
+    # One rename that replaces an existing target atomically.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tfs.getUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(fs.makeQualified(parts[0]), tfs.makeQualified(jtarget), overwrite)
     fs.delete(jstaging, True)
 
 
@@ -110,11 +110,3 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or not os.path.isabs(path) and "://" not in path
