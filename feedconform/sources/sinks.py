@@ -90,12 +90,20 @@ def publish_single_file(spark: SparkSession, staging: str, target: str) -> None:
     tfs, jtarget = _fs(spark, target)
     if jtarget.getParent() is not None:
         tfs.mkdirs(jtarget.getParent())
-    # One rename that replaces an existing target atomically.
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tfs.getUri(), conf)
-    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(fs.makeQualified(parts[0]), tfs.makeQualified(jtarget), overwrite)
+    checksummed = jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(tfs)
+    if checksummed:
+        # A local disk: move the data file alone (a POSIX rename replaces the
+        # target atomically) so no checksum file lands beside the target.
+        raw = tfs.getRawFileSystem()
+        if not raw.rename(parts[0], jtarget):
+            raise RuntimeError(f"could not publish {target}")
+    else:
+        # One rename that replaces an existing target atomically.
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tfs.getUri(), conf)
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        fc.rename(fs.makeQualified(parts[0]), tfs.makeQualified(jtarget), overwrite)
     fs.delete(jstaging, True)
 
 
