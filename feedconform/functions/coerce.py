@@ -7,7 +7,12 @@ value is then widened to the field's single column type.
 
 Because the field and its accepted branches are known when the plan is built,
 each kind compiles to one fixed arm of a ``CASE`` expression; nothing is looked
-up per row and nothing leaves the JVM.
+up per row and nothing leaves the JVM. The expressions are written as Spark SQL
+text and handed to Spark in one piece per column, so building the plan for a
+wide contract stays cheap on the driver.
+
+Arguments named ``kind``, ``text`` and ``binary`` are SQL expressions, usually
+a quoted column name such as ``sql_name("__k0")``.
 """
 
 from __future__ import annotations
@@ -48,24 +53,49 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 ISSUE_DDL = "struct<field:string,kind:string,value:string,accepted:string,reason:string,fatal:boolean>"
 
 
-def java_trim(text: Column) -> Column:
+def sql_str(value: str | None) -> str:
+    """A Spark SQL string literal (NULL for None)."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _case(arms: list[tuple[str, str]], otherwise: str | None = None) -> str | None:
+    if not arms:
+        return otherwise
+    body = " ".join(f"WHEN {c} THEN {v}" for c, v in arms)
+    tail = f" ELSE {otherwise}" if otherwise is not None else ""
+    return f"(CASE {body}{tail} END)"
+
+
+# Leading or trailing characters up to U+0020, which Java's trim removes.
+TRIM_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def java_trim(text: str) -> str:
     """Remove leading and trailing characters up to U+0020, as Java's trim does."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return f"regexp_replace({text}, {sql_str(TRIM_EDGES)}, '')"
+
 
+def _bound(n: int, spark_type: str) -> str:
+    return f"CAST({sql_str(str(n))} AS {spark_type})"
 
-def saturate(value: Column, spark_type: str) -> Column:
+
+def saturate(value: str, spark_type: str) -> str:
     """Truncate a double toward zero and hold it within an integer type's bounds.
 
     NaN gives NULL. ``greatest``/``least`` are avoided because they turn NULL
     into a bound.
     """
-    lo, hi = (INT_MIN, INT_MAX) if spark_type == "int" else (LONG_MIN, LONG_MAX)
-    bound = (
-        F.when(F.isnan(value), F.lit(None))
-        .when(value > 0, F.lit(hi))
-        .when(value < 0, F.lit(lo))
-    )
-    return F.coalesce(value.try_cast(spark_type), bound.cast(spark_type))
+    lo, hi = (INT_MIN, INT_MAX) if spark_type.lower() == "int" else (LONG_MIN, LONG_MAX)
+    bound = (f"(CASE WHEN isnan({value}) THEN NULL WHEN {value} > 0 THEN {_bound(hi, spark_type)} "
+             f"WHEN {value} < 0 THEN {_bound(lo, spark_type)} END)")
+    return f"coalesce(TRY_CAST({value} AS {spark_type}), {bound})"
 
 
 def preferred_branch(kind: str, spec: FieldSpec) -> str | None:
@@ -78,40 +108,41 @@ def preferred_branch(kind: str, spec: FieldSpec) -> str | None:
 
 @dataclass
 class Arm:
-    """How one kind is conformed to one branch."""
+    """How one kind is conformed to one branch (SQL expressions)."""
 
-    value: Column
-    ok: Column | None = None
+    value: str
+    ok: str | None = None
     fail_reason: str = "parse_error"
 
 
-def branch_arm(kind: str, branch: str, text: Column, binary: Column | None) -> Arm:
+def branch_arm(kind: str, branch: str, text: str, binary: str | None) -> Arm:
     """Value of ``kind`` (given as text) converted to ``branch``'s own type."""
     if kind in ("int", "long", "bigint"):
         if branch == "int":
             if kind == "int":
-                return Arm(text.try_cast("int"))
-            return Arm(F.when(text.startswith("-"), F.lit(INT_MIN)).otherwise(F.lit(INT_MAX)).cast("int"))
+                return Arm(f"TRY_CAST({text} AS INT)")
+            return Arm(f"CAST((CASE WHEN startswith({text}, '-') THEN {INT_MIN} ELSE {INT_MAX} END) AS INT)")
         if branch == "long":
-            return Arm(text.try_cast("bigint"))
+            return Arm(f"TRY_CAST({text} AS BIGINT)")
         if branch in ("float", "double"):
-            return Arm(text.try_cast(branch))
+            return Arm(f"TRY_CAST({text} AS {branch.upper()})")
         if branch == "string":
-            return Arm(text if kind == "bigint" else text.try_cast("bigint").cast("string"))
+            return Arm(text if kind == "bigint" else f"CAST(TRY_CAST({text} AS BIGINT) AS STRING)")
     if kind in ("double", "float"):
-        d = text.try_cast("double")
+        d = f"TRY_CAST({text} AS DOUBLE)"
         if branch == "double":
             return Arm(d)
         if branch == "float":
-            return Arm(text.try_cast("float") if kind == "float" else d.cast("float"))
+            return Arm(f"TRY_CAST({text} AS FLOAT)" if kind == "float" else f"CAST({d} AS FLOAT)")
         if branch in ("int", "long"):
-            typ = "int" if branch == "int" else "bigint"
-            return Arm(saturate(d, typ), ~F.isnan(d), "type_mismatch")
+            typ = "INT" if branch == "int" else "BIGINT"
+            return Arm(saturate(d, typ), f"(NOT isnan({d}))", "type_mismatch")
         if branch == "string":
-            return Arm(d.cast("string") if kind == "double" else text.try_cast("float").cast("string"))
+            return Arm(f"CAST({d} AS STRING)" if kind == "double"
+                       else f"CAST(TRY_CAST({text} AS FLOAT) AS STRING)")
     if kind == "boolean":
         if branch == "boolean":
-            return Arm(text == F.lit("true"))
+            return Arm(f"({text} = 'true')")
         if branch == "string":
             return Arm(text)
     if kind == "text":
@@ -119,51 +150,49 @@ def branch_arm(kind: str, branch: str, text: Column, binary: Column | None) -> A
             return Arm(text)
         if branch in ("double", "float"):
             trimmed = java_trim(text)
-            ok = trimmed.rlike(FLOAT_TEXT)
-            return Arm(F.when(ok, trimmed.try_cast(branch)), ok)
+            ok = f"({trimmed} RLIKE {sql_str(FLOAT_TEXT)})"
+            return Arm(f"(CASE WHEN {ok} THEN TRY_CAST({trimmed} AS {branch.upper()}) END)", ok)
         if branch in ("int", "long"):
-            typ = "int" if branch == "int" else "bigint"
-            value = F.when(text.rlike(INT_TEXT), text.try_cast(typ))
-            return Arm(value, value.isNotNull())
+            typ = "INT" if branch == "int" else "BIGINT"
+            value = f"(CASE WHEN {text} RLIKE {sql_str(INT_TEXT)} THEN TRY_CAST({text} AS {typ}) END)"
+            return Arm(value, f"({value} IS NOT NULL)")
         if branch == "boolean":
-            return Arm(F.lower(text) == F.lit("true"))
+            return Arm(f"(lower({text}) = 'true')")
     if kind == "binary" and branch == "bytes" and binary is not None:
         return Arm(binary)
-    return Arm(F.lit(None), F.lit(False), "type_mismatch")
+    return Arm("NULL", "false", "type_mismatch")
 
 
-def widen_value(value: Column, branch: str, column_type: str) -> Column:
+def widen_value(value: str, branch: str, column_type: str) -> str:
     """Widen a branch value to the field's column type (floats go through text)."""
     branch_type = AVRO_TO_SPARK.get(branch, "string")
     if branch_type == column_type:
         return value
     if branch_type == "float" and column_type == "double":
-        return value.cast("string").cast("double")
-    return value.cast(column_type)
-
+        return f"CAST(CAST({value} AS STRING) AS DOUBLE)"
+    return f"CAST({value} AS {column_type})"
 
-def _lit_str(value: str | None) -> Column:
-    return F.lit(value).cast("string")
 
-
-def issue(field: str | None, kind: Column | None, text: Column | None, accepted: str | None,
-          reason: str, fatal: bool) -> Column:
+def issue(field: str | None, kind: str | None, text: str | None, accepted: str | None,
+          reason: str, fatal: bool) -> str:
     """One validation issue: which field, the value's kind and text, what the
     field accepts, why (type_mismatch, parse_error, malformed) and whether it
     rejects the record."""
-    return F.struct(
-        _lit_str(field).alias("field"),
-        (kind if kind is not None else _lit_str(None)).alias("kind"),
-        (text if text is not None else _lit_str(None)).alias("value"),
-        _lit_str(accepted).alias("accepted"),
-        F.lit(reason).alias("reason"),
-        F.lit(fatal).alias("fatal"),
+    return (
+        f"named_struct('field', {sql_str(field)}, "
+        f"'kind', CAST({kind if kind is not None else 'NULL'} AS STRING), "
+        f"'value', CAST({text if text is not None else 'NULL'} AS STRING), "
+        f"'accepted', {sql_str(accepted)}, 'reason', {sql_str(reason)}, "
+        f"'fatal', {'true' if fatal else 'false'})"
     )
 
 
-def conform(spec: FieldSpec, kind: Column, text: Column, binary: Column | None = None,
-            kinds: tuple[str, ...] = tuple(PREFERENCE)) -> tuple[Column, Column]:
-    """Conform one field. Returns ``(value, issue)``.
+NO_ISSUE = f"CAST(NULL AS {ISSUE_DDL})"
+
+
+def conform_sql(spec: FieldSpec, kind: str, text: str, binary: str | None = None,
+                kinds: tuple[str, ...] = tuple(PREFERENCE)) -> tuple[str, str]:
+    """Conform one field. Returns ``(value, issue)`` as SQL expressions.
 
     ``value`` has the field's column type and is NULL when the field is
     missing, null, nested, dropped or rejected. ``issue`` is NULL or one issue
@@ -171,23 +200,28 @@ def conform(spec: FieldSpec, kind: Column, text: Column, binary: Column | None =
     """
     column_type = spec.spark_type
     accepted = ",".join(spec.accepted)
-    value_expr = None
-    issue_expr = None
+    value_arms: list[tuple[str, str]] = []
+    issue_arms: list[tuple[str, str]] = []
     for k in kinds:
-        is_k = kind == F.lit(k)
+        is_k = f"({kind} = '{k}')"
         branch = preferred_branch(k, spec)
         if branch is None:
-            bad = issue(spec.name, kind, text, accepted, "type_mismatch", k not in LENIENT_KINDS)
-            issue_expr = (issue_expr.when(is_k, bad) if issue_expr is not None else F.when(is_k, bad))
+            issue_arms.append((is_k, issue(spec.name, kind, text, accepted, "type_mismatch",
+                                           k not in LENIENT_KINDS)))
             continue
         arm = branch_arm(k, branch, text, binary)
         v = widen_value(arm.value, branch, column_type)
         if arm.ok is not None:
-            v = F.when(arm.ok, v)
-            bad = issue(spec.name, kind, text, accepted, arm.fail_reason, True)
-            cond = is_k & ~F.coalesce(arm.ok, F.lit(False))
-            issue_expr = (issue_expr.when(cond, bad) if issue_expr is not None else F.when(cond, bad))
-        value_expr = value_expr.when(is_k, v) if value_expr is not None else F.when(is_k, v)
-    value = (value_expr if value_expr is not None else F.lit(None)).cast(column_type)
-    empty_issue = F.lit(None).cast(ISSUE_DDL)
-    return value, (issue_expr.otherwise(empty_issue) if issue_expr is not None else empty_issue)
+            v = f"(CASE WHEN {arm.ok} THEN {v} END)"
+            cond = f"({is_k} AND NOT coalesce({arm.ok}, false))"
+            issue_arms.append((cond, issue(spec.name, kind, text, accepted, arm.fail_reason, True)))
+        value_arms.append((is_k, v))
+    value = f"CAST({_case(value_arms) or 'NULL'} AS {column_type})"
+    return value, _case(issue_arms, NO_ISSUE) or NO_ISSUE
+
+
+def conform(spec: FieldSpec, kind: str, text: str, binary: str | None = None,
+            kinds: tuple[str, ...] = tuple(PREFERENCE)) -> tuple[Column, Column]:
+    """``conform_sql`` as columns."""
+    value, iss = conform_sql(spec, kind, text, binary, kinds)
+    return F.expr(value), F.expr(iss)

@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedconform.functions.coerce import sql_str
+
 INTEGER_TEXT = r"^-?[0-9]+$"
 NESTED_KINDS = ("null", "array", "object", "nested")
 
@@ -41,33 +43,46 @@ def json_texts(body: Column) -> Column:
     return F.from_json(body, "map<string,string>")
 
 
-def json_field_parts(obj: Column, texts: Column, name: str) -> tuple[Column, Column, Column]:
-    """(present, variant type name, text) of top-level field ``name``.
+def json_field_parts(obj: str, texts: str, name: str) -> tuple[Column, Column, Column]:
+    """(present, variant type name, text) of top-level field ``name``, given
+    the SQL names of the parsed object and of its text map.
 
     These are materialised once per row before ``kind_from_parts`` reads them
     several times.
     """
-    key = F.lit(name)
-    return (F.map_contains_key(obj, key), F.schema_of_variant(F.try_element_at(obj, key)),
-            F.try_element_at(texts, key))
+    key = sql_str(name)
+    return (F.expr(f"map_contains_key({obj}, {key})"),
+            F.expr(f"schema_of_variant(try_element_at({obj}, {key}))"),
+            F.expr(f"try_element_at({texts}, {key})"))
 
 
-def kind_from_parts(present: Column, sv: Column, text: Column) -> Column:
-    """Kind of a JSON value from its variant type name and its text."""
+def kind_sql(present: str, sv: str, text: str) -> str:
+    """Kind of a JSON value from its variant type name and its text (SQL)."""
     return (
-        F.when(~F.coalesce(present, F.lit(False)), F.lit("missing"))
-        .when(sv == "VOID", F.lit("null"))
-        .when(sv == "STRING", F.lit("text"))
-        .when(sv == "BOOLEAN", F.lit("boolean"))
-        .when(sv.startswith("ARRAY"), F.lit("array"))
-        .when(sv.startswith("OBJECT"), F.lit("object"))
-        .when(text.rlike(INTEGER_TEXT), _int_size(text))
-        .otherwise(F.lit("double"))
+        f"(CASE WHEN NOT coalesce({present}, false) THEN 'missing' "
+        f"WHEN {sv} = 'VOID' THEN 'null' "
+        f"WHEN {sv} = 'STRING' THEN 'text' "
+        f"WHEN {sv} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN startswith({sv}, 'ARRAY') THEN 'array' "
+        f"WHEN startswith({sv}, 'OBJECT') THEN 'object' "
+        f"WHEN {text} RLIKE {sql_str(INTEGER_TEXT)} THEN {int_size_sql(text)} "
+        f"ELSE 'double' END)"
     )
 
 
-def _int_size(text: Column) -> Column:
+def kind_from_parts(present: str, sv: str, text: str) -> Column:
+    """``kind_sql`` as a column; the arguments are SQL expressions."""
+    return F.expr(kind_sql(present, sv, text))
+
+
+def int_size_sql(text: str) -> str:
     """Size an integer literal: ``int``, ``long`` or ``bigint``."""
+    return (f"(CASE WHEN TRY_CAST({text} AS INT) IS NOT NULL THEN 'int' "
+            f"WHEN TRY_CAST({text} AS BIGINT) IS NOT NULL THEN 'long' ELSE 'bigint' END)")
+
+
+def _int_size(text: Column) -> Column:
+    """Size an integer held in a typed column: ``int``, ``long`` or ``bigint``."""
     return (
         F.when(text.try_cast("int").isNotNull(), F.lit("int"))
         .when(text.try_cast("bigint").isNotNull(), F.lit("long"))
@@ -75,8 +90,6 @@ def _int_size(text: Column) -> Column:
     )
 
 
-
-
 # ---------------------------------------------------------- typed columns
 
 

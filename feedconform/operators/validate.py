@@ -27,21 +27,20 @@ from pyspark.sql import functions as F
 
 from feedconform.functions import kinds as K
 from feedconform.functions import xml as X
-from feedconform.functions.coerce import ISSUE_DDL, PREFERENCE, conform, issue
+from feedconform.functions.coerce import ISSUE_DDL, PREFERENCE, conform_sql, issue, sql_name, sql_str
 from feedconform.sources.contracts import Contract
 
 VERDICT_COLUMNS = ("_valid", "_issues", "_unmapped", "_raw")
 MALFORMED = "malformed"
 
 
-def _declared(contract: Contract) -> Column:
-    return F.array(*[F.lit(n) for n in contract.names]) if contract.names else F.array().cast("array<string>")
-
-
-def _unknown(names: Column, contract: Contract) -> Column:
-    """Names not declared by the contract, first occurrence order, no repeats."""
-    declared = _declared(contract)
-    return F.array_distinct(F.filter(names, lambda n: ~F.array_contains(declared, n)))
+def _unknown(names: str, contract: Contract) -> Column:
+    """Names in the array column ``names`` that the contract does not declare,
+    first occurrence order, no repeats."""
+    if not contract.names:
+        return F.array_distinct(F.col(names))
+    declared = ", ".join(sql_str(n) for n in contract.names)
+    return F.expr(f"array_distinct(filter({sql_name(names)}, n -> NOT array_contains(array({declared}), n)))")
 
 
 def conformed_columns(contract: Contract, index: dict[str, int], kinds: tuple[str, ...],
@@ -49,18 +48,17 @@ def conformed_columns(contract: Contract, index: dict[str, int], kinds: tuple[st
     """Values (aliased by field name) and the issue array of ``contract``, over a
     staged frame holding ``__k<j>``/``__t<j>`` (kind and text of the field at
     ``index[name]``) and ``__malformed``."""
-    malformed = F.col("__malformed")
     values, issues = [], []
     for spec in contract.fields:
         j = index[spec.name]
-        binary = F.col(f"__b{j}") if spec.name in with_binary else None
-        value, iss = conform(spec, F.col(f"__k{j}"), F.col(f"__t{j}"), binary, kinds)
-        values.append(F.when(~malformed, value).alias(spec.name))
+        binary = sql_name(f"__b{j}") if spec.name in with_binary else None
+        value, iss = conform_sql(spec, sql_name(f"__k{j}"), sql_name(f"__t{j}"), binary, kinds)
+        values.append(F.expr(f"CASE WHEN NOT `__malformed` THEN {value} END").alias(spec.name))
         issues.append(iss)
-    malformed_issue = F.array(issue(None, None, None, None, MALFORMED, True))
-    field_issues = (F.filter(F.array(*issues), lambda x: x.isNotNull()) if issues
-                    else F.array().cast(f"array<{ISSUE_DDL}>"))
-    return values, F.when(malformed, malformed_issue).otherwise(field_issues)
+    malformed_issue = f"array({issue(None, None, None, None, MALFORMED, True)})"
+    field_issues = (f"filter(array({', '.join(issues)}), x -> x IS NOT NULL)" if issues
+                    else f"CAST(array() AS array<{ISSUE_DDL}>)")
+    return values, F.expr(f"CASE WHEN `__malformed` THEN {malformed_issue} ELSE {field_issues} END")
 
 
 def verdict(issues: Column) -> Column:
@@ -105,18 +103,17 @@ def json_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[
         F.when(F.col("__obj").isNotNull(), K.json_texts(F.col("__raw"))).alias("__txt"),
         F.when(F.col("__obj").isNotNull(), F.json_object_keys("__raw")).alias("__keys"),
     )
-    obj, txt = F.col("__obj"), F.col("__txt")
     extra_names = [c for c in parsed.columns if c not in set(keep) | {"__raw", "__obj", "__txt", "__keys"}]
     base = [F.col(k) for k in keep] + [F.col("__raw"), F.col("__obj").isNull().alias("__malformed"),
                                        F.col("__keys")] + [F.col(c) for c in extra_names]
     parts = []
     for j, name in enumerate(names):
-        present, sv, text = K.json_field_parts(obj, txt, name)
+        present, sv, text = K.json_field_parts("`__obj`", "`__txt`", name)
         parts += [present.alias(f"__p{j}"), sv.alias(f"__s{j}"), text.alias(f"__t{j}")]
     parted = parsed.select(*base, *parts)
     kinds = []
     for j in range(len(names)):
-        kind = K.kind_from_parts(F.col(f"__p{j}"), F.col(f"__s{j}"), F.col(f"__t{j}"))
+        kind = K.kind_from_parts(sql_name(f"__p{j}"), sql_name(f"__s{j}"), sql_name(f"__t{j}"))
         kinds += [kind.alias(f"__k{j}"), F.col(f"__t{j}")]
     return parted.select(*[F.col(f"`{c}`") for c in [*keep, "__raw", "__malformed", "__keys", *extra_names]],
                          *kinds)
@@ -132,7 +129,7 @@ def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence
     names go to ``_unmapped`` in order of appearance.
     """
     staged = json_stage(df, column, contract.names, keep)
-    staged = staged.withColumn("__unmapped", F.coalesce(_unknown(F.col("__keys"), contract),
+    staged = staged.withColumn("__unmapped", F.coalesce(_unknown("__keys", contract),
                                                         F.array().cast("array<string>")))
     return _finish(staged, contract, keep, JSON_KINDS)
 
@@ -191,7 +188,7 @@ def validate_xml(df: DataFrame, column: str, contract: Contract, keep: Sequence[
     for i, spec in enumerate(contract.fields):
         parts += [X.present(spec.name).alias(f"__p{i}"), X.is_nested(spec.name).alias(f"__n{i}"),
                   F.col("__xml").getField(spec.name).alias(f"__v{i}")]
-    unmapped = F.when(malformed, F.array().cast("array<string>")).otherwise(_unknown(F.col("__xml_names"), contract))
+    unmapped = F.when(malformed, F.array().cast("array<string>")).otherwise(_unknown("__xml_names", contract))
     parted = parsed.select(*base, *parts, unmapped.alias("__unmapped"))
     staged_cols = [F.col(k) for k in keep] + [F.col("__raw"), F.col("__malformed"), F.col("__unmapped")]
     for i in range(len(contract.fields)):

@@ -95,7 +95,7 @@ def observed_field_kinds(spark: SparkSession, folder: str) -> DataFrame:
     pairs = df.select(F.explode("obj").alias("field", "v"), "txt")
     parts = pairs.select("field", F.schema_of_variant("v").alias("sv"),
                          F.try_element_at("txt", F.col("field")).alias("text"))
-    kinds = parts.select("field", K.kind_from_parts(F.lit(True), F.col("sv"), F.col("text")).alias("kind"))
+    kinds = parts.select("field", K.kind_from_parts("true", "sv", "text").alias("kind"))
     return kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
