@@ -19,9 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from feedconform.sources.contracts import AVRO_TO_SPARK, FieldSpec
 
 # Branch types tried for each input kind, most preferred first.
@@ -174,54 +171,59 @@ def widen_value(value: str, branch: str, column_type: str) -> str:
 
 
 def issue(field: str | None, kind: str | None, text: str | None, accepted: str | None,
-          reason: str, fatal: bool) -> str:
+          reason: str, fatal: str) -> str:
     """One validation issue: which field, the value's kind and text, what the
-    field accepts, why (type_mismatch, parse_error, malformed) and whether it
-    rejects the record."""
+    field accepts, why (``reason``: type_mismatch, parse_error, malformed) and
+    whether it rejects the record (``fatal``). ``reason`` and ``fatal`` are SQL
+    expressions."""
     return (
         f"named_struct('field', {sql_str(field)}, "
         f"'kind', CAST({kind if kind is not None else 'NULL'} AS STRING), "
         f"'value', CAST({text if text is not None else 'NULL'} AS STRING), "
-        f"'accepted', {sql_str(accepted)}, 'reason', {sql_str(reason)}, "
-        f"'fatal', {'true' if fatal else 'false'})"
+        f"'accepted', {sql_str(accepted)}, 'reason', {reason}, 'fatal', {fatal})"
     )
 
 
-NO_ISSUE = f"CAST(NULL AS {ISSUE_DDL})"
+def fatal_sql(reason: str, kind: str) -> str:
+    """Whether a field's issue rejects its record: false without an issue;
+    otherwise true, except for a type mismatch of a kind that is dropped
+    leniently (int, bigint, binary)."""
+    lenient = ", ".join(sql_str(k) for k in LENIENT_KINDS)
+    return (f"({reason} IS NOT NULL AND NOT ({reason} = 'type_mismatch' "
+            f"AND coalesce({kind} IN ({lenient}), false)))")
+
+
+def issue_sql(spec: FieldSpec, kind: str, text: str, reason: str) -> str:
+    """The issue of one field, or NULL, from its staged ``reason`` (SQL)."""
+    body = issue(spec.name, kind, text, ",".join(spec.accepted), reason, fatal_sql(reason, kind))
+    return f"(CASE WHEN {reason} IS NOT NULL THEN {body} END)"
 
 
 def conform_sql(spec: FieldSpec, kind: str, text: str, binary: str | None = None,
                 kinds: tuple[str, ...] = tuple(PREFERENCE)) -> tuple[str, str]:
-    """Conform one field. Returns ``(value, issue)`` as SQL expressions.
+    """Conform one field. Returns ``(value, reason)`` as SQL expressions.
 
     ``value`` has the field's column type and is NULL when the field is
-    missing, null, nested, dropped or rejected. ``issue`` is NULL or one issue
-    struct. ``kinds`` limits the arms to the kinds the input can produce.
+    missing, null, nested, dropped or rejected. ``reason`` is NULL, or why the
+    value has an issue (``type_mismatch`` when no branch fits, ``parse_error``
+    when text fails its parse); ``issue_sql`` turns it into the issue struct.
+    ``kinds`` limits the arms to the kinds the input can produce.
     """
     column_type = spec.spark_type
-    accepted = ",".join(spec.accepted)
     value_arms: list[tuple[str, str]] = []
-    issue_arms: list[tuple[str, str]] = []
+    reason_arms: list[tuple[str, str]] = []
     for k in kinds:
         is_k = f"({kind} = '{k}')"
         branch = preferred_branch(k, spec)
         if branch is None:
-            issue_arms.append((is_k, issue(spec.name, kind, text, accepted, "type_mismatch",
-                                           k not in LENIENT_KINDS)))
+            reason_arms.append((is_k, "'type_mismatch'"))
             continue
         arm = branch_arm(k, branch, text, binary)
         v = widen_value(arm.value, branch, column_type)
         if arm.ok is not None:
             v = f"(CASE WHEN {arm.ok} THEN {v} END)"
             cond = f"({is_k} AND NOT coalesce({arm.ok}, false))"
-            issue_arms.append((cond, issue(spec.name, kind, text, accepted, arm.fail_reason, True)))
+            reason_arms.append((cond, sql_str(arm.fail_reason)))
         value_arms.append((is_k, v))
     value = f"CAST({_case(value_arms) or 'NULL'} AS {column_type})"
-    return value, _case(issue_arms, NO_ISSUE) or NO_ISSUE
-
-
-def conform(spec: FieldSpec, kind: str, text: str, binary: str | None = None,
-            kinds: tuple[str, ...] = tuple(PREFERENCE)) -> tuple[Column, Column]:
-    """``conform_sql`` as columns."""
-    value, iss = conform_sql(spec, kind, text, binary, kinds)
-    return F.expr(value), F.expr(iss)
+    return value, _case(reason_arms) or "CAST(NULL AS STRING)"

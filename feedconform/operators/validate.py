@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from feedconform.functions import kinds as K
 from feedconform.functions import xml as X
-from feedconform.functions.coerce import ISSUE_DDL, PREFERENCE, conform_sql, issue, sql_name, sql_str
+from feedconform.functions.coerce import (ISSUE_DDL, PREFERENCE, conform_sql, fatal_sql, issue, issue_sql, sql_name,
+                                          sql_str)
 from feedconform.sources.contracts import Contract
 
 VERDICT_COLUMNS = ("_valid", "_issues", "_unmapped", "_raw")
@@ -44,21 +45,37 @@ def _unknown(names: str, contract: Contract) -> Column:
 
 
 def conformed_columns(contract: Contract, index: dict[str, int], kinds: tuple[str, ...],
-                      with_binary: frozenset[str] = frozenset()) -> tuple[list[Column], Column]:
-    """Values (aliased by field name) and the issue array of ``contract``, over a
-    staged frame holding ``__k<j>``/``__t<j>`` (kind and text of the field at
-    ``index[name]``) and ``__malformed``."""
-    values, issues = [], []
+                      with_binary: frozenset[str] = frozenset(), tag: str = "") -> tuple[list[Column], list[Column]]:
+    """Values (aliased by field name) and issue reasons (aliased
+    ``__r<tag><j>``) of ``contract``'s fields, over a staged frame holding
+    ``__k<j>``/``__t<j>`` (kind and text of the field at ``index[name]``) and
+    ``__malformed``."""
+    values, reasons = [], []
     for spec in contract.fields:
         j = index[spec.name]
         binary = sql_name(f"__b{j}") if spec.name in with_binary else None
-        value, iss = conform_sql(spec, sql_name(f"__k{j}"), sql_name(f"__t{j}"), binary, kinds)
+        value, reason = conform_sql(spec, sql_name(f"__k{j}"), sql_name(f"__t{j}"), binary, kinds)
         values.append(F.expr(f"CASE WHEN NOT `__malformed` THEN {value} END").alias(spec.name))
-        issues.append(iss)
-    malformed_issue = f"array({issue(None, None, None, None, MALFORMED, True)})"
+        reasons.append(F.expr(reason).alias(f"__r{tag}{j}"))
+    return values, reasons
+
+
+def issues_column(contract: Contract, index: dict[str, int], tag: str = "") -> Column:
+    """The issue array of each record, from the staged reasons of
+    ``conformed_columns``: one malformed issue, or the fields' issues in
+    contract order."""
+    issues = [issue_sql(spec, sql_name(f"__k{index[spec.name]}"), sql_name(f"__t{index[spec.name]}"),
+                        sql_name(f"__r{tag}{index[spec.name]}")) for spec in contract.fields]
+    malformed_issue = f"array({issue(None, None, None, None, sql_str(MALFORMED), 'true')})"
     field_issues = (f"filter(array({', '.join(issues)}), x -> x IS NOT NULL)" if issues
                     else f"CAST(array() AS array<{ISSUE_DDL}>)")
-    return values, F.expr(f"CASE WHEN `__malformed` THEN {malformed_issue} ELSE {field_issues} END")
+    return F.expr(f"CASE WHEN `__malformed` THEN {malformed_issue} ELSE {field_issues} END")
+
+
+def rejects_column(contract: Contract, index: dict[str, int], tag: str = "") -> Column:
+    """Whether a record is rejected, from the staged reasons alone."""
+    fatal = [fatal_sql(sql_name(f"__r{tag}{index[n]}"), sql_name(f"__k{index[n]}")) for n in contract.names]
+    return F.expr(" OR ".join(["`__malformed`", *fatal]))
 
 
 def verdict(issues: Column) -> Column:
@@ -76,9 +93,12 @@ def _finish(staged: DataFrame, contract: Contract, keep: Sequence[str], kinds: t
     time (and before the scan's rows are spread over the cluster).
     """
     index = {n: i for i, n in enumerate(contract.names)}
-    values, all_issues = conformed_columns(contract, index, kinds, with_binary)
-    out = staged.select(
-        *[F.col(k) for k in keep], *values, all_issues.alias("_issues"),
+    values, reasons = conformed_columns(contract, index, kinds, with_binary)
+    parts = [F.col(f"__k{j}") for j in index.values()] + [F.col(f"__t{j}") for j in index.values()]
+    mid = staged.select(*[F.col(k) for k in keep], *values, *reasons, *parts, "__malformed", "__unmapped", "__raw")
+    out = mid.select(
+        *[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
+        issues_column(contract, index).alias("_issues"),
         F.col("__unmapped").alias("_unmapped"), F.col("__raw").alias("_raw"),
     )
     row = F.struct(*[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
@@ -154,13 +174,15 @@ def json_verdicts(df: DataFrame, column: str, contracts: dict[str, Contract],
     names = list(dict.fromkeys(n for c in contracts.values() for n in c.names))
     index = {n: j for j, n in enumerate(names)}
     staged = json_stage(df, column, names, keep)
-    issues = []
-    for j, (label, contract) in enumerate(contracts.items()):
-        _, iss = conformed_columns(contract, index, JSON_KINDS)
-        issues.append(iss.alias(f"__i{j}"))
-    out = staged.select(*[F.col(k) for k in keep], "__keys", "__malformed", *issues)
+    reasons = []
+    for j, contract in enumerate(contracts.values()):
+        reasons += conformed_columns(contract, index, JSON_KINDS, tag=f"{j}_")[1]
+    parts = [F.col(f"__k{j}") for j in index.values()]
+    mid = staged.select(*[F.col(k) for k in keep], "__keys", "__malformed", *parts, *reasons)
+    out = mid.select(*[F.col(k) for k in keep], "__keys", "__malformed",
+                     *[(~rejects_column(c, index, f"{j}_")).alias(f"__v{j}") for j, c in enumerate(contracts.values())])
     row = F.struct(*[F.col(k) for k in keep], "__keys", "__malformed",
-                   *[verdict(F.col(f"__i{j}")).alias(label) for j, label in enumerate(contracts)])
+                   *[F.col(f"__v{j}").alias(label) for j, label in enumerate(contracts)])
     return out.select(F.inline(F.array(row)))
 
 
