@@ -76,5 +76,21 @@ def contracts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "feed_contracts")
 
 
+# Parsed contracts by (feed_contracts path, contract_id). A published contract
+# version never changes (a new layout is published under a new id), so a job
+# that validates several feeds, or one feed several times, reads each contract
+# once instead of running a small Spark job per use.
+_CONTRACTS: dict[tuple[str, int], Contract] = {}
+
+
 def contract(spark: SparkSession, folder: str, contract_id: int) -> Contract:
-    return load_contract(contracts(spark, folder), contract_id)
+    key = (f"{folder.rstrip('/')}/feed_contracts.parquet", int(contract_id))
+    if key not in _CONTRACTS:
+        _CONTRACTS[key] = load_contract(contracts(spark, folder), contract_id)
+    return _CONTRACTS[key]
+
+
+def forget_contracts() -> None:
+    """Drop the parsed contracts kept by ``contract`` (after republishing a
+    contract table in place)."""
+    _CONTRACTS.clear()
