@@ -15,6 +15,21 @@ from feedconform.operators import validate as V
 from feedconform.sources import tables as T
 
 
+# The same list stated in DuckDB SQL over the activity_json table, as a check:
+# a body that is not blank and is not valid JSON, not an object, or an object
+# whose top-level names repeat.
+MALFORMED_BODIES_SQL = r"""
+SELECT record_id, channel, body
+FROM activity_json
+WHERE body IS NOT NULL
+  AND trim(body, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+  AND NOT CASE WHEN json_valid(body)
+               THEN json_type(body) = 'OBJECT'
+                    AND len(json_keys(body)) = len(list_distinct(json_keys(body)))
+               ELSE false END
+"""
+
+
 def activity_xml_validate(spark: SparkSession, folder: str, contract_id: int = T.ACTIVITY_XML_CONTRACT,
                           keep=("element_id", "feed_file")) -> DataFrame:
     """Every activity XML element validated: element_id, feed_file, the

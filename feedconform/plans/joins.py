@@ -16,6 +16,41 @@ from feedconform.sources import tables as T
 
 ACTIVITY_KEYS = (("websiteName", "website"), ("userName", "user"))
 
+# description_key_conflicts stated in DuckDB SQL over the description_json
+# table, as a check. The description contract accepts only strings, and every
+# scalar kind converts to a string, so a line is valid exactly when it is one
+# JSON object with unique top-level names; null, array and object values are
+# dropped.
+DISAGREEING_DESCRIPTIONS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (feed_file, line_no) feed_file, line_no, line
+  FROM description_json
+  WHERE trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+), valid AS (
+  SELECT line FROM lines
+  WHERE CASE WHEN json_valid(line)
+             THEN json_type(line) = 'OBJECT'
+                  AND len(json_keys(line)) = len(list_distinct(json_keys(line)))
+             ELSE false END
+), fields AS (
+  SELECT
+    CASE WHEN json_type(line, '$.user') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+         THEN json_extract_string(line, '$.user') END AS usr,
+    CASE WHEN json_type(line, '$.website') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+         THEN json_extract_string(line, '$.website') END AS website,
+    CASE WHEN json_type(line, '$.activityTypeDescription') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+         THEN json_extract_string(line, '$.activityTypeDescription') END AS description
+  FROM valid
+)
+SELECT usr AS "user", website,
+       list_sort(list(DISTINCT description) FILTER (WHERE description IS NOT NULL)) AS descriptions,
+       count(*) AS records
+FROM fields
+WHERE usr IS NOT NULL AND website IS NOT NULL
+GROUP BY usr, website
+HAVING count(DISTINCT description) >= 2
+"""
+
 
 def valid_activities(spark: SparkSession, folder: str, keep=("element_id",)) -> DataFrame:
     contract = T.contract(spark, folder, T.ACTIVITY_XML_CONTRACT)

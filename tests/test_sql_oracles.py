@@ -5,12 +5,12 @@ import os
 
 import duckdb
 
-from feedconform.plans import records
+from feedconform.plans import feeds, joins, records
 
 
 def _duck(folder, sql):
     con = duckdb.connect()
-    for name in ("activity_json", "feed_contracts"):
+    for name in ("activity_json", "description_json", "feed_contracts"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{os.path.join(folder, name)}.parquet'")
     return con.sql(sql).fetchall()
 
@@ -34,3 +34,20 @@ def test_contract_to_schema(spark, small_dir):
                   r["has_default"]) for r in records.contract_to_schema(spark, small_dir).collect())
     want = sorted((a, b, c, tuple(d), e, f) for a, b, c, d, e, f in _duck(small_dir, records.CONTRACT_TO_SCHEMA_SQL))
     assert got == want
+
+
+def _bag(rows):
+    return collections.Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
+
+
+def test_malformed_records(spark, odd_dir, mid_dir):
+    for folder in (odd_dir, mid_dir):
+        got = _bag(map(tuple, feeds.malformed_records(spark, folder).collect()))
+        assert got == _bag(_duck(folder, feeds.MALFORMED_BODIES_SQL))
+
+
+def test_description_key_conflicts(spark, odd_dir, mid_dir):
+    for folder in (odd_dir, mid_dir):
+        got = _bag(map(tuple, joins.description_key_conflicts(spark, folder).collect()))
+        want = _bag(_duck(folder, joins.DISAGREEING_DESCRIPTIONS_SQL))
+        assert got == want and len(want) > 0
