@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedconform.functions import kinds as K
 from feedconform.operators import validate as V
+from feedconform.plans import coercion as C
 from feedconform.plans import feeds
 from feedconform.sources import sinks as S
 from feedconform.sources import tables as T
@@ -86,6 +87,20 @@ def unmapped_field_census(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# observed_field_kinds stated in DuckDB SQL over the activity_json table, as a check.
+OBSERVED_KINDS_SQL = f"""
+WITH records AS ({C.WELL_FORMED_REQUESTS_SQL}),
+pairs AS (SELECT body, unnest(json_keys(body)) AS field FROM records),
+typed AS (
+  SELECT field, json_type(body, '$."' || field || '"') AS jt,
+         json_extract_string(body, '$."' || field || '"') AS txt
+  FROM pairs
+)
+SELECT field, {C.VALUE_KIND_SQL} AS kind, count(*) AS records
+FROM typed GROUP BY ALL
+"""
+
+
 def observed_field_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """How often each top-level field of the activity JSON feed arrives with
     each JSON kind (int, long, bigint, double, boolean, text, null, array, object)."""

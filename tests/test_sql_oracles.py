@@ -1,11 +1,13 @@
 """Queries with a DuckDB statement of their result agree with it."""
 
 import collections
+import math
 import os
 
 import duckdb
+import pytest
 
-from feedconform.plans import feeds, joins, records
+from feedconform.plans import coercion, feeds, joins, profiles, records
 
 
 def _duck(folder, sql):
@@ -36,8 +38,16 @@ def test_contract_to_schema(spark, small_dir):
     assert got == want
 
 
+def _plain(v):
+    if isinstance(v, list):
+        return tuple(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    return v
+
+
 def _bag(rows):
-    return collections.Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
+    return collections.Counter(tuple(_plain(v) for v in r) for r in rows)
 
 
 def test_malformed_records(spark, odd_dir, mid_dir):
@@ -51,3 +61,16 @@ def test_description_key_conflicts(spark, odd_dir, mid_dir):
         got = _bag(map(tuple, joins.description_key_conflicts(spark, folder).collect()))
         want = _bag(_duck(folder, joins.DISAGREEING_DESCRIPTIONS_SQL))
         assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("query,sql", [
+    (profiles.observed_field_kinds, profiles.OBSERVED_KINDS_SQL),
+    (coercion.coerce_int, coercion.INT_TARGETS_SQL),
+    (coercion.coerce_long, coercion.LONG_TARGETS_SQL),
+    (coercion.coerce_bigint, coercion.BIGINT_TARGETS_SQL),
+    (coercion.coerce_boolean, coercion.BOOLEAN_TARGETS_SQL),
+])
+def test_activity_json_reports(spark, odd_dir, mid_dir, query, sql):
+    for folder in (odd_dir, mid_dir):
+        want = _bag(_duck(folder, sql))
+        assert _bag(map(tuple, query(spark, folder).collect())) == want and len(want) > 0
