@@ -69,6 +69,7 @@ def test_description_key_conflicts(spark, odd_dir, mid_dir):
     (coercion.coerce_long, coercion.LONG_TARGETS_SQL),
     (coercion.coerce_bigint, coercion.BIGINT_TARGETS_SQL),
     (coercion.coerce_boolean, coercion.BOOLEAN_TARGETS_SQL),
+    (coercion.coerce_text, coercion.TEXT_TARGETS_SQL),
 ])
 def test_activity_json_reports(spark, odd_dir, mid_dir, query, sql):
     for folder in (odd_dir, mid_dir):
