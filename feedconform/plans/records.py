@@ -11,6 +11,7 @@ from feedconform.functions import xml as X
 from feedconform.functions.timefmt import utc_seconds
 from feedconform.operators import validate as V
 from feedconform.plans import joins
+from feedconform.plans.coercion import WELL_FORMED_REQUESTS_SQL
 from feedconform.sources import contracts as C
 from feedconform.sources import sinks as S
 from feedconform.sources import tables as T
@@ -58,6 +59,45 @@ FROM activity_json
 """
 
 
+# drop_null_nested stated in DuckDB SQL over activity_json and feed_contracts,
+# as a check: contract 3's names, in order, whose value is null, an array or an
+# object in a well-formed request.
+DROPPED_NESTED_SQL = f"""
+WITH records AS ({WELL_FORMED_REQUESTS_SQL}),
+declared AS (
+  SELECT list(field ORDER BY position) AS names FROM ({CONTRACT_TO_SCHEMA_SQL}) WHERE contract_id = 3
+)
+SELECT record_id,
+       list_filter(names, lambda n: coalesce(json_type(body, '$."' || n || '"') IN ('NULL', 'ARRAY', 'OBJECT'),
+                                             false)) AS dropped
+FROM records, declared
+"""
+
+# json_to_rows stated in DuckDB SQL over description_json, as a check.
+DESCRIPTION_TEXTS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (feed_file, line_no) feed_file, line_no, line
+  FROM description_json
+  WHERE trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+), checked AS (
+  SELECT feed_file, line_no, line,
+         CASE WHEN json_valid(line)
+              THEN json_type(line) = 'OBJECT' AND len(json_keys(line)) = len(list_distinct(json_keys(line)))
+              ELSE false END AS ok
+  FROM lines
+)
+SELECT feed_file, line_no,
+  CASE WHEN ok AND json_type(line, '$.user') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+       THEN json_extract_string(line, '$.user') END AS "user",
+  CASE WHEN ok AND json_type(line, '$.website') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+       THEN json_extract_string(line, '$.website') END AS website,
+  CASE WHEN ok AND json_type(line, '$.activityTypeDescription') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+       THEN json_extract_string(line, '$.activityTypeDescription') END AS activityTypeDescription,
+  CASE WHEN ok AND json_type(line, '$.signedInTime') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+       THEN json_extract_string(line, '$.signedInTime') END AS signedInTime
+FROM checked
+"""
+
 def contract_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored contract's column list: position, field, accepted branches,
     Spark type and whether a default is declared."""

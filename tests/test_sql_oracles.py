@@ -70,8 +70,10 @@ def test_description_key_conflicts(spark, odd_dir, mid_dir):
     (coercion.coerce_bigint, coercion.BIGINT_TARGETS_SQL),
     (coercion.coerce_boolean, coercion.BOOLEAN_TARGETS_SQL),
     (coercion.coerce_text, coercion.TEXT_TARGETS_SQL),
+    (records.drop_null_nested, records.DROPPED_NESTED_SQL),
+    (records.json_to_rows, records.DESCRIPTION_TEXTS_SQL),
 ])
-def test_activity_json_reports(spark, odd_dir, mid_dir, query, sql):
+def test_json_feed_reports(spark, odd_dir, mid_dir, query, sql):
     for folder in (odd_dir, mid_dir):
         want = _bag(_duck(folder, sql))
         assert _bag(map(tuple, query(spark, folder).collect())) == want and len(want) > 0
