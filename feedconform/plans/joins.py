@@ -109,3 +109,33 @@ def description_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     )
     return grouped.where(F.size("descriptions") >= 2)
+
+
+def description_coverage_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per userName of valid activities: activities, the distinct sites they
+    were on, the sites with at least one matching valid description, that
+    share, and the rows the activities yield in the left join. Heavy accounts
+    with many described sites are the ones that multiply join output.
+
+    Both sides are first reduced to one row per (user, site) key with
+    map-side partial aggregation, so a hot account costs one row per site in
+    the join, not one per activity. A NULL userName is its own group; a NULL
+    site is never a site and never matches.
+    """
+    acts = valid_activities(spark, folder, keep=())
+    descs = valid_descriptions(spark, folder)
+    per_pair = acts.groupBy("userName", "websiteName").agg(F.count(F.lit(1)).alias("n"))
+    described = (descs.where(J.all_present(["user", "website"])).groupBy("user", "website")
+                 .agg(F.count(F.lit(1)).alias("m")))
+    joined = per_pair.join(described, J.key_condition(per_pair, described, ACTIVITY_KEYS), "left")
+    m = F.coalesce(described["m"], F.lit(0))
+    site = per_pair["websiteName"]
+    counts = joined.groupBy(per_pair["userName"]).agg(
+        F.sum("n").cast("bigint").alias("activities"),
+        F.count(site).alias("sites"),
+        F.count(F.when(m > 0, site)).alias("described_sites"),
+        F.sum(per_pair["n"] * F.greatest(m, F.lit(1))).cast("bigint").alias("joined_rows"),
+    )
+    share = F.when(F.col("sites") > 0, F.col("described_sites") / F.col("sites"))
+    return counts.select("userName", "activities", "sites", "described_sites",
+                         share.alias("described_share"), "joined_rows")

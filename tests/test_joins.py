@@ -67,3 +67,28 @@ def test_description_key_conflicts_against_brute_force(spark, odd_dir):
     got = {(r["user"], r["website"]): (list(r["descriptions"]), r["records"])
            for r in joins.description_key_conflicts(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_description_coverage_by_user_matches_a_brute_force_count(spark, odd_dir):
+    acts = joins.valid_activities(spark, odd_dir, keep=()).select("userName", "websiteName").collect()
+    descs = joins.valid_descriptions(spark, odd_dir).select("user", "website").collect()
+    matches = collections.Counter((d["website"], d["user"]) for d in descs
+                                  if d["website"] is not None and d["user"] is not None)
+    want = {}
+    for a in acts:
+        w = want.setdefault(a["userName"], {"activities": 0, "sites": set(), "described": set(), "joined": 0})
+        w["activities"] += 1
+        m = matches.get((a["websiteName"], a["userName"]), 0) if a["websiteName"] is not None else 0
+        w["joined"] += max(m, 1)
+        if a["websiteName"] is not None:
+            w["sites"].add(a["websiteName"])
+            if m:
+                w["described"].add(a["websiteName"])
+    want = {u: (w["activities"], len(w["sites"]), len(w["described"]),
+                len(w["described"]) / len(w["sites"]) if w["sites"] else None, w["joined"])
+            for u, w in want.items()}
+    got = {r["userName"]: (r["activities"], r["sites"], r["described_sites"], r["described_share"], r["joined_rows"])
+           for r in joins.description_coverage_by_user(spark, odd_dir).collect()}
+    assert got == want
+    total = sum(v[4] for v in got.values())
+    assert total == joins.left_join(spark, odd_dir).count()
