@@ -76,9 +76,23 @@ def kind_from_parts(present: str, sv: str, text: str) -> Column:
 
 
 def int_size_sql(text: str) -> str:
-    """Size an integer literal: ``int``, ``long`` or ``bigint``."""
-    return (f"(CASE WHEN TRY_CAST({text} AS INT) IS NOT NULL THEN 'int' "
-            f"WHEN TRY_CAST({text} AS BIGINT) IS NOT NULL THEN 'long' ELSE 'bigint' END)")
+    """Size a JSON integer literal (optional ``-``, ASCII digits, no leading
+    zeros): ``int``, ``long`` or ``bigint``.
+
+    Sized by digit count, and at the boundary length by comparing the digits
+    as text (equal-length digit strings order as their numbers). A failed
+    cast costs an exception per value, so no cast is tried.
+    """
+    neg = f"startswith({text}, '-')"
+    digits = f"(CASE WHEN {neg} THEN substr({text}, 2) ELSE {text} END)"
+
+    def fits(limit: int) -> str:
+        hi, lo = str(limit), str(limit + 1)
+        n = len(hi)
+        return (f"(length({digits}) < {n} OR (length({digits}) = {n} AND "
+                f"({digits} <= '{hi}' OR ({neg} AND {digits} <= '{lo}'))))")
+
+    return f"(CASE WHEN {fits(2**31 - 1)} THEN 'int' WHEN {fits(2**63 - 1)} THEN 'long' ELSE 'bigint' END)"
 
 
 def _int_size(text: Column) -> Column:
