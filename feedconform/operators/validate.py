@@ -121,8 +121,10 @@ def json_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[
     parsed = parsed.select(
         "*",
         F.when(F.col("__obj").isNotNull(), K.json_texts(F.col("__raw"))).alias("__txt"),
-        F.when(F.col("__obj").isNotNull(), F.json_object_keys("__raw")).alias("__keys"),
     )
+    # The text map keeps the object's names in document order, so the names
+    # come from it rather than from another parse of the body.
+    parsed = parsed.select("*", F.map_keys("__txt").alias("__keys"))
     extra_names = [c for c in parsed.columns if c not in set(keep) | {"__raw", "__obj", "__txt", "__keys"}]
     base = [F.col(k) for k in keep] + [F.col("__raw"), F.col("__obj").isNull().alias("__malformed"),
                                        F.col("__keys")] + [F.col(c) for c in extra_names]

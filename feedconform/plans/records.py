@@ -137,8 +137,8 @@ def drop_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     declared = F.array(*[F.lit(n) for n in contract.names])
     body = F.col("body")
     df = T.activity_json_records(spark, folder).select("record_id", body, K.json_object(body).alias("obj"))
-    df = df.where(F.col("obj").isNotNull()).select("record_id", "obj", K.json_texts(body).alias("txt"),
-                                                   F.json_object_keys(body).alias("keys"))
+    df = df.where(F.col("obj").isNotNull()).select("record_id", "obj", K.json_texts(body).alias("txt"))
+    df = df.select("*", F.map_keys("txt").alias("keys"))
 
     def member(k):
         text = F.try_element_at("txt", k)
