@@ -152,5 +152,6 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
         schema = spark.read.option("prefersDecimal", "false").json(staged).schema
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
+        S.remove_own_folder(spark, staged)
     rows = [(f.name, _type_name(f.dataType)) for f in schema.fields if f.name != "_corrupt_record"]
     return spark.createDataFrame(rows, "field string, inferred_type string")

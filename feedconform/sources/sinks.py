@@ -107,6 +107,13 @@ def publish_single_file(spark: SparkSession, staging: str, target: str) -> None:
     fs.delete(jstaging, True)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, which the caller made itself in this run (a
+    ``work_dir``); never call it on a path from an argument or the data."""
+    fs, jpath = _fs(spark, folder)
+    fs.delete(jpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
