@@ -190,3 +190,44 @@ def test_summaries_add_up(spark, odd_dir):
     names = {(r["feed"], r["field"]) for r in profiles.unmapped_fields(spark, odd_dir).collect()}
     assert set(census) == names
     assert all(r["first_received"] <= r["last_received"] and r["sources"] <= r["records"] for r in census.values())
+
+
+def test_cross_feed_reports_against_rules(spark, odd_dir):
+    def fields(contract):
+        return [(f.name, f.accepted) for f in contract.fields]
+
+    c1, c2, c3 = (T.contract(spark, odd_dir, i) for i in (1, 2, 3))
+    checked = []
+    for r in T.table(spark, odd_dir, "activity_xml").select("feed_file", "received_at", "xml").collect():
+        checked.append(("activity_xml", r["feed_file"], r["received_at"], rules.validate_xml_text(r["xml"], fields(c1))))
+    for r in T.description_records(spark, odd_dir).select("feed_file", "received_at", "line").collect():
+        checked.append(("description_json", r["feed_file"], r["received_at"],
+                        rules.validate_json_text(r["line"], fields(c2))))
+    for r in T.activity_json_records(spark, odd_dir).select("channel", "received_at", "body").collect():
+        checked.append(("activity_json", r["channel"], r["received_at"], rules.validate_json_text(r["body"], fields(c3))))
+    summary = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    reasons = collections.Counter()
+    census = {}
+    for feed, source, received, (_, issues, valid, unmapped) in checked:
+        s = summary[(feed, source)]
+        s[0] += 1
+        s[1] += valid
+        s[2] += not valid
+        s[3] += bool(issues) and not valid and all(i[2] == "malformed" for i in issues)
+        s[4] += bool(unmapped)
+        for field, _, reason, fatal in {(i[0], None, i[2], i[3]) for i in issues}:
+            reasons[(feed, field, reason, fatal)] += 1
+        for name in dict.fromkeys(unmapped):
+            c = census.setdefault((feed, name), [0, set(), received, received])
+            c[0] += 1
+            c[1].add(source)
+            c[2], c[3] = min(c[2], received), max(c[3], received)
+    got = {(r["feed"], r["source"]): [r["records"], r["valid"], r["rejected"], r["malformed"], r["with_unmapped"]]
+           for r in profiles.feed_validation_summary(spark, odd_dir).collect()}
+    assert got == dict(summary)
+    got = {(r["feed"], r["field"], r["reason"], r["fatal"]): r["records"]
+           for r in profiles.reject_reason_summary(spark, odd_dir).collect()}
+    assert got == dict(reasons)
+    got = {(r["feed"], r["field"]): (r["records"], r["sources"], r["first_received"], r["last_received"])
+           for r in profiles.unmapped_field_census(spark, odd_dir).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in census.items()}
