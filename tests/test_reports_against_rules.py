@@ -231,3 +231,21 @@ def test_cross_feed_reports_against_rules(spark, odd_dir):
     got = {(r["feed"], r["field"]): (r["records"], r["sources"], r["first_received"], r["last_received"])
            for r in profiles.unmapped_field_census(spark, odd_dir).collect()}
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in census.items()}
+
+
+def test_rows_to_json_against_an_element_tree_reading(spark, odd_dir):
+    names = ["userName", "websiteName", "activityTypeCode", "loggedInTime", "number_of_views"]
+    want = {}
+    for r in T.table(spark, odd_dir, "activity_xml").select("element_id", "xml").collect():
+        try:
+            children = rules.xml_children(r["xml"])
+        except rules.Malformed:
+            want[r["element_id"]] = None
+            continue
+        found = {}
+        for name, value in children:
+            found.setdefault(name, value)
+        want[r["element_id"]] = {n: found[n] for n in names if n in found and found[n] is not rules.NESTED}
+    got = {r["element_id"]: json.loads(r["json"]) if r["json"] is not None else None
+           for r in records.rows_to_json(spark, odd_dir).collect()}
+    assert got == want
