@@ -9,7 +9,8 @@ from feedconform.plans.export import joined_codes
 KEYS = (("websiteName", "website"), ("userName", "user"))
 
 
-def test_reference_sample(spark):
+def test_two_activity_sample(spark):
+    # Made-up two-row feeds: each activity finds exactly one description.
     acts = spark.createDataFrame([("Williamson", "xyz.com", 1), ("Sam", "abc.com", 2)],
                                  "userName string, websiteName string, activityTypeCode int")
     descs = spark.createDataFrame([("Sam", "abc.com", "Viewed"), ("Williamson", "xyz.com", "Purchased")],
