@@ -84,24 +84,29 @@ def verdict(issues: Column) -> Column:
 
 
 def _finish(staged: DataFrame, contract: Contract, keep: Sequence[str], kinds: tuple[str, ...],
-            with_binary: frozenset[str] = frozenset()) -> DataFrame:
+            with_binary: frozenset[str] = frozenset(), values: bool = True) -> DataFrame:
     """Conform staged columns and attach the verdict columns.
 
     The result leaves through a one-row ``inline`` generator. Filters on the
     verdict (``where("_valid")``) then stop there instead of being pushed into
     the scan, where they would run the whole parse and validation a second
-    time (and before the scan's rows are spread over the cluster).
+    time (and before the scan's rows are spread over the cluster). The
+    generator also hides which of its fields are used, so reports that need
+    only verdicts and issues pass ``values=False`` to leave the conformed
+    values out of the plan.
     """
     index = {n: i for i, n in enumerate(contract.names)}
-    values, reasons = conformed_columns(contract, index, kinds, with_binary)
+    conformed, reasons = conformed_columns(contract, index, kinds, with_binary)
+    declared = [F.col(f"`{n}`") for n in contract.names] if values else []
     parts = [F.col(f"__k{j}") for j in index.values()] + [F.col(f"__t{j}") for j in index.values()]
-    mid = staged.select(*[F.col(k) for k in keep], *values, *reasons, *parts, "__malformed", "__unmapped", "__raw")
+    mid = staged.select(*[F.col(k) for k in keep], *(conformed if values else []), *reasons, *parts,
+                        "__malformed", "__unmapped", "__raw")
     out = mid.select(
-        *[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
+        *[F.col(k) for k in keep], *declared,
         issues_column(contract, index).alias("_issues"),
         F.col("__unmapped").alias("_unmapped"), F.col("__raw").alias("_raw"),
     )
-    row = F.struct(*[F.col(k) for k in keep], *[F.col(f"`{n}`") for n in contract.names],
+    row = F.struct(*[F.col(k) for k in keep], *declared,
                    verdict(F.col("_issues")).alias("_valid"), "_issues", "_unmapped", "_raw")
     return out.select(F.inline(F.array(row)))
 
@@ -141,7 +146,8 @@ def json_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[
                          *kinds)
 
 
-def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
+def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = (),
+                  values: bool = True) -> DataFrame:
     """Validate JSON text records.
 
     A record that is not exactly one JSON object with unique keys (truncated,
@@ -153,7 +159,7 @@ def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence
     staged = json_stage(df, column, contract.names, keep)
     staged = staged.withColumn("__unmapped", F.coalesce(_unknown("__keys", contract),
                                                         F.array().cast("array<string>")))
-    return _finish(staged, contract, keep, JSON_KINDS)
+    return _finish(staged, contract, keep, JSON_KINDS, values=values)
 
 
 def json_columns(df: DataFrame, column: str, names: list[str], keep: list[str]) -> DataFrame:
@@ -196,7 +202,8 @@ def xml_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[s
     return df.select(*[F.col(k) for k in keep], F.col(column).alias("__raw"), *element.columns())
 
 
-def validate_xml(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
+def validate_xml(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = (),
+                 values: bool = True) -> DataFrame:
     """Validate XML elements, one per row.
 
     A child's value is its decoded, trimmed text and is of kind text; an empty
@@ -220,7 +227,7 @@ def validate_xml(df: DataFrame, column: str, contract: Contract, keep: Sequence[
         kind = F.when(~p, F.lit("missing")).when(n, F.lit("nested")).otherwise(F.lit("text"))
         staged_cols += [kind.alias(f"__k{i}"), F.when(p & ~n & ~F.col("__malformed"), v).alias(f"__t{i}")]
     staged = parted.select(*staged_cols)
-    return _finish(staged, contract, keep, ("text",))
+    return _finish(staged, contract, keep, ("text",), values=values)
 
 
 def validate_typed(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
@@ -255,6 +262,23 @@ def validate_typed(df: DataFrame, contract: Contract, keep: Sequence[str] = ())
     return _finish(staged, contract, keep, tuple(PREFERENCE), frozenset(binaries))
 
 
+
+def json_unmapped(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``_unmapped`` of JSON text records, exactly as
+    ``validate_json`` reports them, without conforming any value: reports
+    that need only the names skip the per-field work."""
+    staged = json_stage(df, column, [], keep)
+    unmapped = F.coalesce(_unknown("__keys", contract), F.array().cast("array<string>"))
+    return staged.select(*[F.col(k) for k in keep], unmapped.alias("_unmapped"))
+
+
+def xml_unmapped(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``_unmapped`` of XML elements, exactly as ``validate_xml``
+    reports them (empty for a malformed element), without conforming values."""
+    parsed = xml_stage(df, column, contract.names, keep)
+    unmapped = F.when(X.malformed(), F.array().cast("array<string>")).otherwise(_unknown("__xml_names", contract))
+    return parsed.select(*[F.col(k) for k in keep], unmapped.alias("_unmapped"))
+
 # ----------------------------------------------------------- after validation
 
 

@@ -31,25 +31,27 @@ WHERE body IS NOT NULL
 
 
 def activity_xml_validate(spark: SparkSession, folder: str, contract_id: int = T.ACTIVITY_XML_CONTRACT,
-                          keep=("element_id", "feed_file")) -> DataFrame:
+                          keep=("element_id", "feed_file"), values: bool = True) -> DataFrame:
     """Every activity XML element validated: element_id, feed_file, the
-    contract's fields, _valid, _issues, _unmapped, _raw (the element text)."""
+    contract's fields (unless ``values`` is false), _valid, _issues,
+    _unmapped, _raw (the element text)."""
     contract = T.contract(spark, folder, contract_id)
-    return V.validate_xml(T.activity_xml(spark, folder), "xml", contract, keep=list(keep))
+    return V.validate_xml(T.activity_xml(spark, folder), "xml", contract, keep=list(keep), values=values)
 
 
 def description_json_validate(spark: SparkSession, folder: str, contract_id: int = T.DESCRIPTION_CONTRACT,
-                              keep=("feed_file", "line_no")) -> DataFrame:
+                              keep=("feed_file", "line_no"), values: bool = True) -> DataFrame:
     """Every description record validated: feed_file, line_no, fields and verdict."""
     contract = T.contract(spark, folder, contract_id)
-    return V.validate_json(T.description_records(spark, folder), "line", contract, keep=list(keep))
+    return V.validate_json(T.description_records(spark, folder), "line", contract, keep=list(keep), values=values)
 
 
 def activity_json_validate(spark: SparkSession, folder: str, contract_id: int = T.ACTIVITY_JSON_CONTRACT,
-                           keep=("record_id",)) -> DataFrame:
+                           keep=("record_id",), values: bool = True) -> DataFrame:
     """Every activity JSON request with a body validated: record_id, fields and verdict."""
     contract = T.contract(spark, folder, contract_id)
-    return V.validate_json(T.activity_json_records(spark, folder), "body", contract, keep=list(keep))
+    return V.validate_json(T.activity_json_records(spark, folder), "body", contract, keep=list(keep),
+                           values=values)
 
 
 def validate_records(spark: SparkSession, folder: str,

@@ -24,9 +24,9 @@ def validated_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The three validated feeds with common columns: feed, source, received_at
     and the verdict columns. The source is the delivered file, or the channel
     for the activity JSON feed."""
-    xml = feeds.activity_xml_validate(spark, folder, keep=("feed_file", "received_at"))
-    desc = feeds.description_json_validate(spark, folder, keep=("feed_file", "received_at"))
-    js = feeds.activity_json_validate(spark, folder, keep=("channel", "received_at"))
+    xml = feeds.activity_xml_validate(spark, folder, keep=("feed_file", "received_at"), values=False)
+    desc = feeds.description_json_validate(spark, folder, keep=("feed_file", "received_at"), values=False)
+    js = feeds.activity_json_validate(spark, folder, keep=("channel", "received_at"), values=False)
     cols = ["_valid", "_issues", "_unmapped"]
     return [
         xml.select(F.lit(FEED_XML).alias("feed"), F.col("feed_file").alias("source"), "received_at", *cols),
@@ -67,8 +67,22 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unmapped_names(spark: SparkSession, folder: str) -> DataFrame:
-    v = _union(validated_feeds(spark, folder))
-    return v.select("feed", "source", "received_at", F.explode("_unmapped").alias("field"))
+    """feed, source, received_at and field: one row per unknown name of each
+    record, with the names found as validation finds them but no value
+    conformed."""
+    keep = ["feed_file", "received_at"]
+    xml = V.xml_unmapped(T.activity_xml(spark, folder), "xml",
+                         T.contract(spark, folder, T.ACTIVITY_XML_CONTRACT), keep)
+    desc = V.json_unmapped(T.description_records(spark, folder), "line",
+                           T.contract(spark, folder, T.DESCRIPTION_CONTRACT), keep)
+    js = V.json_unmapped(T.activity_json_records(spark, folder), "body",
+                         T.contract(spark, folder, T.ACTIVITY_JSON_CONTRACT), ["channel", "received_at"])
+    frames = [
+        xml.select(F.lit(FEED_XML).alias("feed"), F.col("feed_file").alias("source"), "received_at", "_unmapped"),
+        desc.select(F.lit(FEED_DESC).alias("feed"), F.col("feed_file").alias("source"), "received_at", "_unmapped"),
+        js.select(F.lit(FEED_JSON).alias("feed"), F.col("channel").alias("source"), "received_at", "_unmapped"),
+    ]
+    return _union(frames).select("feed", "source", "received_at", F.explode("_unmapped").alias("field"))
 
 
 def unmapped_fields(spark: SparkSession, folder: str) -> DataFrame:
