@@ -75,3 +75,27 @@ def test_quarantine_plus_valid_equals_input(spark, odd_dir, tmp_path):
     assert q.where("feed = 'activity'").count() + act.where("_valid").count() == act.count()
     assert q.where("feed = 'description'").count() + desc.where("_valid").count() == desc.count()
     assert q.where("size(reasons) = 0").count() == 0
+
+
+def test_quarantine_rows_against_rules(spark, odd_dir):
+    from tests import rules
+    from feedconform.sources import tables as T
+
+    def fields(contract):
+        return [(f.name, f.accepted) for f in contract.fields]
+
+    c1, c2 = T.contract(spark, odd_dir, 1), T.contract(spark, odd_dir, 2)
+    want = collections.Counter()
+    for r in T.table(spark, odd_dir, "activity_xml").select("element_id", "feed_file", "xml").collect():
+        _, issues, valid, _ = rules.validate_xml_text(r["xml"], fields(c1))
+        if not valid:
+            reasons = tuple(sorted({i[2] for i in issues if i[3]}))
+            want[("activity", r["feed_file"], r["element_id"], r["xml"], reasons)] += 1
+    for r in T.description_records(spark, odd_dir).select("feed_file", "line_no", "line").collect():
+        _, issues, valid, _ = rules.validate_json_text(r["line"], fields(c2))
+        if not valid:
+            reasons = tuple(sorted({i[2] for i in issues if i[3]}))
+            want[("description", r["feed_file"], r["line_no"], r["line"], reasons)] += 1
+    got = collections.Counter((r["feed"], r["feed_file"], r["ref"], r["payload"], tuple(r["reasons"]))
+                              for r in export.activity_join_export_quarantine(spark, odd_dir).collect())
+    assert got == want

@@ -249,3 +249,47 @@ def test_rows_to_json_against_an_element_tree_reading(spark, odd_dir):
     got = {r["element_id"]: json.loads(r["json"]) if r["json"] is not None else None
            for r in records.rows_to_json(spark, odd_dir).collect()}
     assert got == want
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-6))
+    return a == b
+
+
+def test_clean_json_against_rules(spark, odd_dir, bodies):
+    contract = T.contract(spark, odd_dir, 3)
+    fields = [(f.name, f.accepted) for f in contract.fields]
+    want = {}
+    for rid, _, body in bodies:
+        values, _, valid, _ = rules.validate_json_text(body, fields)
+        if valid:
+            want[rid] = {n: v for n, v in values.items() if v is not None}
+    got = {r["record_id"]: json.loads(r["json"]) for r in feeds.clean_json(spark, odd_dir).collect()}
+    assert set(got) == set(want)
+    special = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
+    bad = []
+    for rid, obj in got.items():
+        exp = want[rid]
+        if list(obj) != [n for n in contract.names if n in exp]:
+            bad.append((rid, list(obj), list(exp)))
+            continue
+        for n, v in obj.items():
+            e = exp[n]
+            if isinstance(e, (bytes, bytearray)):
+                continue
+            if isinstance(e, float) and isinstance(v, str):
+                v = special[v]
+            if isinstance(e, float) and math.isnan(e):
+                ok = isinstance(v, float) and math.isnan(v)
+            else:
+                ok = _close(v, e)
+            if not ok:
+                bad.append((rid, n, v, e))
+    assert not bad, bad[:5]
+
+
+def test_preview_rows_are_the_first_valid_elements(spark, odd_dir):
+    valid = sorted(tuple(r) for r in feeds.filter_valid(spark, odd_dir).collect())
+    got = [tuple(r) for r in feeds.preview_rows(spark, odd_dir).collect()]
+    assert sorted(got) == valid[:20] and len(got) == 20
