@@ -251,7 +251,7 @@ def test_rows_to_json_against_an_element_tree_reading(spark, odd_dir):
     assert got == want
 
 
-def _close(a, b):
+def _near(a, b):
     if isinstance(a, float) or isinstance(b, float):
         return a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-6))
     return a == b
@@ -283,7 +283,7 @@ def test_clean_json_against_rules(spark, odd_dir, bodies):
             if isinstance(e, float) and math.isnan(e):
                 ok = isinstance(v, float) and math.isnan(v)
             else:
-                ok = _close(v, e)
+                ok = _near(v, e)
             if not ok:
                 bad.append((rid, n, v, e))
     assert not bad, bad[:5]
