@@ -86,13 +86,18 @@ def _bound(n: int, spark_type: str) -> str:
 def saturate(value: str, spark_type: str) -> str:
     """Truncate a double toward zero and hold it within an integer type's bounds.
 
-    NaN gives NULL. ``greatest``/``least`` are avoided because they turn NULL
-    into a bound.
+    NaN gives NULL. The range is checked before casting, so an out-of-range
+    value never goes through a failing cast (which costs an exception inside
+    Spark). ``greatest``/``least`` are avoided because they turn NULL into a
+    bound.
     """
-    lo, hi = (INT_MIN, INT_MAX) if spark_type.lower() == "int" else (LONG_MIN, LONG_MAX)
-    bound = (f"(CASE WHEN isnan({value}) THEN NULL WHEN {value} > 0 THEN {_bound(hi, spark_type)} "
-             f"WHEN {value} < 0 THEN {_bound(lo, spark_type)} END)")
-    return f"coalesce(TRY_CAST({value} AS {spark_type}), {bound})"
+    if spark_type.lower() == "int":
+        lo, hi, below, above = INT_MIN, INT_MAX, "-2147483649.0D", "2147483648.0D"
+    else:
+        # 2^63 is exact as a double; so is -2^63, which the long range includes.
+        lo, hi, below, above = LONG_MIN, LONG_MAX, "-9223372036854775808.0D", "9223372036854775808.0D"
+    return (f"(CASE WHEN isnan({value}) THEN NULL WHEN {value} >= {above} THEN {_bound(hi, spark_type)} "
+            f"WHEN {value} <= {below} THEN {_bound(lo, spark_type)} ELSE CAST({value} AS {spark_type}) END)")
 
 
 def preferred_branch(kind: str, spec: FieldSpec) -> str | None:
