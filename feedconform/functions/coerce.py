@@ -42,7 +42,7 @@ LENIENT_KINDS = ("int", "bigint", "binary")
 # exactly NaN or Infinity.
 FLOAT_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 # Text accepted by an integer parse: an optional sign and ASCII digits, no blanks.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1

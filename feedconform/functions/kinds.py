@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from feedconform.functions.coerce import sql_str
 
 INTEGER_TEXT = r"^-?[0-9]+$"
-NESTED_KINDS = ("null", "array", "object", "nested")
 
 
 # ---------------------------------------------------------------- JSON text
@@ -33,8 +32,15 @@ NESTED_KINDS = ("null", "array", "object", "nested")
 
 def json_object(body: Column) -> Column:
     """The body as ``map<string, variant>`` when it is exactly one JSON object
-    with unique keys, else NULL (truncated text, arrays, scalars, repeated keys)."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    with unique keys, else NULL (truncated text, arrays, scalars, repeated keys,
+    anything after the object).
+
+    The parser ignores what follows a value, so the body is parsed as the first of
+    two fields; text after the object then breaks or adds to the outer one.
+    """
+    outer = F.try_parse_json(F.concat(F.lit('{"record":'), body, F.lit(',"end":0}')))
+    record = F.try_variant_get(outer, "$.record", "map<string,variant>")
+    return F.when(F.size(F.try_variant_get(outer, "$", "map<string,variant>")) == 2, record)
 
 
 def json_texts(body: Column) -> Column:

@@ -23,6 +23,16 @@ _INNER = r"(?s)^\s*<[^>]*>(.*)</[^>]*>\s*$"
 # self-closing or running to the matching end tag.
 _CHILD = r"(?s)<([^\s/>!?]+)(?:\s[^>]*?)?(?:/>|>(.*?)</\1\s*>)"
 _CDATA = r"(?s)<!\[CDATA\[.*?\]\]>"
+# A comment, or a CDATA section (group 1), in which nothing is a comment.
+_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+# The text ends with the end tag of its first element.
+_WHOLE = r"(?s)\A\s*<([^\s/>!?]+)(?:[\s>].*</\1\s*>|[^>]*/>)\s*\z"
+
+
+def _other_case(names: list[str]) -> str:
+    """A child whose name equals one of ``names`` only when case is ignored."""
+    listed = "|".join(re.escape(n) for n in names)
+    return rf"(?s)<(?!(?:{listed})[\s/>])((?i:{listed}))(?=[\s/>])[^>]*?(?:/>|>.*?</\1\s*>)"
 
 
 def _parse_ddl(names: list[str]) -> str:
@@ -38,13 +48,23 @@ class XmlElement:
 
     def __init__(self, xml: Column, names: list[str]):
         self.names = list(names)
-        self.parsed = F.from_xml(xml, _parse_ddl(self.names), {"mode": "PERMISSIVE",
-                                                               "columnNameOfCorruptRecord": CORRUPT})
+        xml = F.when(xml.contains("<!--"), F.regexp_replace(xml, _COMMENT, "$1")).otherwise(xml)
+        parsed = self._parse(xml)
+        if self.names:
+            # ``from_xml`` takes a name in another case for the field, so such
+            # children are left out of a second reading where there are any.
+            other = _other_case(self.names)
+            parsed = F.when(~xml.rlike(other), parsed).when(parsed.getField(CORRUPT).isNotNull(), parsed) \
+                .otherwise(self._parse(F.regexp_replace(xml, other, "")))
+        self.parsed = F.when(xml.rlike(_WHOLE), parsed)
         inner = F.regexp_extract(xml, _INNER, 1)
         self.child_names = F.regexp_extract_all(inner, F.lit(_CHILD), 1)
         self.child_contents = F.regexp_extract_all(inner, F.lit(_CHILD), 2)
         self.malformed = self.parsed.isNull() | self.parsed.getField(CORRUPT).isNotNull() | xml.isNull()
 
+    def _parse(self, xml: Column) -> Column:
+        return F.from_xml(xml, _parse_ddl(self.names), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
     def columns(self) -> list[Column]:
         """Intermediate columns to materialise once per row before use."""
         return [
@@ -76,16 +96,3 @@ def child_text(name: str) -> Column:
     """Decoded, trimmed text of child ``name``; NULL if missing, nested or malformed."""
     value = F.col("__xml").getField(name)
     return F.when(~malformed() & present(name) & ~is_nested(name), value)
-
-
-def child_kind(name: str) -> Column:
-    """``missing``, ``nested`` or ``text`` for child ``name`` of a well-formed element."""
-    return (
-        F.when(~present(name), F.lit("missing"))
-        .when(is_nested(name), F.lit("nested"))
-        .otherwise(F.lit("text"))
-    )
-
-
-def quote(name: str) -> str:
-    return re.escape(name)

@@ -48,7 +48,7 @@ def left_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]
 def unmatched(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Left rows with no matching right row (NULL keys never match)."""
     rkeys = [rk for _, rk in pairs]
-    keys = right.select(*rkeys).where(all_present(rkeys)).distinct()
+    keys = right.select(*rkeys).where(all_present(rkeys))
     return left.join(keys, key_condition(left, keys, pairs), "left_anti")
 
 

@@ -262,7 +262,6 @@ def validate_typed(df: DataFrame, contract: Contract, keep: Sequence[str] = ())
     return _finish(staged, contract, keep, tuple(PREFERENCE), frozenset(binaries))
 
 
-
 def json_unmapped(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and ``_unmapped`` of JSON text records, exactly as
     ``validate_json`` reports them, without conforming any value: reports
@@ -299,9 +298,9 @@ def issue_message(i: Column) -> Column:
     return (
         F.when(reason == MALFORMED, F.lit("Malformed record, not one well-formed object. "))
         .when(reason == "parse_error",
-              F.concat(F.lit("Can't parse text ["), field, F.lit(" : "), value, F.lit("] as "), accepted, F.lit(". ")))
-        .otherwise(F.concat(F.lit("Can't store a "), kind, F.lit(" in field ["), field, F.lit(" : "), value,
-                            F.lit("] accepted types: "), accepted, F.lit(". ")))
+              F.concat(field, F.lit(" takes "), accepted, F.lit(", which the text "), value, F.lit(" does not spell. ")))
+        .otherwise(F.concat(field, F.lit(" takes "), accepted, F.lit(" but holds the "), kind, F.lit(" value "), value,
+                            F.lit(". ")))
     )
 
 

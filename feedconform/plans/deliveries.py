@@ -25,24 +25,23 @@ def redelivered_elements(spark: SparkSession, folder: str) -> DataFrame:
     came from. Copies within one file are not repeats.
 
     Element texts are compared by their SHA-256 digest, so the shuffle moves
-    32-byte keys rather than whole elements. The first delivery of each text is
-    a grouped minimum, computed map-side first, so a text repeated in a large
-    share of all elements still reaches the reducer as one row per task; the
-    join back to the elements is an equi-join on the digest, whose hot keys
-    adaptive execution splits.
+    32-byte keys rather than whole elements. Elements are counted per text and
+    file first, within each task already, so a text that makes a large share of
+    all elements has one row per file in the steps that follow.
     """
     elements = T.table(spark, folder, "activity_xml").select(
         "feed_file", "received_at", F.sha2("xml", 256).alias("digest"))
     arrival = F.struct("received_at", "feed_file")
+    counted = elements.groupBy("digest", "feed_file", "received_at").agg(F.count("*").alias("n"))
     first = elements.groupBy("digest").agg(F.min(arrival).alias("first"))
-    marked = elements.join(first, "digest").select(
-        "feed_file", "received_at",
+    marked = counted.join(first, "digest").select(
+        "feed_file", "received_at", "n",
         (F.col("first") < arrival).alias("repeat"),
         F.col("first.feed_file").alias("first_file"),
     )
     return marked.groupBy("feed_file", "received_at").agg(
-        F.count(F.lit(1)).alias("elements"),
-        F.count_if("repeat").alias("repeated"),
+        F.sum("n").alias("elements"),
+        F.sum(F.when(F.col("repeat"), F.col("n")).otherwise(0)).alias("repeated"),
         F.count_distinct(F.when(F.col("repeat"), F.col("first_file"))).alias("earlier_files"),
     )
 

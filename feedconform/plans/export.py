@@ -15,6 +15,8 @@ names are reported per feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from feedconform.operators import join as J
 from feedconform.operators import validate as V
 from feedconform.plans import feeds
 from feedconform.plans.joins import ACTIVITY_KEYS
+from feedconform.sources import files
 from feedconform.sources import sinks as S
 from feedconform.sources import tables as T
+from feedconform.sources.contracts import Contract
 
 EXPORT_SCHEMA = "activityTypeCode int, activityTypeDescription string"
 QUARANTINE_SCHEMA = ("feed string, feed_file string, ref bigint, payload string, "
@@ -45,9 +49,24 @@ def export_result(spark: SparkSession, folder: str) -> DataFrame:
     return joined_codes(acts, descs)
 
 
-def run_export(spark: SparkSession, folder: str, target: str, work: str | None = None) -> str:
-    """Run the job and publish its result as the single file ``target``."""
-    return S.export_single_file(export_result(spark, folder), target, work)
+def run_export(spark: SparkSession, folder: str, target: str) -> str:
+    """Run the job on feed tables and publish its result as the single file ``target``."""
+    return S.export_single_file(export_result(spark, folder), target)
+
+
+def export_files(spark: SparkSession, xml_path: str, json_path: str, xml_contract: Contract, json_contract: Contract,
+                 keys: Sequence[tuple[str, str]], columns: Sequence[str], target: str,
+                 row_tag: str = "activity") -> str:
+    """Run the job on delivered files: XML elements by ``row_tag`` and JSON Lines.
+
+    Both are validated against their contracts; the valid records are left-joined on
+    ``keys`` (pairs of an XML and a JSON field) and ``columns`` of the result go to the
+    single JSON Lines file ``target``.
+    """
+    left = V.validate_xml(files.xml_elements(spark, xml_path, row_tag), "xml", xml_contract)
+    right = V.validate_json(files.json_lines(spark, json_path), "line", json_contract)
+    joined = J.left_join(V.filter_valid(left, xml_contract), V.filter_valid(right, json_contract), keys)
+    return S.export_single_file(joined.select(*columns), target)
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
@@ -58,7 +77,7 @@ def activity_join_export(spark: SparkSession, folder: str, target: str | None =
     """Run the whole job and return the exported rows read back from the file."""
     work = S.work_dir(spark, "activity-join-export")
     target = target or f"{work}/out/activity_descriptions.jsonl"
-    run_export(spark, folder, target, work)
+    run_export(spark, folder, target)
     return read_export(spark, target)
 
 
@@ -68,8 +87,8 @@ def single_file_export(spark: SparkSession, folder: str, target: str | None = No
     work = S.work_dir(spark, "single-file-export")
     target = target or f"{work}/out/activity_descriptions.jsonl"
     result = export_result(spark, folder)
-    S.export_single_file(result, target, f"{work}/first")
-    S.export_single_file(result, target, f"{work}/second")
+    S.export_single_file(result, target)
+    S.export_single_file(result, target)
     return read_export(spark, target)
 
 
@@ -110,7 +129,7 @@ def run_with_quarantine(spark: SparkSession, folder: str, out: str) -> dict[str,
     act = spark.read.parquet(paths["activity_table"])
     desc = spark.read.parquet(paths["description_table"])
     result = joined_codes(V.filter_valid(act, act_contract), V.filter_valid(desc, desc_contract))
-    S.export_single_file(result, paths["export"], f"{out}/export-work")
+    S.export_single_file(result, paths["export"])
     S.write_json_lines(quarantine_rows(act, desc), paths["quarantine"])
     S.write_json_lines(unmapped_report(act, desc), paths["unmapped"])
     return paths

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedconform.operators import validate as V
 from feedconform.sources import tables as T
+from feedconform.sources.sinks import work_dir
 
 
 # The same list stated in DuckDB SQL over the activity_json table, as a check:
@@ -105,3 +106,29 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 
     df = T.activity_json_records(spark, folder)
     return df.where(json_object(F.col("body")).isNull()).select("record_id", "channel", "body")
+
+
+def stored(validated: DataFrame, name: str) -> DataFrame:
+    """Write valid records to a table and rejected ones to a quarantine, in one pass.
+
+    They are the folders ``_valid=true`` and ``_valid=false`` of the run's own work
+    folder. Returns all records, read back from both.
+    """
+    spark, folder = validated.sparkSession, work_dir(validated.sparkSession, name)
+    validated.write.partitionBy("_valid").parquet(folder)
+    return spark.read.schema(validated.schema).parquet(folder).select(validated.columns)
+
+
+def store_activity_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the activity XML feed and keep both verdicts as tables."""
+    return stored(activity_xml_validate(spark, folder), "activity-xml")
+
+
+def store_description_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the description feed and keep both verdicts as tables."""
+    return stored(description_json_validate(spark, folder), "description-json")
+
+
+def store_activity_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the activity JSON feed and keep both verdicts as tables."""
+    return stored(activity_json_validate(spark, folder), "activity-json")

@@ -21,11 +21,12 @@ JSON_OPTIONS = {
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (local runs and tests) is a fresh local
-    folder made and set, so that work never lands on an executor's own disk on
-    a cluster.
+    A local session without the setting gets a fresh local folder. On a cluster
+    the setting is required, as executors don't see each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="feedconform-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -53,23 +54,21 @@ def write_json_lines(df: DataFrame, folder: str, mode: str = "overwrite") -> Non
     df.write.mode(mode).options(**JSON_OPTIONS).json(folder)
 
 
-def export_single_file(df: DataFrame, target: str, work: str | None = None) -> str:
+def export_single_file(df: DataFrame, target: str) -> str:
     """Deliver ``df`` as exactly one JSON Lines file at ``target``.
 
-    One task writes the rows into a staging folder of this run; only once that
-    file is complete does it replace the previous target (a metadata rename on
-    the same file system), so readers see the old complete file or the new one
-    (or, for a moment, none) and never a partial file. The staging folder is
-    removed. An empty result gives an empty file. A run stopped before
-    publishing leaves its staging only inside its own work folder, never next
-    to the target.
+    One task writes the rows into a hidden staging folder of this run beside the
+    target, so on the same file system; only once that file is complete does it
+    replace the previous target by a rename, and readers never see a partial file.
+    The staging folder is removed. An empty result gives an empty file. A run stopped
+    before publishing leaves the target as it was.
 
     The upstream plan (scans, validation, join) keeps its parallelism: the
     single-file requirement only adds one shuffle into the one writing task.
     """
     spark = df.sparkSession
-    work = work or work_dir(spark, "export")
-    staging = f"{work}/staging"
+    folder, _, name = target.rpartition("/")
+    staging = f"{folder or '.'}/.{name}-{uuid.uuid4().hex[:12]}"
     df.repartition(1).write.mode("overwrite").options(**JSON_OPTIONS).json(staging)
     publish_single_file(spark, staging, target)
     return target
@@ -114,14 +113,7 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     fs.delete(jpath, True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder was last changed, in milliseconds."""
     fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files directly inside ``folder``."""
-    fs, jpath = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
+    return fs.getFileStatus(jpath).getModificationTime()

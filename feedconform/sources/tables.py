@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedconform.sources.contracts import Contract, load_contract
+from feedconform.sources.sinks import modified_at
 
 # Which stored contract each feed is checked against by default.
 ACTIVITY_XML_CONTRACT = 1
@@ -22,19 +23,15 @@ ACTIVITY_DRAFT_CONTRACT = 5
 BLANK = r"^\s*$"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the scan yields fewer splits than
-    the cluster can run at once.
+# Session setting: the partitions that feeds are dealt to before validation. Unset,
+# the splits of the scan are kept. It helps where a feed lies in a few large row
+# groups, since validating a record costs far more than reading it.
+INPUT_PARTITIONS = "feedconform.inputPartitions"
 
-    Parsing and validating a record costs far more than reading it, so a feed
-    stored in a few large row groups would otherwise be validated by a few
-    cores. On a large input the scan already has many more splits than slots
-    and this adds nothing; on a small one it adds one round-robin shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,9 +61,8 @@ def description_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record per delivered (feed_file, line_no); ingest replays stored some
     lines twice as exact copies. Blank lines are no record.
 
-    The de-duplication is a hash aggregate on (feed_file, line_no) with a
-    map-side partial step; each key has at most a few copies, so it has no hot
-    group whatever the feed's size.
+    Copies are dropped by (feed_file, line_no), already within each task; each key
+    has at most a few copies, so it has no hot group whatever the feed's size.
     """
     df = description_lines(spark, folder).where(~F.col("line").rlike(BLANK))
     return df.dropDuplicates(["feed_file", "line_no"])
@@ -76,21 +72,15 @@ def contracts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "feed_contracts")
 
 
-# Parsed contracts by (feed_contracts path, contract_id). A published contract
-# version never changes (a new layout is published under a new id), so a job
-# that validates several feeds, or one feed several times, reads each contract
-# once instead of running a small Spark job per use.
-_CONTRACTS: dict[tuple[str, int], Contract] = {}
+# Parsed contracts by (path and time of the contract table, contract_id), so that a
+# job that validates several feeds reads each contract once and a table that was
+# replaced in place is read again.
+_CONTRACTS: dict[tuple[str, int, int], Contract] = {}
 
 
 def contract(spark: SparkSession, folder: str, contract_id: int) -> Contract:
-    key = (f"{folder.rstrip('/')}/feed_contracts.parquet", int(contract_id))
+    path = f"{folder.rstrip('/')}/feed_contracts.parquet"
+    key = (path, modified_at(spark, path), int(contract_id))
     if key not in _CONTRACTS:
         _CONTRACTS[key] = load_contract(contracts(spark, folder), contract_id)
     return _CONTRACTS[key]
-
-
-def forget_contracts() -> None:
-    """Drop the parsed contracts kept by ``contract`` (after republishing a
-    contract table in place)."""
-    _CONTRACTS.clear()

@@ -30,6 +30,8 @@ from feedconform.sources import files
 from feedconform.sources.contracts import Contract
 
 BATCH_COLUMN = "batch_id"
+# So many landed files at most make one micro-batch.
+FILES_PER_BATCH = 1000
 
 
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -74,7 +76,7 @@ def validate_json_stream(records: DataFrame, column: str, contract: Contract, ke
 
 def validate_xml_file_stream(spark: SparkSession, landing: str, contract: Contract, valid_sink: str,
                              rejected_sink: str, checkpoint: str, row_tag: str = "activity",
-                             files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+                             files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Validate XML files as they land in ``landing``, each file once."""
     elements = files.xml_elements(spark, landing, row_tag, stream=True, files_per_batch=files_per_batch)
     keep = ["feed_file"]
@@ -85,7 +87,7 @@ def validate_xml_file_stream(spark: SparkSession, landing: str, contract: Contra
 
 
 def validate_json_lines_file_stream(spark: SparkSession, landing: str, contract: Contract, valid_sink: str,
-                                    rejected_sink: str, checkpoint: str, files_per_batch: int = 1,
+                                    rejected_sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                                     once: bool = True) -> StreamingQuery:
     """Validate JSON Lines files as they land in ``landing``, each file once;
     blank lines are no record."""
@@ -114,40 +116,28 @@ def join_export_stream(records: DataFrame, column: str, contract: Contract, desc
 
 
 def slot_counts_stream(records: DataFrame, column: str, contract: Contract, time_column: str, out: str,
-                       checkpoint: str, slot: str = "10 minutes", lateness: str | None = None,
-                       once: bool = True) -> StreamingQuery:
+                       checkpoint: str, slot: str = "10 minutes", once: bool = True) -> StreamingQuery:
     """Count streamed records per fixed slot of arrival, valid and rejected.
 
-    Slots are aligned to 1970-01-01 UTC. The watermark (``lateness``, by
-    default one slot) lets Spark drop the state of closed slots, so state stays
-    bounded however long the stream runs. Each batch writes the slots it
-    updated into its own folder; ``latest_slot_counts`` reads the final counts.
+    Slots are aligned to 1970-01-01 UTC. Each batch writes the counts of its own
+    records into its own folder, so no state is kept, a record counts however late
+    it lands, and a replayed batch replaces its counts. ``slot_counts`` adds them up.
     """
-    v = V.validate_json(records, column, contract, [time_column])
-    counts = (v.withWatermark(time_column, lateness or slot)
-              .groupBy(F.window(time_column, slot).alias("w"))
-              .agg(F.count(F.lit(1)).alias("records"),
-                   F.count_if(F.col("_valid")).alias("valid"),
-                   F.count_if(~F.col("_valid")).alias("rejected"))
-              .select(F.col("w.start").alias("slot_start"), "records", "valid", "rejected"))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, once)
+        checked = V.validate_json(batch, column, contract, [time_column], values=False)
+        counts = checked.groupBy(F.window(time_column, slot).alias("w")).agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("_valid")).alias("valid"),
+            F.count_if(~F.col("_valid")).alias("rejected"))
+        counts.select(F.col("w.start").alias("slot_start"), "records", "valid", "rejected") \
+            .write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
 
+    return _run(records.writeStream.foreachBatch(write_batch), checkpoint, once)
 
-def latest_slot_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Final count of each slot: its row from the latest batch that updated it.
-
-    Small by construction (one row per slot and batch), so the window adds
-    one shuffle over a few rows.
-    """
-    from pyspark.sql import Window
 
-    df = spark.read.parquet(out)
-    w = Window.partitionBy("slot_start").orderBy(F.col(BATCH_COLUMN).desc())
-    return df.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r", BATCH_COLUMN)
+def slot_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Each slot's counts over all batches."""
+    return spark.read.parquet(out).groupBy("slot_start").agg(
+        *(F.sum(c).alias(c) for c in ("records", "valid", "rejected")))
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:

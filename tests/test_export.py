@@ -14,8 +14,8 @@ def _files(folder):
 def test_single_file_export_replaces_and_cleans_up(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, None)], "activityTypeCode int, activityTypeDescription string")
     target = str(tmp_path / "out" / "result.jsonl")
-    S.export_single_file(df, target, str(tmp_path / "w1"))
-    S.export_single_file(df.where("activityTypeCode = 1"), target, str(tmp_path / "w2"))
+    S.export_single_file(df, target)
+    S.export_single_file(df.where("activityTypeCode = 1"), target)
     assert _files(tmp_path / "out") == ["result.jsonl"]
     assert open(target).read().splitlines() == ['{"activityTypeCode":1,"activityTypeDescription":"a"}']
     assert not os.path.exists(tmp_path / "w1" / "staging") and not os.path.exists(tmp_path / "w2" / "staging")
@@ -24,22 +24,22 @@ def test_single_file_export_replaces_and_cleans_up(spark, tmp_path):
 def test_empty_result_gives_an_empty_file(spark, tmp_path):
     df = spark.createDataFrame([], "activityTypeCode int, activityTypeDescription string")
     target = str(tmp_path / "empty.jsonl")
-    S.export_single_file(df, target, str(tmp_path / "w"))
+    S.export_single_file(df, target)
     assert os.path.getsize(target) == 0
 
 
 def test_null_description_is_omitted(spark, tmp_path):
     df = spark.createDataFrame([(5, None)], "activityTypeCode int, activityTypeDescription string")
     target = str(tmp_path / "r.jsonl")
-    S.export_single_file(df, target, str(tmp_path / "w"))
+    S.export_single_file(df, target)
     assert open(target).read().strip() == '{"activityTypeCode":5}'
 
 
 def test_export_twice_gives_the_same_content(spark, odd_dir, tmp_path):
     target = str(tmp_path / "job.jsonl")
-    export.run_export(spark, odd_dir, target, str(tmp_path / "a"))
+    export.run_export(spark, odd_dir, target)
     first = collections.Counter(open(target).read().splitlines())
-    export.run_export(spark, odd_dir, target, str(tmp_path / "b"))
+    export.run_export(spark, odd_dir, target)
     assert collections.Counter(open(target).read().splitlines()) == first
     assert sum(first.values()) == joins.select_columns(spark, odd_dir).count()
 
