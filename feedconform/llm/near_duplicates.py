@@ -6,10 +6,14 @@ equal between two texts with a probability equal to their Jaccard similarity.
 32 bands of four values find a pair at the 0.75 threshold with a probability of
 1 - 5e-6. Every link is confirmed on the full shingle sets.
 
-Copies with equal shingle sets form one class and are handled once. Within a
-bucket, members are compared with one centre at a time, and only until they are
-known to belong together, so a large group of copies costs a few comparisons
-per member, not all pairs.
+Copies with equal shingle sets form one class and are handled once. The members
+of a bucket are not compared with each other but with the smallest set among
+them, its centre. Let x and y be members that are not known to belong together
+afterwards. If they shared nothing outside the centre, a link between them would
+have linked both to the centre too. So only members that share a shingle outside
+the centre can still be linked: those meet in new buckets, keyed by the minima
+and maxima of what is left of them without the centre, and the comparison goes on
+there. The work per member thus does not grow with the size of its group.
 """
 
 from __future__ import annotations
@@ -28,9 +32,8 @@ from feedconform.llm.words import mix, shingle_sets, slices
 WIDTH = 5
 PERCENT = 75
 BANDS = 32
-# Rounds of comparing bucket members with one centre each before the members
-# still apart are compared with each other.
-CENTRE_ROUNDS = 3
+# Permutations behind the buckets of members without their centre.
+REST_PERMUTATIONS = 16
 # Two permutations (two minima, two maxima) make one band of four values.
 MULTIPLIERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,23 +75,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "shingles"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def rest_keys(rest: np.ndarray, centre: int) -> np.ndarray:
+    """Bucket keys of a set without its centre's shingles; none if nothing is left."""
+    if not len(rest):
+        return np.zeros(0, np.int64)
+    permuted = rest[:, None] * MULTIPLIERS[:REST_PERMUTATIONS]
+    values = np.concatenate([permuted.min(0), permuted.max(0)])
+    places = np.arange(len(values), dtype=np.uint64) + mix(np.full(1, centre).astype(np.uint64))
+    return np.unique(mix(values ^ mix(places))).view(np.int64)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for left, right in zip(batch["shingles_a"], batch["shingles_b"]):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-            both = np.sort(np.concatenate([x, y]))
-            common = int((both[1:] == both[:-1]).sum())
-            similar.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+        similar, rests = [], []
+        for own, other, centre in zip(batch["own"], batch["other"], batch["centre"].to_pylist()):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, other))
+            rest = np.setdiff1d(x, y, assume_unique=True)
+            common = len(x) - len(rest)
+            similar.append(100 * common >= PERCENT * (len(y) + len(rest)))
+            rests.append(rest_keys(rest, centre))
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["centre"], pa.array(similar, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))],
+            ["id", "centre", "similar", "rest"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The given pairs with ``similar``, decided on the full shingle sets."""
-    left = sets.selectExpr("id AS a", "shingles AS shingles_a")
-    right = sets.selectExpr("id AS b", "shingles AS shingles_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b") \
-        .mapInArrow(_confirm, "a long, b long, similar boolean")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``id``, ``centre``) with ``similar``, decided on the full shingle sets, and
+    ``rest``, the bucket keys of what the first one has besides the second."""
+    centres = sets.selectExpr("id AS centre", "shingles AS other")
+    return pairs.join(sets.withColumnRenamed("shingles", "own"), "id").join(centres, "centre") \
+        .select("id", "centre", "own", "other") \
+        .mapInArrow(_compare, "id long, centre long, similar boolean, rest array<long>")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -109,54 +126,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     keys = marks.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi") \
         .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    shared = keys.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    buckets = staged(keys.join(shared.select("bucket"), "bucket"), "buckets")
+    buckets = _shared(keys)
     candidates = buckets.select("id").distinct()
     sets = staged(docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id"), "left_semi")
                   .mapInArrow(_sets, "id long, shingles binary"), "shingles")
-    labels = _merge(buckets, sets)
+    labels = _merge(buckets, sets, members.selectExpr("doc_id AS id", "n_shingles AS size"))
     labelled = members.join(labels.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _merge(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Component of every bucketed class: columns ``id``, ``component``.
-
-    In a centre round, each class that shares a bucket with another component is
-    compared with one class of it. Afterwards every pair that still shares a
-    bucket across components is compared, so no link is lost.
-    """
-    labels = staged(buckets.select("id").distinct().withColumn("component", F.col("id")), "components")
-    tested = None
-    for step in range(CENTRE_ROUNDS + 1):
-        placed = staged(buckets.join(labels, "id"), "placed")
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min_by("id", F.struct("component", F.xxhash64("id", F.lit(step)))
-                                                      ).alias("centre")).where("low < high")
-        if step < CENTRE_ROUNDS:
-            pairs = placed.join(mixed, "bucket").where("component <> low") \
-                .groupBy("id").agg(F.min("centre").alias("centre")) \
-                .selectExpr("least(id, centre) AS a", "greatest(id, centre) AS b").distinct()
-        else:
-            apart = placed.join(mixed.select("bucket"), "bucket")
-            other = apart.selectExpr("bucket", "id AS b", "component AS other")
-            pairs = apart.withColumnRenamed("id", "a").join(other, "bucket").where("component < other") \
-                .selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        links = staged(_linked(pairs, sets), "links")
-        if links.isEmpty():
-            if step < CENTRE_ROUNDS:
-                continue
-            break
-        tested = links.select("a", "b") if tested is None else tested.union(links.select("a", "b"))
-        found = links.where("similar").select("a", "b")
-        names = labels.select(F.col("id").alias("a"), F.col("component").alias("ca"))
-        edges = found.join(names, "a").join(names.toDF("b", "cb"), "b").selectExpr("ca AS a", "cb AS b")
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows of (``bucket``, ``id``) whose bucket holds two ids or more."""
+    shared = keys.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return staged(keys.join(shared.select("bucket"), "bucket"), "buckets")
+
+
+def _merge(buckets: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Component of every bucketed class: columns ``id``, ``size``, ``component``."""
+    labels = staged(sizes.join(buckets.select("id").distinct(), "id").withColumn("component", F.col("id")), "components")
+    for step in ("nearest centre", "every centre", "rest"):
+        placed = buckets.join(labels, "id")
+        mixed = placed.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min(F.struct("size", "id")).alias("smallest")).where("low < high").select("bucket", "smallest")
+        pairs = buckets.join(mixed, "bucket").where("id <> smallest.id")
+        if step == "nearest centre":
+            # Most groups come together when each member meets one centre.
+            pairs = pairs.groupBy("id").agg(F.min("smallest").alias("smallest"))
+        pairs = pairs.selectExpr("id", "smallest.id AS centre").distinct()
+        links = staged(_compared(pairs, sets), "links")
+        names = labels.select("id", F.col("component").alias("a"))
+        edges = links.where("similar").join(names, "id").join(names.toDF("centre", "b"), "centre").select("a", "b")
         merged = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
         labels = staged(labels.join(merged, "component", "left")
-                        .select("id", F.coalesce("into", "component").alias("component")), "components")
+                        .select("id", "size", F.coalesce("into", "component").alias("component")), "components")
+        if step == "every centre":
+            buckets = _shared(links.select(F.explode("rest").alias("bucket"), "id"))
     return labels
 
 
