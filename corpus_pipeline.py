@@ -25,8 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document holds. A document that loses every
     line stays, with an empty text."""
-    rest = drop_repeated_lines(docs).select("doc_id", "kept_text")
-    return docs.drop("text", "n_chars").join(rest, "doc_id").withColumnRenamed("kept_text", "text") \
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return drop_repeated_lines(docs, carry=others).select("carried.*", F.col("kept_text").alias("text")) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

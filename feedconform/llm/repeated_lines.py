@@ -9,11 +9,11 @@ grows with the logarithm of the number of batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from feedconform.llm.staging import documents, staged
 
@@ -65,10 +65,11 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             n_dropped.append(len(gone))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()),
-             pa.array(n_dropped, pa.int64())], ["doc_id", "kept_text", "n_lines", "n_dropped"])
+             pa.array(n_dropped, pa.int64()), batch["carried"]],
+            ["doc_id", "kept_text", "n_lines", "n_dropped", "carried"])
 
 
-def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every line that a document with a smaller ``doc_id`` also holds.
 
     ``docs`` needs ``doc_id`` (unique, not NULL) and ``text``; other columns are
@@ -77,7 +78,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     stays there. Returns ``doc_id``, ``kept_text``, ``n_lines`` (before dropping)
     and ``n_dropped``. NULL and empty texts are one empty line. An empty table
     gives an empty result. The documents go through in ``batches`` ranges of
-    ``doc_id``, in order.
+    ``doc_id``, in order. Columns named in ``carry`` come back in the struct ``carried``,
+    which saves a join.
     """
     line = F.col("line")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")) \
@@ -103,8 +105,13 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     shared = owners.join(again, ["k1", "k2"], "left_semi")
     drops = lines.join(shared, ["k1", "k2"]).where("doc_id > first_id") \
         .groupBy("doc_id").agg(F.collect_list("line_no").alias("drop"))
-    return docs.select("doc_id", "text").join(drops, "doc_id", "left").select("doc_id", "text", "drop") \
-        .mapInArrow(_without_lines, "doc_id long, kept_text string, n_lines long, n_dropped long")
+    carried = F.struct(F.col("doc_id"), *(F.col(c) for c in carry)).alias("carried")
+    texts = docs.select("doc_id", "text", carried)
+    schema = T.StructType([
+        T.StructField("doc_id", T.LongType()), T.StructField("kept_text", T.StringType()),
+        T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()), texts.schema["carried"]])
+    return texts.join(drops, "doc_id", "left").select("doc_id", "text", "drop", "carried") \
+        .mapInArrow(_without_lines, schema)
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
