@@ -71,8 +71,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     starts = staged(positions.join(anchors, "h").where("size >= n_words").select(
         "doc_id", "n_words", F.expr("int(least(greatest(place - at, 0), size - n_words))").alias("start"))
         .distinct(), "windows")
-    windows = texts.join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("found")), "doc_id") \
-        .select("doc_id", "words", F.inline("found")) \
+    # The text is smaller than its word array, so it is split after the join.
+    windows = docs.select("doc_id", "text") \
+        .join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("found")), "doc_id") \
+        .select("doc_id", words("text").alias("words"), "found").select("doc_id", "words", F.inline("found")) \
         .select("doc_id", "start", "n_words", shingles("words", "start", "n_words").alias("own"))
     windows = windows.withColumn("own_print", fingerprint("own"))
 
