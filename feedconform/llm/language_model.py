@@ -98,6 +98,14 @@ def _tokenised(run_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield run()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One run at a time, as each holds some megabytes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
+
 def _dealt(run: int, parts: np.ndarray, count: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One row per part with the share of each column that goes there."""
     rows = [(i, at) for i in range(count) if len(at := np.flatnonzero(parts == i))]
@@ -116,12 +124,11 @@ def _gathered(size: int, parts: np.ndarray, answers: list[dict], column: str, ki
 
 
 def _send_words(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            words = unpack(row["words"], np.uint64)
-            learn = np.repeat(unpack(row["learn"], np.uint8), unpack(row["sizes"], np.int64))
-            counts = np.bincount(unpack(row["tokens"], np.int32), learn, len(words)).astype(np.int64)
-            yield _dealt(row["run"], (mix(words) % np.uint64(count)).astype(np.int64), count, words, counts)
+    for row in _rows(batches):
+        words = unpack(row["words"], np.uint64)
+        learn = np.repeat(unpack(row["learn"], np.uint8), unpack(row["sizes"], np.int64))
+        counts = np.bincount(unpack(row["tokens"], np.int32), learn, len(words)).astype(np.int64)
+        yield _dealt(row["run"], (mix(words) % np.uint64(count)).astype(np.int64), count, words, counts)
 
 
 def _count_words(table: pa.Table) -> pa.Table:
@@ -141,13 +148,14 @@ class Pairs:
 
     def __init__(self, row: dict, count: int) -> None:
         self.words = np.r_[unpack(row["words"], np.uint64), BEGIN]
-        self.tokens = unpack(row["tokens"], np.int32).astype(np.int64)
+        self.tokens = unpack(row["tokens"], np.int32)
         self.sizes = unpack(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         before = np.r_[0, self.tokens[:-1]]
         before[self.starts] = len(self.words) - 1
-        keys, self.at = np.unique(before << 32 | self.tokens, return_inverse=True)
-        self.history, self.word = keys >> 32, keys & 0xFFFFFFFF
+        keys, at = np.unique(before.astype(np.int64) << 32 | self.tokens, return_inverse=True)
+        self.at = at.astype(np.int32)
+        self.history, self.word = (keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32)
         learn = np.repeat(unpack(row["learn"], np.uint8), self.sizes)
         self.counts = np.bincount(self.at, learn, len(keys)).astype(np.int64)
         self.histories, self.of = np.unique(self.history, return_inverse=True)
@@ -158,20 +166,19 @@ class Pairs:
 
 
 def _send_pairs(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            pairs = Pairs(row, count)
-            for part in range(count):
-                own = np.flatnonzero(pairs.part == part)
-                if len(own):
-                    own_histories = pairs.words[pairs.histories[pairs.history_part == part]]
-                    sizes = np.unique(pairs.history[own], return_counts=True)[1]
-                    # 40 bits tell the words after one history apart.
-                    words = pairs.words[pairs.word[own]] >> np.uint64(24)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part], pa.int32()), pa.array([row["run"]], pa.int64()), *(pa.array([pack(x)], pa.binary()) for x in (
-                            own_histories, sizes, words, pairs.counts[own], pairs.word_counts[pairs.word[own]]))],
-                        ["part", "run", "histories", "sizes", "words", "counts", "word_counts"])
+    for row in _rows(batches):
+        pairs = Pairs(row, count)
+        for part in range(count):
+            own = np.flatnonzero(pairs.part == part)
+            if len(own):
+                own_histories = pairs.words[pairs.histories[pairs.history_part == part]]
+                sizes = np.unique(pairs.history[own], return_counts=True)[1]
+                # 40 bits tell the words after one history apart.
+                words = pairs.words[pairs.word[own]] >> np.uint64(24)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([row["run"]], pa.int64()), *(pa.array([pack(x)], pa.binary()) for x in (
+                        own_histories, sizes, words, pairs.counts[own], pairs.word_counts[pairs.word[own]]))],
+                    ["part", "run", "histories", "sizes", "words", "counts", "word_counts"])
 
 
 def _count_pairs(factors: np.ndarray, total: int, table: pa.Table) -> pa.Table:
@@ -202,27 +209,26 @@ def _count_pairs(factors: np.ndarray, total: int, table: pa.Table) -> pa.Table:
 
 def _score(count: int, words: tuple, pair_factors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors, total, distinct, unseen = words
-    for batch in batches:
-        for row in batch.to_pylist():
-            pairs = Pairs(row, count)
-            counts = _gathered(len(pairs.word), pairs.part, row["pair_answers"], "counts", np.int64)
-            about = np.zeros((len(pairs.histories), DISCOUNTED + 2))
-            for answer in row["pair_answers"]:
-                about[pairs.history_part == answer["part"]] = unpack(answer["histories"], np.float64).reshape(-1, DISCOUNTED + 2)
-            # Katz: a seen pair has its discounted share, another one backs off to the word alone.
-            alone = np.where(pairs.word_counts > 0, discounted(pairs.word_counts, factors) / max(total, 1), unseen)
-            seen = about[:, :-1].sum(1)
-            freed = (about[:, :-1] * (1 - pair_factors)).sum(1) / np.maximum(seen, 1)
-            backoff = np.where(seen > 0, freed / np.maximum(1 - about[:, -1], 1e-300), 1.0)
-            chance = np.where(counts > 0, discounted(counts, pair_factors) / np.maximum(seen, 1)[pairs.of],
-                              backoff[pairs.of] * alone[pairs.word])
-            base = np.log10((pairs.word_counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(unpack(row["docs"], np.int64)), pa.array(pairs.sizes),
-                 pa.array(np.add.reduceat((pairs.word_counts > 0)[pairs.tokens].astype(np.int64), pairs.starts)),
-                 pa.array(np.add.reduceat(base[pairs.tokens], pairs.starts)),
-                 pa.array(np.add.reduceat(np.log10(chance)[pairs.at], pairs.starts))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    for row in _rows(batches):
+        pairs = Pairs(row, count)
+        counts = _gathered(len(pairs.word), pairs.part, row["pair_answers"], "counts", np.int64)
+        about = np.zeros((len(pairs.histories), DISCOUNTED + 2))
+        for answer in row["pair_answers"]:
+            about[pairs.history_part == answer["part"]] = unpack(answer["histories"], np.float64).reshape(-1, DISCOUNTED + 2)
+        # Katz: a seen pair has its discounted share, another one backs off to the word alone.
+        alone = np.where(pairs.word_counts > 0, discounted(pairs.word_counts, factors) / max(total, 1), unseen)
+        seen = about[:, :-1].sum(1)
+        freed = (about[:, :-1] * (1 - pair_factors)).sum(1) / np.maximum(seen, 1)
+        backoff = np.where(seen > 0, freed / np.maximum(1 - about[:, -1], 1e-300), 1.0)
+        chance = np.where(counts > 0, discounted(counts, pair_factors) / np.maximum(seen, 1)[pairs.of],
+                          backoff[pairs.of] * alone[pairs.word])
+        base = np.log10((pairs.word_counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(unpack(row["docs"], np.int64)), pa.array(pairs.sizes),
+             pa.array(np.add.reduceat((pairs.word_counts > 0)[pairs.tokens].astype(np.int64), pairs.starts)),
+             pa.array(np.add.reduceat(base[pairs.tokens], pairs.starts)),
+             pa.array(np.add.reduceat(np.log10(chance)[pairs.at], pairs.starts))],
+            ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 def _profile(answers: DataFrame) -> np.ndarray:
