@@ -216,17 +216,12 @@ def seen_before(rows: np.ndarray, text: np.ndarray, shared: np.ndarray) -> np.nd
     return marks
 
 
-def spans_by_document(rows: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the bytes covered by the given passages."""
-    begin = rows["at"] - farthest.astype(np.int64)
-    end = rows["at"] - nearest.astype(np.int64) + LENGTH
-    order = np.lexsort((begin, rows["doc"]))
-    docs, begin, end = rows["doc"][order], begin[order], end[order]
-    first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, int)
-    offsets = pa.array(np.r_[first, len(docs)].astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[first]), *(pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (begin, end))],
-        ["doc_id", "begins", "ends"])
+def covered(rows: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> pa.RecordBatch:
+    """The bytes covered by the given passages of each anchor."""
+    begin = rows["at"] - farthest.astype(np.int32)
+    end = rows["at"] - nearest.astype(np.int32) + np.int32(LENGTH)
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (rows["doc"], begin, end)],
+                                      ["doc_id", "begin", "end"])
 
 
 def _runs(parts: int, run_anchors: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +267,7 @@ def _merge_part(table: pa.Table) -> pa.Table:
     out = []
     for places in table["places"].drop_null():
         rows = np.frombuffer(zstandard.ZstdDecompressor().decompress(places.as_py()), ROW)
-        out.append(spans_by_document(rows, rows["near"], rows["far"]))
+        out.append(covered(rows, rows["near"], rows["far"]))
     runs = [unpack_run(run.as_py()) for run in table["run"].drop_null()]
     if runs:
         cores = [np.ascontiguousarray(text[:, :CORE]).view(np.uint64) for _, text in runs]
@@ -289,8 +284,8 @@ def _merge_part(table: pa.Table) -> pa.Table:
             marks = np.pad(seen_before(rows, text, np.array(shared)), ((0, 0), (1, 1))).astype(np.int8)
             edges = np.diff(marks, axis=1)
             (row, nearest), (_, beyond) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-            out.append(spans_by_document(rows[row], nearest, beyond - 1))
-    empty = spans_by_document(np.zeros(0, ROW), np.zeros(0, int), np.zeros(0, int))
+            out.append(covered(rows[row], nearest, beyond - 1))
+    empty = covered(np.zeros(0, ROW), np.zeros(0, int), np.zeros(0, int))
     return pa.Table.from_batches(out or [empty])
 
 
@@ -301,8 +296,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = (text or "").encode()
             change = np.zeros(len(raw) + 1, np.int64)
             if begins:
-                np.add.at(change, np.concatenate([np.asarray(b) for b in begins]), 1)
-                np.add.at(change, np.concatenate([np.asarray(e) for e in ends]), -1)
+                np.add.at(change, begins, 1)
+                np.add.at(change, ends, -1)
             gone = np.cumsum(change)[:-1] > 0
             kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes())
             sizes.append(len(raw))
@@ -326,8 +321,8 @@ def remove_repeated_passages(docs: DataFrame, run_anchors: int = RUN_ANCHORS) ->
     docs, parts = docs.select("doc_id", "text"), exchange_parts(docs.sparkSession)
     runs = docs.mapInArrow(lambda batches: _runs(parts, run_anchors, batches), "part int, run binary, places binary")
     spans = staged(runs.groupBy("part").applyInArrow(
-        _merge_part, "doc_id long, begins array<int>, ends array<int>"), "passages")
-    spans = spans.groupBy("doc_id").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"))
+        _merge_part, "doc_id long, begin int, end int"), "passages")
+    spans = spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "begins", "ends").mapInArrow(
         _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
