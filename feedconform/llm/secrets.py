@@ -124,6 +124,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     names = ", ".join(f"'{k}'" for k in KINDS)
     joined = f"concat_ws(',', transform({{}}, s -> concat_ws(':', array({names})[s.kind], s.begin, s.end)))"
     return find_secrets(documents(spark, folder)).select(
-        "doc_id", *(F.expr(f"long(size(filter(spans, s -> s.kind = {i})))").alias(f"n_{KINDS[i]}") for i in range(3)),
+        "doc_id", *(F.expr(f"bigint(size(filter(spans, s -> s.kind = {i})))").alias(f"n_{KINDS[i]}") for i in range(3)),
         F.sha2(F.expr(joined.format("filter(spans, s -> s.kind < 3)")), 256).alias("base_sha256"),
         F.expr(joined.format("spans")).alias("spans"))

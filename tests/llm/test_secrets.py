@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from feedconform.llm.secrets import KINDS, find_secrets
+from feedconform.llm.secrets import KINDS, document_secrets, find_secrets
 from feedconform.llm.staging import documents
 
 from .rows import frame, odd_texts
@@ -38,6 +38,16 @@ def test_known_forms_equal_regular_expressions(spark, mid_dir, table):
     assert {i: [s for s in spans if s[1] < 3] for i, spans in found.items()} == {i: known_spans(t) for i, t in texts.items()}
 
 
+def test_report_of_the_table(spark, mid_dir):
+    texts = {r.doc_id: r.text for r in documents(spark, mid_dir).select("doc_id", "text").collect()}
+    for r in document_secrets(spark, mid_dir).collect():
+        spans = known_spans(texts[r.doc_id])
+        joined = [f"{KINDS[kind]}:{begin}:{end}" for begin, kind, end in spans]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[1] == k for s in spans) for k in range(3))
+        assert r.base_sha256 == hashlib.sha256(",".join(joined).encode()).hexdigest()
+        assert [x for x in r.spans.split(",") if x and not x.startswith("random")] == joined
+
+
 def test_random_strings_pass_and_ordinary_ones_do_not(spark):
     rng = random.Random(2)
     texts, keys = {}, set(range(0, 400, 2))
