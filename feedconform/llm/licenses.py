@@ -33,7 +33,8 @@ NOTICES = {
 LEAST_COSINE = 0.8
 # A file is a licence file when notices make up at least this share of its words.
 LICENCE_FILE_SHARE = 0.5
-TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+# Possessive, so that a long dotted run needs no backtracking.
+TERM = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 
 
 def notice_weights() -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
@@ -65,6 +66,24 @@ def key_terms(weights: list[tuple[str, str, float]]) -> list[str]:
     return sorted(keys)
 
 
+def terms_of(text: str) -> str:
+    """SQL for the terms of a text expression, in order."""
+    return f"regexp_extract_all(lower({text}), r'{TERM}', 0)"
+
+
+def may_be_notice(line: str, weights: list[tuple[str, str, float]]) -> str:
+    """SQL that is true of every line whose cosine with a notice can reach the least one.
+
+    The cosine is at most the norm of the notice's weights over the terms that the
+    line holds, whatever else the line holds and however often.
+    """
+    notices = ", ".join("map({})".format(", ".join(f"'{t}', {w * w!r}D" for n, t, w in weights if n == name))
+                        for name in NOTICES)
+    known = ", ".join(f"'{t}'" for t in sorted({t for _, t, _ in weights}))
+    return f"""exists(array(array_intersect({terms_of(line)}, array({known}))), held -> exists(array({notices}),
+        squares -> aggregate(held, 0D, (sum, t) -> sum + coalesce(squares[t], 0D)) >= {LEAST_COSINE ** 2 - 1e-9}D))"""
+
+
 def find_licenses(files: DataFrame) -> DataFrame:
     """The licence of each file: ``doc_id``, ``license``, ``cosine``, ``inherited_from``.
 
@@ -81,25 +100,32 @@ def find_licenses(files: DataFrame) -> DataFrame:
     notices = spark.createDataFrame(weights, "license string, term string, weight double")
     idf = spark.createDataFrame(sorted(known.items()), "term string, idf double")
     key = f"(?i)(?<![a-z0-9])({'|'.join(re.escape(t) for t in key_terms(weights))})(?![a-z0-9])"
-    lines = files.where(F.col("text").rlike(key)) \
-        .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.col("line").rlike(key))
-    terms = lines.select("doc_id", "line_no", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({TERM})"))).alias("term")) \
-        .groupBy("doc_id", "line_no", "term").agg(F.count("*").alias("n")).join(F.broadcast(idf), "term", "left") \
-        .withColumn("value", F.col("n") * F.coalesce("idf", F.lit(unknown)))
-    norms = terms.groupBy("doc_id", "line_no").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"), F.sum("n").alias("words"))
-    close = terms.join(F.broadcast(notices), "term").groupBy("doc_id", "line_no", "license") \
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("dot")).join(norms, ["doc_id", "line_no"]) \
+    lines = files.where(F.col("text").rlike(key)).withColumn("lines", F.expr(f"""filter(
+            transform(split(text, '\\n', -1), (line, i) -> named_struct('line_no', i, 'line', line)),
+            l -> l.line RLIKE r'{key}' AND {may_be_notice('l.line', weights)})""")).where(F.size("lines") > 0) \
+        .select("doc_id", F.expr(f"size({terms_of('text')})").alias("all_words"), F.inline("lines"))
+    terms = lines.select("doc_id", "all_words", "line_no", F.explode(F.expr(terms_of("line"))).alias("term")) \
+        .groupBy("doc_id", "all_words", "line_no", "term").agg(F.count("*").alias("n")) \
+        .join(F.broadcast(idf), "term", "left").withColumn("value", F.col("n") * F.coalesce("idf", F.lit(unknown)))
+    # A line keeps the terms that notices use, which are few.
+    vectors = terms.groupBy("doc_id", "all_words", "line_no").agg(
+        F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"), F.sum("n").alias("words"),
+        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "value"))).alias("known"))
+    close = vectors.select("doc_id", "all_words", "line_no", "norm", "words", F.inline("known")) \
+        .join(F.broadcast(notices), "term").groupBy("doc_id", "all_words", "line_no", "norm", "words", "license") \
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("dot")) \
         .withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= LEAST_COSINE) \
-        .groupBy("doc_id", "line_no").agg(F.max_by(F.struct("license", "cosine", "words"), F.struct(
-            F.round("cosine", 9), -F.crc32("license"))).alias("best")).select("doc_id", "best.*")
-    own = staged(close.groupBy("doc_id").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "license", "cosine")).alias("best"),
-                                             F.sum("words").alias("notice_words"))
-                 .select("doc_id", "best.license", "best.cosine", "notice_words"), "notices")
+        .groupBy("doc_id", "all_words", "line_no").agg(F.max_by(F.struct("license", "cosine", "words"), F.struct(
+            F.round("cosine", 9), -F.crc32("license"))).alias("best")).select("doc_id", "all_words", "best.*")
+    own = staged(close.groupBy("doc_id", "all_words").agg(
+        F.min(F.struct((-F.round("cosine", 9)).alias("far"), "license", "cosine")).alias("best"),
+        F.sum("words").alias("notice_words"))
+        .select("doc_id", "best.license", "best.cosine",
+                (F.col("notice_words") >= LICENCE_FILE_SHARE * F.col("all_words")).alias("is_licence_file")), "notices")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     placed = files.select("doc_id", folder.alias("folder"))
-    holders = files.join(own, "doc_id").where(F.col("notice_words") >= LICENCE_FILE_SHARE * F.size(
-        F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})")))).select(folder.alias("above"), "license", "cosine")
+    holders = placed.join(own.where("is_licence_file"), "doc_id").select(F.col("folder").alias("above"), "license", "cosine")
     covering = holders.groupBy("above").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best")) \
         .select("above", F.col("best.license").alias("covering"))
     # Each directory is looked up once, however many files it holds.
@@ -107,7 +133,7 @@ def find_licenses(files: DataFrame) -> DataFrame:
         "transform(sequence(0, size(split(folder, '/'))), n -> array_join(slice(split(folder, '/'), 1, n), '/'))")).alias("above"))
     inherited = ancestors.distinct().join(covering, "above").groupBy("folder") \
         .agg(F.max_by(F.struct("above", "covering"), F.length("above")).alias("near")).select("folder", "near.*")
-    return placed.join(own, "doc_id", "left").join(inherited, "folder", "left").select(
+    return placed.join(own.drop("is_licence_file"), "doc_id", "left").join(inherited, "folder", "left").select(
         "doc_id", F.coalesce("license", "covering").alias("license"), "cosine",
         F.when(F.col("license").isNull(), F.col("above")).alias("inherited_from"))
 

@@ -32,3 +32,9 @@ def test_odd_texts_hold_no_notice(spark):
     rows = find_licenses(table).collect()
     assert len(rows) == len(odd_texts()) and not any(r.license for r in rows)
     assert find_licenses(table.limit(0)).collect() == []
+
+
+def test_long_lines_beside_a_notice(spark):
+    dotted, long = "a.b-" * 50000, "licensed under the license of " * 20000
+    files = {1: ("d/a", f"{dotted}\n{NOTICES['MIT']}\n{long}"), 2: ("e/b", dotted), 3: ("e/c", long)}
+    assert licences(spark, files) == {1: ("MIT", None), 2: (None, None), 3: (None, None)}
