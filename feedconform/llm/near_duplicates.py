@@ -7,13 +7,15 @@ equal between two texts with a probability equal to their Jaccard similarity.
 1 - 5e-6. Every link is confirmed on the full shingle sets.
 
 Copies with equal shingle sets form one class and are handled once. The members
-of a bucket are not compared with each other but with the smallest set among
-them, its centre. Let x and y be members that are not known to belong together
-afterwards. If they shared nothing outside the centre, a link between them would
-have linked both to the centre too. So only members that share a shingle outside
-the centre can still be linked: those meet in new buckets, keyed by the minima
-and maxima of what is left of them without the centre, and the comparison goes on
-there. The work per member thus does not grow with the size of its group.
+of a bucket are not all compared with each other but with the few smallest sets
+among them, its centres. This settles buckets of few members. In a larger one, let
+x and y be members that come after the last centre c and are not known to belong
+together. If they shared nothing outside c, a link between them would have linked
+both to c too. So only members that share a shingle outside c can still be linked:
+those meet in new buckets, keyed by the minima and maxima of what is left of them
+without c, and the comparison goes on there until none is left. It ends because all
+members of a new bucket come after c by size. The work per member thus does not
+grow with the size of its group.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedconform.llm.components import connected_components
 from feedconform.llm.staging import documents, staged
@@ -32,6 +34,10 @@ from feedconform.llm.words import mix, shingle_sets, slices
 WIDTH = 5
 PERCENT = 75
 BANDS = 32
+# Bands that bring most groups together before all bands are looked up.
+FIRST_BANDS = 8
+# Sets of a bucket with which its other members are compared.
+CENTRES = 8
 # Permutations behind the buckets of members without their centre.
 REST_PERMUTATIONS = 16
 # Two permutations (two minima, two maxima) make one band of four values.
@@ -88,23 +94,24 @@ def rest_keys(rest: np.ndarray, centre: int) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similar, rests = [], []
-        for own, other, centre in zip(batch["own"], batch["other"], batch["centre"].to_pylist()):
+        for own, other, centre, last in zip(batch["own"], batch["other"], batch["centre"].to_pylist(),
+                                            batch["last"].to_pylist()):
             x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, other))
             rest = np.setdiff1d(x, y, assume_unique=True)
             common = len(x) - len(rest)
             similar.append(100 * common >= PERCENT * (len(y) + len(rest)))
-            rests.append(rest_keys(rest, centre))
+            rests.append(rest_keys(rest, centre) if last else None)
         yield pa.RecordBatch.from_arrays(
             [batch["id"], batch["centre"], pa.array(similar, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))],
             ["id", "centre", "similar", "rest"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``id``, ``centre``) with ``similar``, decided on the full shingle sets, and
-    ``rest``, the bucket keys of what the first one has besides the second."""
+    """Pairs (``id``, ``centre``) with ``similar``, decided on the full shingle sets, and for
+    ``last`` ones ``rest``, the bucket keys of what the first has besides the second."""
     centres = sets.selectExpr("id AS centre", "shingles AS other")
     return pairs.join(sets.withColumnRenamed("shingles", "own"), "id").join(centres, "centre") \
-        .select("id", "centre", "own", "other") \
+        .select("id", "centre", "last", "own", "other") \
         .mapInArrow(_compare, "id long, centre long, similar boolean, rest array<long>")
 
 
@@ -124,48 +131,74 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = staged(marks.join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
 
-    keys = marks.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi") \
-        .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    buckets = _shared(keys)
-    candidates = buckets.select("id").distinct()
-    sets = staged(docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id"), "left_semi")
-                  .mapInArrow(_sets, "id long, shingles binary"), "shingles")
-    labels = _merge(buckets, sets, members.selectExpr("doc_id AS id", "n_shingles AS size"))
+    bands = marks.join(members.where("doc_id = class_id AND n_shingles > 0").select("doc_id"), "doc_id", "left_semi") \
+        .selectExpr("doc_id AS id", "n_shingles AS size", "bands AS buckets")
+    labels = _merge(bands, docs.select("doc_id", "text"))
     labelled = members.join(labels.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """The rows of (``bucket``, ``id``) whose bucket holds two ids or more."""
-    shared = keys.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return staged(keys.join(shared.select("bucket"), "bucket"), "buckets")
-
-
-def _merge(buckets: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Component of every bucketed class: columns ``id``, ``size``, ``component``."""
-    labels = staged(sizes.join(buckets.select("id").distinct(), "id").withColumn("component", F.col("id")), "components")
-    for step in ("nearest centre", "every centre", "rest"):
-        placed = buckets.join(labels, "id")
-        mixed = placed.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct("size", "id")).alias("smallest")).where("low < high").select("bucket", "smallest")
-        pairs = buckets.join(mixed, "bucket").where("id <> smallest.id")
-        if step == "nearest centre":
-            # Most groups come together when each member meets one centre.
-            pairs = pairs.groupBy("id").agg(F.min("smallest").alias("smallest"))
-        pairs = pairs.selectExpr("id", "smallest.id AS centre").distinct()
+def _to_compare(keys: DataFrame, labels: DataFrame, centres: int) -> DataFrame:
+    """Pairs to compare in the buckets that hold two components or more.
+
+    ``keys`` has ``id`` and ``buckets``. Returns ``id``, ``centre`` (one of the bucket's
+    smallest sets: size and id) and ``last``: whether members after this centre have
+    not all been paired with each other. Pairs known to belong together are left out
+    unless they are ``last``.
+    """
+    placed = keys.select("id", "buckets").join(labels, "id") \
+        .select(F.explode("buckets").alias("bucket"), F.struct("size", "id").alias("member"), "component")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("bucket")
+    held = staged(placed.join(mixed, "bucket"), "buckets")
+    order = Window.partitionBy("bucket").orderBy("member")
+    first = held.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres) \
+        .select("bucket", F.col("member").alias("centre"), F.col("component").alias("known"),
+                (F.col("place") == centres).alias("last"))
+    return held.join(first, "bucket").where("member > centre AND (last OR component <> known)") \
+        .select("member.id", "centre", "last")
+
+
+def _sets_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Shingle sets of all texts that the pairs name."""
+    named = pairs.select("id").union(pairs.select("centre")).distinct()
+    return staged(texts.join(named, F.col("doc_id") == F.col("id"), "left_semi")
+                  .mapInArrow(_sets, "id long, shingles binary"), "shingles")
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after merging the components that similar pairs connect."""
+    names = labels.select("id", F.col("component").alias("a"))
+    edges = links.where("similar").join(names, "id").join(names.toDF("centre", "b"), "centre").select("a", "b")
+    merged = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return staged(labels.join(merged, "component", "left")
+                  .select("id", "size", F.coalesce("into", "component").alias("component")), "components")
+
+
+def _merge(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Component of every class: columns ``id``, ``size``, ``component``."""
+    labels = bands.select("id", "size", F.col("id").alias("component"))
+    first = bands.select("id", F.slice("buckets", 1, FIRST_BANDS).alias("buckets"))
+    pairs = staged(_to_compare(first, labels, 1).groupBy("id").agg(F.min("centre").alias("centre"))
+                   .selectExpr("id", "centre.id AS centre", "false AS last"), "pairs")
+    labels = _joined(labels, staged(_compared(pairs, _sets_of(pairs, texts)), "links"))
+
+    pairs = _distinct(_to_compare(bands, labels, CENTRES))
+    sets = _sets_of(pairs, texts)
+    while not pairs.isEmpty():
         links = staged(_compared(pairs, sets), "links")
-        names = labels.select("id", F.col("component").alias("a"))
-        edges = links.where("similar").join(names, "id").join(names.toDF("centre", "b"), "centre").select("a", "b")
-        merged = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        labels = staged(labels.join(merged, "component", "left")
-                        .select("id", "size", F.coalesce("into", "component").alias("component")), "components")
-        if step == "every centre":
-            buckets = _shared(links.select(F.explode("rest").alias("bucket"), "id"))
+        labels = _joined(labels, links)
+        rests = links.where("rest IS NOT NULL").withColumnRenamed("rest", "buckets")
+        pairs = _distinct(_to_compare(rests, labels, CENTRES))
     return labels
 
 
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """Each pair once, whatever number of buckets it shares."""
+    return staged(pairs.groupBy("id", F.col("centre.id").alias("centre")).agg(F.max("last").alias("last")), "pairs")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near-duplicates of the whole ``documents`` table."""
     return near_duplicates(documents(spark, folder))

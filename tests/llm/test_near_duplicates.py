@@ -1,12 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 import re
 from itertools import combinations
 
 from feedconform.llm.near_duplicates import near_duplicates
 from feedconform.llm.staging import documents
 
-from .rows import frame, odd_texts
+from .rows import frame, odd_texts, prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -59,5 +60,20 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r[2] for r in result} == {0}
 
 
+def test_pairs_among_many_texts_of_common_passages(spark):
+    """Texts made of the same few passages fill the same buckets; only pairs of them are similar."""
+    rng = random.Random(3)
+    passages = [prose(rng, 60) for _ in range(3)]
+    texts = {}
+    for i in range(0, 240, 2):
+        shared = [p for k, p in enumerate(passages) if (i // 2 + 1) % 7 >> k & 1]
+        own = prose(rng, 25 + 30 * len(shared))
+        texts[i] = " ".join([*shared, own])
+        texts[i + 1] = texts[i] + " " + prose(rng, 6 + i % 9)
+    result = {tuple(r) for r in near_duplicates(frame(spark, texts)).collect()}
+    assert result == by_pairs(texts)
+    assert len({r[2] for r in result}) > 100
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, {})).collect() == []
