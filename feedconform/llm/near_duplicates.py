@@ -6,15 +6,16 @@ equal between two texts with a probability equal to their Jaccard similarity.
 32 bands of four values find a pair at the 0.75 threshold with a probability of
 1 - 5e-6. Every link is confirmed on the full shingle sets.
 
-Copies with equal shingle sets form one class and are handled once. The members
-of a bucket are not all compared with each other but with the few smallest sets
-among them, its centres. This settles buckets of few members. In a larger one, let
-x and y be members that come after the last centre c and are not known to belong
-together. If they shared nothing outside c, a link between them would have linked
-both to c too. So only members that share a shingle outside c can still be linked:
-those meet in new buckets, keyed by the minima and maxima of what is left of them
-without c, and the comparison goes on there until none is left. It ends because all
-members of a new bucket come after c by size. The work per member thus does not
+Copies with equal shingle sets form one class and are handled once. Members of a
+bucket of up to ``SMALL_BUCKET`` sets are matched by sketches of their signatures,
+one byte per value, and only pairs whose sketches agree well enough for a link are
+confirmed. The members of a larger bucket are compared with its smallest set, its
+centre c, instead of each other. Let x and y be two others that are not known to
+belong together. If they shared nothing outside c, a link between them would have
+linked both to c too. So only members that share a shingle outside c can still be
+linked: those meet in new buckets, keyed by the minima and maxima of what is left of
+them without c, and the comparison goes on there until none is left. It ends because
+all members of a new bucket come after c by size. The work per member thus does not
 grow with the size of its group.
 """
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedconform.llm.components import connected_components
 from feedconform.llm.staging import documents, staged
@@ -36,27 +37,34 @@ PERCENT = 75
 BANDS = 32
 # Bands that bring most groups together before all bands are looked up.
 FIRST_BANDS = 8
-# Sets of a bucket with which its other members are compared.
-CENTRES = 8
+# Buckets of more members are split around a centre; this bounds the comparisons per member.
+SMALL_BUCKET = 4096
+# Equal bytes of two sketches, of 128, below which their texts are not compared. Texts at
+# the threshold share 96 on average; 72 lies five standard deviations below.
+LEAST_EQUAL = 72
 # Permutations behind the buckets of members without their centre.
 REST_PERMUTATIONS = 16
 # Two permutations (two minima, two maxima) make one band of four values.
 MULTIPLIERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """One bucket key per set and band; the sets must not be empty."""
+def band_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One bucket key per set and band, and one byte of each value of the signature;
+    the sets must not be empty."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     hashes = np.concatenate(sets)
     keys = np.empty((len(sets), BANDS), np.uint64)
+    sketches = np.empty((len(sets), 4 * BANDS), np.uint8)
     for band in range(BANDS):
         key = np.full(len(sets), band + 1, np.uint64)
-        for multiplier in MULTIPLIERS[2 * band:2 * band + 2]:
-            permuted = hashes * multiplier
-            key = mix(key ^ np.minimum.reduceat(permuted, starts))
-            key = mix(key ^ np.maximum.reduceat(permuted, starts))
+        for i in (2 * band, 2 * band + 1):
+            permuted = hashes * MULTIPLIERS[i]
+            for place, extreme in ((2 * i, np.minimum), (2 * i + 1, np.maximum)):
+                values = extreme.reduceat(permuted, starts)
+                key = mix(key ^ values)
+                sketches[:, place] = (values >> np.uint64(32)).astype(np.uint8)
         keys[:, band] = key
-    return keys
+    return keys, sketches
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +73,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = [i for i, s in enumerate(sets) if len(s)]
         bands: list = [None] * len(sets)
         digests: list = [None] * len(sets)
+        sketches: list = [None] * len(sets)
         if filled:
-            for i, keys in zip(filled, band_keys([sets[i] for i in filled]).view(np.int64)):
-                bands[i] = keys
+            for i, keys, sketch in zip(filled, *band_keys([sets[i] for i in filled])):
+                bands[i] = keys.view(np.int64)
+                sketches[i] = sketch.tobytes()
                 digests[i] = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest()
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+             pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+            ["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +102,37 @@ def rest_keys(rest: np.ndarray, centre: int) -> np.ndarray:
     return np.unique(mix(values ^ mix(places))).view(np.int64)
 
 
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of members of one bucket and different components whose sketches agree;
+    the rows of a bucket follow each other."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([kept, rows]) if kept else rows
+        buckets = rows["bucket"].to_numpy()
+        cuts = np.r_[0, np.flatnonzero(np.diff(buckets)) + 1] if len(buckets) else np.zeros(1, np.int64)
+        # The last bucket may go on in the next batch.
+        yield _matched(rows.slice(0, cuts[-1]), cuts)
+        kept = rows.slice(cuts[-1])
+    if kept:
+        yield _matched(kept, np.array([0, len(kept)]))
+
+
+def _matched(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+    ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, 4 * BANDS)
+    found = [np.zeros((2, 0), np.int64)]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        for i in range(start, end - 1):
+            others = i + 1 + np.flatnonzero(components[i + 1:end] != components[i])
+            if len(others):
+                equal = np.count_nonzero(sketches[others] == sketches[i], axis=1)
+                others = others[equal >= LEAST_EQUAL]
+                found.append(np.stack([np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])]))
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "centre"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similar, rests = [], []
@@ -126,38 +168,50 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing and are kept. An empty table gives an empty result.
     """
     marks = staged(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
+        _signatures, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"), "signatures")
     classes = marks.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     members = staged(marks.join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
 
     bands = marks.join(members.where("doc_id = class_id AND n_shingles > 0").select("doc_id"), "doc_id", "left_semi") \
-        .selectExpr("doc_id AS id", "n_shingles AS size", "bands AS buckets")
+        .selectExpr("doc_id AS id", "n_shingles AS size", "sketch", "bands AS buckets")
     labels = _merge(bands, docs.select("doc_id", "text"))
     labelled = members.join(labels.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _to_compare(keys: DataFrame, labels: DataFrame, centres: int) -> DataFrame:
-    """Pairs to compare in the buckets that hold two components or more.
+def _mixed(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the buckets that hold two components or more: ``bucket``, ``member``
+    (size and id), ``component`` and ``members``, the size of the bucket.
 
-    ``keys`` has ``id`` and ``buckets``. Returns ``id``, ``centre`` (one of the bucket's
-    smallest sets: size and id) and ``last``: whether members after this centre have
-    not all been paired with each other. Pairs known to belong together are left out
-    unless they are ``last``.
+    ``keys`` has ``id`` and ``buckets``.
     """
     placed = keys.select("id", "buckets").join(labels, "id") \
-        .select(F.explode("buckets").alias("bucket"), F.struct("size", "id").alias("member"), "component")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("bucket")
-    held = staged(placed.join(mixed, "bucket"), "buckets")
-    order = Window.partitionBy("bucket").orderBy("member")
-    first = held.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres) \
-        .select("bucket", F.col("member").alias("centre"), F.col("component").alias("known"),
-                (F.col("place") == centres).alias("last"))
-    return held.join(first, "bucket").where("member > centre AND (last OR component <> known)") \
-        .select("member.id", "centre", "last")
+        .select(F.explode("buckets").alias("bucket"), F.struct("size", "id").alias("member"), "component").distinct()
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where("low < high")
+    return staged(placed.join(mixed.select("bucket", "members"), "bucket"), "buckets")
+
+
+def _with_centres(held: DataFrame) -> DataFrame:
+    """Each member of a bucket with the smallest set there: ``id``, ``centre`` (size and
+    id) and ``linked``, whether the two are known to belong together."""
+    first = held.groupBy("bucket").agg(F.min(F.struct("member", "component")).alias("first"))
+    return held.join(first, "bucket").where("member > first.member") \
+        .selectExpr("member.id", "first.member AS centre", "component = first.component AS linked")
+
+
+def _to_compare(keys: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (``id``, ``centre``) to compare, each once; ``last`` marks those of large
+    buckets, whose members may have further links outside the centre."""
+    held = _mixed(keys, labels)
+    small = held.where(F.col("members") <= SMALL_BUCKET).select("bucket", "member.id", "component") \
+        .join(sketches, "id").repartition("bucket").sortWithinPartitions("bucket") \
+        .select("bucket", "id", "component", "sketch").mapInArrow(_matches, "id long, centre long")
+    large = _with_centres(held.where(F.col("members") > SMALL_BUCKET))
+    pairs = small.withColumn("last", F.lit(False)).union(large.selectExpr("id", "centre.id", "true"))
+    return staged(pairs.groupBy("id", "centre").agg(F.max("last").alias("last")), "pairs")
 
 
 def _sets_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -180,25 +234,18 @@ def _merge(bands: DataFrame, texts: DataFrame) -> DataFrame:
     """Component of every class: columns ``id``, ``size``, ``component``."""
     labels = bands.select("id", "size", F.col("id").alias("component"))
     first = bands.select("id", F.slice("buckets", 1, FIRST_BANDS).alias("buckets"))
-    pairs = staged(_to_compare(first, labels, 1).groupBy("id").agg(F.min("centre").alias("centre"))
+    pairs = staged(_with_centres(_mixed(first, labels)).groupBy("id").agg(F.min("centre").alias("centre"))
                    .selectExpr("id", "centre.id AS centre", "false AS last"), "pairs")
     labels = _joined(labels, staged(_compared(pairs, _sets_of(pairs, texts)), "links"))
 
-    pairs = _distinct(_to_compare(bands, labels, CENTRES))
-    sets = _sets_of(pairs, texts)
-    while not pairs.isEmpty():
-        links = staged(_compared(pairs, sets), "links")
+    keys, sketches = bands, bands.select("id", "sketch")
+    while not (pairs := _to_compare(keys, labels, sketches)).isEmpty():
+        links = staged(_compared(pairs, _sets_of(pairs, texts)), "links")
         labels = _joined(labels, links)
-        rests = links.where("rest IS NOT NULL").withColumnRenamed("rest", "buckets")
-        pairs = _distinct(_to_compare(rests, labels, CENTRES))
+        keys = links.where("rest IS NOT NULL").withColumnRenamed("rest", "buckets")
     return labels
 
 
-def _distinct(pairs: DataFrame) -> DataFrame:
-    """Each pair once, whatever number of buckets it shares."""
-    return staged(pairs.groupBy("id", F.col("centre.id").alias("centre")).agg(F.max("last").alias("last")), "pairs")
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near-duplicates of the whole ``documents`` table."""
     return near_duplicates(documents(spark, folder))

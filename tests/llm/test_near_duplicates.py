@@ -4,6 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+from feedconform.llm import near_duplicates as near
 from feedconform.llm.near_duplicates import near_duplicates
 from feedconform.llm.staging import documents
 
@@ -60,8 +63,11 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r[2] for r in result} == {0}
 
 
-def test_pairs_among_many_texts_of_common_passages(spark):
-    """Texts made of the same few passages fill the same buckets; only pairs of them are similar."""
+@pytest.mark.parametrize("small_bucket", [near.SMALL_BUCKET, 4])
+def test_pairs_among_many_texts_of_common_passages(spark, monkeypatch, small_bucket):
+    """Texts made of the same few passages fill the same buckets; only pairs of them are similar.
+    The groups are the same whether buckets are matched whole or split around centres."""
+    monkeypatch.setattr(near, "SMALL_BUCKET", small_bucket)
     rng = random.Random(3)
     passages = [prose(rng, 60) for _ in range(3)]
     texts = {}
