@@ -1,9 +1,10 @@
 """Tell under which licence each file of a corpus stands.
 
-The lines of a text are compared with licence notices by the cosine of their
-TF-IDF vectors. Files that consist mostly of notices are licence files; they
-cover the files in their directory and below that carry no notice of their own,
-the nearest directory first.
+Notices are short statements, standard file headers and the passages of full
+licence texts. Every run of words of a notice's length, across line breaks, is
+compared with it by the cosine of their TF-IDF vectors. Files that consist mostly
+of notices are licence files; they cover the files in their directory and below
+that carry no notice of their own, the nearest directory first.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -30,40 +32,93 @@ NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
 }
+# Names that short statements and headers give to a licence.
+NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    "GPL-2.0": ("GPLv2", "GPL v2", "GNU General Public License v2.0", "GNU General Public License, version 2"),
+    "GPL-3.0": ("GPLv3", "GPL v3", "GNU General Public License v3.0", "GNU General Public License, version 3"),
+    "LGPL-3.0": ("LGPLv3", "LGPL v3", "GNU Lesser General Public License v3.0",
+                 "GNU Lesser General Public License, version 3"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"),
+}
+STATEMENTS = ("Released under the {}", "Licensed under the {}", "This work is licensed under the {}",
+              "Distributed under the terms of the {}")
+_GNU = ("it under the terms of the GNU {0}General Public License as published by the Free Software Foundation, either "
+        "version {1} of the License, or (at your option) any later version")
+_CC = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+       "this Creative Commons {} 4.0 International Public License")
+HEADERS = (
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("CC-BY-4.0", _CC.format("Attribution")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike")),
+    ("GPL-2.0", _GNU.format("", 2)),
+    ("GPL-3.0", _GNU.format("", 3)),
+    # The usual first line, which names no version; later versions may be used then too.
+    ("GPL-3.0", "it under the terms of the GNU General Public License as published by"),
+    ("LGPL-3.0", _GNU.format("Lesser ", 3)),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"),
+)
 LEAST_COSINE = 0.8
 # A file is a licence file when notices make up at least this share of its words.
 LICENCE_FILE_SHARE = 0.5
+# Passages of full texts have this many words at least, and under twice as many.
+PASSAGE = 24
+# Texts are searched in blocks of this many words.
+BLOCK = 64
+# Texts without any of these say nothing about a licence.
+SUBJECT = "(?i)licen[cs]|copyright|permission|permitted|redistribut|public domain|warrant|gpl"
 # Possessive, so that a long dotted run needs no backtracking.
 TERM = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 
 
-def notice_weights() -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """(licence, term, tf * idf / norm) of every notice, the idf of each term and that of an unknown one."""
-    terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in NOTICES.items()}
-    held = Counter(t for own in terms.values() for t in own)
-    idf = {t: math.log((1 + len(NOTICES)) / n) for t, n in held.items()}
-    rows = []
-    for name, own in terms.items():
-        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in own.items()))
-        rows += [(name, t, n * idf[t] / norm) for t, n in own.items()]
-    return rows, idf, math.log(1 + len(NOTICES))
-
-
-def key_terms(weights: list[tuple[str, str, float]]) -> list[str]:
-    """Terms of which any line that is similar enough to a notice holds one.
-
-    Of each notice, the heaviest terms are taken until the norm of the others is
-    under the least cosine; a line without the taken ones can't reach it.
+def notice_terms() -> list[tuple[str, list[str]]]:
+    """(licence, terms in order) of every notice. What several licences share tells none of them and is left out."""
+    texts = [*NOTICES.items(), *HEADERS]
+    for name, called in NAMES.items():
+        texts += [(name, form.format(x)) for x in called for form in STATEMENTS]
+        texts += [(name, f"SPDX-License-Identifier: {name}{end}") for end in ("", "-only", "-or-later")[:3 if "GPL" in name else 1]]
+    found = [(name, re.findall(TERM, text.lower())) for name, text in texts]
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        terms = re.findall(TERM, file.read_text(encoding="utf-8").lower())
+        cuts = [*range(0, len(terms) - PASSAGE + 1, PASSAGE)]
+        found += [(file.stem, terms[a:b]) for a, b in zip(cuts, [*cuts[1:], len(terms)])]
+    holders = {}
+    for name, terms in found:
+        holders.setdefault(tuple(terms), set()).add(name)
+    return [(min(names), list(terms)) for terms, names in holders.items() if len(names) == 1]
+
+
+def notice_vectors() -> tuple[list[tuple[str, int, list[str], dict[str, float]]], dict[str, float], float]:
+    """(licence, size, key terms, tf * idf / norm by term) of every notice, the idf of each term and that of an unknown one.
+
+    Any run of words that is similar enough to a notice holds one of its key terms:
+    the heaviest ones, taken until the norm of the others is under the least cosine.
     """
-    keys = set()
-    for name in NOTICES:
-        own = sorted((w, t) for n, t, w in weights if n == name)
-        rest = 0.0
-        for weight, term in own:
+    notices = notice_terms()
+    held = Counter(t for _, terms in notices for t in set(terms))
+    idf = {t: math.log((1 + len(notices)) / n) for t, n in held.items()}
+    rows = []
+    for name, terms in notices:
+        values = {t: n * idf[t] for t, n in Counter(terms).items()}
+        norm = math.sqrt(sum(v * v for v in values.values()))
+        weights, rest, keys = {t: v / norm for t, v in values.items()}, 0.0, []
+        for term, weight in sorted(weights.items(), key=lambda x: (x[1], x[0])):
             rest += weight * weight
-            if math.sqrt(rest) >= LEAST_COSINE:
-                keys.add(term)
-    return sorted(keys)
+            if math.sqrt(rest) >= LEAST_COSINE - 1e-9:
+                keys.append(term)
+        rows.append((name, len(terms), keys, weights))
+    return rows, idf, math.log(1 + len(notices))
 
 
 def terms_of(text: str) -> str:
@@ -71,17 +126,57 @@ def terms_of(text: str) -> str:
     return f"regexp_extract_all(lower({text}), r'{TERM}', 0)"
 
 
-def may_be_notice(line: str, weights: list[tuple[str, str, float]]) -> str:
-    """SQL that is true of every line whose cosine with a notice can reach the least one.
+def covered(spans: str) -> str:
+    """SQL for the number of words in an array of spans (``begin``, ``end``) that may overlap."""
+    return f"""aggregate(array_sort({spans}), named_struct('n', 0, 'last', 0), (s, x) -> named_struct(
+        'n', s.n + greatest(0, x.end - greatest(x.begin, s.last)), 'last', greatest(s.last, x.end)), s -> s.n)"""
+
+
+def similar_runs(files: DataFrame) -> DataFrame:
+    """Runs of words similar to a notice: ``doc_id``, ``all_words``, ``license``, ``begin``, ``end``, ``cosine``.
 
-    The cosine is at most the norm of the notice's weights over the terms that the
-    line holds, whatever else the line holds and however often.
+    A text shorter than a notice is compared with it as a whole.
     """
-    notices = ", ".join("map({})".format(", ".join(f"'{t}', {w * w!r}D" for n, t, w in weights if n == name))
-                        for name in NOTICES)
-    known = ", ".join(f"'{t}'" for t in sorted({t for _, t, _ in weights}))
-    return f"""exists(array(array_intersect({terms_of(line)}, array({known}))), held -> exists(array({notices}),
-        squares -> aggregate(held, 0D, (sum, t) -> sum + coalesce(squares[t], 0D)) >= {LEAST_COSINE ** 2 - 1e-9}D))"""
+    spark = files.sparkSession
+    vectors, known, unknown = notice_vectors()
+    key_of = {}
+    for i, (_, _, keys, _) in enumerate(vectors):
+        for term in keys:
+            key_of.setdefault(term, []).append(i)
+    notices = spark.createDataFrame([(i, name, size, weights) for i, (name, size, _, weights) in enumerate(vectors)],
+                                    "notice int, license string, size int, weights map<string,double>")
+    terms = spark.createDataFrame([(t, v, key_of.get(t, [])) for t, v in sorted(known.items())],
+                                  "term string, idf double, key_of array<int>")
+    # A block holds every run that begins in its first BLOCK words, so blocks overlap by the longest notice.
+    reach = BLOCK + max(size for _, size, _, _ in vectors) - 1
+    blocks = files.where(F.col("text").rlike(SUBJECT)).select("doc_id", F.expr(terms_of("text")).alias("terms")) \
+        .select("doc_id", F.size("terms").alias("all_words"), F.posexplode("terms").alias("at", "term")) \
+        .join(F.broadcast(terms), "term", "left") \
+        .withColumn("block", F.explode(F.expr(f"sequence(greatest(0, at - {reach} + {BLOCK}) div {BLOCK}, at div {BLOCK})"))) \
+        .groupBy("doc_id", "all_words", "block").agg(
+            F.array_sort(F.collect_list(F.struct("at", "term", F.coalesce("idf", F.lit(unknown)).alias("idf")))).alias("words"),
+            F.array_distinct(F.flatten(F.collect_set("key_of"))).alias("notices"))
+    # No run's cosine exceeds the norm of the notice's weights over the terms that its block holds.
+    near = blocks.withColumn("held", F.expr("array_distinct(words.term)")).withColumn("notice", F.explode("notices")) \
+        .join(F.broadcast(notices), "notice").where(F.expr(f"""aggregate(array_intersect(map_keys(weights), held), 0D,
+            (s, t) -> s + weights[t] * weights[t]) >= {LEAST_COSINE ** 2 - 1e-9}D"""))
+    # The norm of a run is at least that of its words taken singly, which is quick to compute.
+    runs = near.withColumn("first", F.expr(f"int(block * {BLOCK})")).select(
+        "doc_id", "license", "all_words", "first", F.expr(f"""flatten(transform(
+            array(transform(words, w -> named_struct('term', w.term, 'idf', w.idf, 'part', w.idf * coalesce(weights[w.term], 0D)))),
+            parts -> filter(transform(
+                filter(sequence(0, {BLOCK - 1}), i -> first + i <= greatest(0, all_words - size)),
+                i -> named_struct('begin', first + i, 'run', slice(parts, i + 1, size))),
+                r -> aggregate(r.run, named_struct('dot', 0D, 'squares', 0D), (s, w) -> named_struct(
+                    'dot', s.dot + w.part, 'squares', s.squares + w.idf * w.idf),
+                    s -> s.dot * s.dot >= {LEAST_COSINE ** 2 - 1e-9}D * s.squares))))""").alias("runs")) \
+        .select("doc_id", "license", "all_words", F.inline("runs"))
+    runs = runs.withColumn("cosine", F.expr("""
+        aggregate(run, 0D, (s, w) -> s + w.part) / sqrt(aggregate(array_distinct(run), 0D,
+            (s, d) -> s + pow(d.idf * size(filter(run, w -> w.term = d.term)), 2)))"""))
+    return runs \
+        .where(F.col("cosine") >= LEAST_COSINE) \
+        .select("doc_id", "all_words", "license", "begin", (F.col("begin") + F.size("run")).alias("end"), "cosine")
 
 
 def find_licenses(files: DataFrame) -> DataFrame:
@@ -89,39 +184,20 @@ def find_licenses(files: DataFrame) -> DataFrame:
 
     ``files`` needs ``doc_id`` (unique, not NULL), ``path`` (parts joined by ``/``) and
     ``text``; other columns are ignored. ``license`` is that of the most similar notice
-    in the file (ties: first by name), else that of the nearest directory with a
-    licence file, which ``inherited_from`` then names, else NULL. If licence files of
-    one directory disagree, the most similar one counts. NULL and empty texts hold no
-    notice and can inherit; a NULL path inherits nothing. An empty table gives an empty
-    result.
+    in the file (ties: the licence whose notices cover more words, then the first by
+    name), else that of the nearest directory with a licence file, which
+    ``inherited_from`` then names, else NULL. If licence files of one directory
+    disagree, the most similar one counts. NULL and empty texts hold no notice and can
+    inherit; a NULL path inherits nothing. An empty table gives an empty result.
     """
-    spark, files = files.sparkSession, files.select("doc_id", "path", "text")
-    weights, known, unknown = notice_weights()
-    notices = spark.createDataFrame(weights, "license string, term string, weight double")
-    idf = spark.createDataFrame(sorted(known.items()), "term string, idf double")
-    key = f"(?i)(?<![a-z0-9])({'|'.join(re.escape(t) for t in key_terms(weights))})(?![a-z0-9])"
-    lines = files.where(F.col("text").rlike(key)).withColumn("lines", F.expr(f"""filter(
-            transform(split(text, '\\n', -1), (line, i) -> named_struct('line_no', i, 'line', line)),
-            l -> l.line RLIKE r'{key}' AND {may_be_notice('l.line', weights)})""")).where(F.size("lines") > 0) \
-        .select("doc_id", F.expr(f"size({terms_of('text')})").alias("all_words"), F.inline("lines"))
-    terms = lines.select("doc_id", "all_words", "line_no", F.explode(F.expr(terms_of("line"))).alias("term")) \
-        .groupBy("doc_id", "all_words", "line_no", "term").agg(F.count("*").alias("n")) \
-        .join(F.broadcast(idf), "term", "left").withColumn("value", F.col("n") * F.coalesce("idf", F.lit(unknown)))
-    # A line keeps the terms that notices use, which are few.
-    vectors = terms.groupBy("doc_id", "all_words", "line_no").agg(
-        F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"), F.sum("n").alias("words"),
-        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "value"))).alias("known"))
-    close = vectors.select("doc_id", "all_words", "line_no", "norm", "words", F.inline("known")) \
-        .join(F.broadcast(notices), "term").groupBy("doc_id", "all_words", "line_no", "norm", "words", "license") \
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("dot")) \
-        .withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= LEAST_COSINE) \
-        .groupBy("doc_id", "all_words", "line_no").agg(F.max_by(F.struct("license", "cosine", "words"), F.struct(
-            F.round("cosine", 9), -F.crc32("license"))).alias("best")).select("doc_id", "all_words", "best.*")
+    files = files.select("doc_id", "path", "text")
+    close = similar_runs(files).groupBy("doc_id", "all_words", "license").agg(
+        F.max("cosine").alias("cosine"), F.collect_set(F.struct("begin", "end")).alias("spans"))
     own = staged(close.groupBy("doc_id", "all_words").agg(
-        F.min(F.struct((-F.round("cosine", 9)).alias("far"), "license", "cosine")).alias("best"),
-        F.sum("words").alias("notice_words"))
+        F.min(F.struct((-F.round("cosine", 9)).alias("far"), (-F.expr(covered("spans"))).alias("fewer"), "license", "cosine")).alias("best"),
+        F.flatten(F.collect_list("spans")).alias("spans"))
         .select("doc_id", "best.license", "best.cosine",
-                (F.col("notice_words") >= LICENCE_FILE_SHARE * F.col("all_words")).alias("is_licence_file")), "notices")
+                (F.expr(covered("spans")) >= LICENCE_FILE_SHARE * F.col("all_words")).alias("is_licence_file")), "notices")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     placed = files.select("doc_id", folder.alias("folder"))

@@ -1,10 +1,17 @@
 """Licences by notice and by directory."""
 
+from pathlib import Path
+
+from feedconform.llm import licenses
 from feedconform.llm.licenses import NOTICES, find_licenses
 
 from .rows import frame, odd_texts
 
 
+def read_text(name):
+    return (Path(licenses.__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 def licences(spark, files):
     rows = [(i, path, text, "x") for i, (path, text) in files.items()]
     table = spark.createDataFrame(rows, "doc_id long, path string, text string, license string")
@@ -38,3 +45,16 @@ def test_long_lines_beside_a_notice(spark):
     dotted, long = "a.b-" * 50000, "licensed under the license of " * 20000
     files = {1: ("d/a", f"{dotted}\n{NOTICES['MIT']}\n{long}"), 2: ("e/b", dotted), 3: ("e/c", long)}
     assert licences(spark, files) == {1: ("MIT", None), 2: (None, None), 3: (None, None)}
+
+
+def test_statements_headers_and_full_texts(spark):
+    mit, gpl, apache = (read_text(x) for x in ("MIT", "GPL-3.0", "Apache-2.0"))
+    header = "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation"
+    files = {1: ("a/x", "plain words\nReleased under the MIT License.\nmore words"), 2: ("b/x", " ".join(mit.split())),
+             3: ("c/x", f"# This is free software: you can redistribute it and/or modify\n{header}"),
+             4: ("d/LICENSE", gpl), 5: ("d/e/x", "nothing about terms"), 6: ("f/x", apache),
+             7: ("g/x", "some words, then: licensed under\nthe Apache\nLicense, Version\n2.0 and more words"),
+             8: ("h/x", read_text("GPL-2.0")), 9: ("i/x", "a license is a permission to use a work")}
+    assert licences(spark, files) == {
+        1: ("MIT", None), 2: ("MIT", None), 3: ("GPL-3.0", None), 4: ("GPL-3.0", None), 5: ("GPL-3.0", "d"),
+        6: ("Apache-2.0", None), 7: ("Apache-2.0", None), 8: ("GPL-2.0", None), 9: (None, None)}
