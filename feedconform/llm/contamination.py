@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, by SimHash of item-sized windows.
 
-A window is as long as a benchmark item and lies where the document shares a
-five-word shingle with it: without a shared shingle, no similarity is possible.
+A window is as long as a benchmark item, or the whole of a shorter document. It
+lies where the document shares a five-word shingle with the item: without a shared
+shingle, no similarity is possible.
 Windows and items get 64-bit SimHash fingerprints. The fingerprints are indexed
 by eight blocks of eight bits; two that differ in at most 23 bits differ in at
 most two bits of some block, so looking up every block value within two bits
@@ -54,8 +55,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     other columns are ignored. Returns one row per pair: ``doc_id``, ``item_id``,
     ``start`` (word at which the most similar window begins), ``n_words`` (of the
     item) and ``similarity`` (weighted Jaccard of the shingles, 0.75 or more).
-    Items of fewer than five words, NULL texts and documents shorter than an item
-    match nothing; equal items are all reported. Empty tables give an empty result.
+    A document shorter than an item is compared with it as a whole. NULL texts, and
+    items and documents of fewer than five words, match nothing; equal items are all
+    reported. Empty tables give an empty result.
     """
     listed = items.select("item_id", words("text").alias("words")).where(F.size("words") >= WIDTH) \
         .select("item_id", F.size("words").alias("n_words"), shingles("words").alias("shingles"),
@@ -68,14 +70,14 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     positions = texts.where(F.size("words") >= WIDTH).select("doc_id", F.size("words").alias("size"), F.posexplode(
         F.expr(f"""transform(sequence(0, size(words) - {WIDTH}),
                i -> xxhash64({", ".join(f"words[i + {k}]" for k in range(WIDTH))}))""")).alias("place", "h"))
-    starts = staged(positions.join(anchors, "h").where("size >= n_words").select(
-        "doc_id", "n_words", F.expr("int(least(greatest(place - at, 0), size - n_words))").alias("start"))
+    starts = staged(positions.join(anchors, "h").select(
+        "doc_id", "n_words", F.expr("int(greatest(least(place - at, size - n_words), 0))").alias("start"))
         .distinct(), "windows")
     # The text is smaller than its word array, so it is split after the join.
     windows = docs.select("doc_id", "text") \
         .join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("found")), "doc_id") \
         .select("doc_id", words("text").alias("words"), "found").select("doc_id", "words", F.inline("found")) \
-        .select("doc_id", "start", "n_words", shingles("words", "start", "n_words").alias("own"))
+        .select("doc_id", "start", "n_words", shingles("words", "start", "least(n_words, size(words))").alias("own"))
     windows = windows.withColumn("own_print", fingerprint("own"))
 
     near = F.expr(f"""filter(sequence(0, {(1 << BLOCK_BITS) - 1}), m -> bit_count(m) <= {BLOCK_RADIUS})""")

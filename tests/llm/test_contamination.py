@@ -20,7 +20,7 @@ def by_windows(texts, items):
         for item_id, item in items.items():
             own = re.findall("[^\x20\x09-\x0d]+", (item or "").lower())
             target = weighted(own)
-            for start in range(len(words) - len(own) + 1 if len(own) > 4 else 0):
+            for start in range(max(1, len(words) - len(own) + 1) if len(own) > 4 else 0):
                 window = weighted(words[start:start + len(own)])
                 common = sum(w for s, w in window.items() if s in target)
                 if common and common / (sum((window | target).values())) >= 0.75:
@@ -42,9 +42,12 @@ def test_leaks_equal_those_of_all_windows(spark):
             words = words[:len(words) // 3]
         texts[100 + i] = f"{prose(rng, i * 5)}\n {' '.join(words)} \t{prose(rng, 30)}"
     texts[120], texts[121] = items[3], "a b c d"
+    longest = max(range(12), key=lambda i: len(items[i]))
+    texts[122] = items[longest].rsplit(" ", 1)[0]
     listed = spark.createDataFrame([(i, t, 1) for i, t in items.items()], "item_id long, text string, words int")
     rows = benchmark_leaks(frame(spark, texts), listed).collect()
     assert {(r.doc_id, r.item_id) for r in rows} == by_windows(texts, items)
+    assert (122, longest) in {(r.doc_id, r.item_id) for r in rows}
     assert len(rows) == len({(r.doc_id, r.item_id) for r in rows})
     assert {r.start for r in rows if r.doc_id == 103} == {15}
 
