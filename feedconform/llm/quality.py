@@ -1,8 +1,9 @@
 """Quality rules: repetition within a document and boilerplate across a host.
 
-A line is boilerplate of its host when many documents of that host hold it next
-to different lines. Copies of one page hold their lines next to the same lines,
-so copying alone makes no line boilerplate. A document that keeps too little once
+A line is boilerplate of its host when many documents of that host hold it in
+different surroundings: the nearest lines outside its whole run of frequent lines,
+so that headers of several lines count too. Copies of one page have the same
+surroundings, so copying alone makes no line boilerplate. A document that keeps too little once
 its boilerplate is removed is depleted and rejected.
 """
 
@@ -21,7 +22,7 @@ from feedconform.llm.words import hash_words, mix, slices, split_words, window_h
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # A line in more documents of a host than this is boilerplate there, if at least
-# half as many different pairs of lines surround it.
+# half as many different pairs of lines surround its run of such lines.
 MOST_HOST_DOCUMENTS = 20
 CONTEXT_SHARE = 0.5
 # A document is depleted when boilerplate makes up more than this share of its words.
@@ -29,7 +30,15 @@ MOST_BOILERPLATE = 0.8
 SYMBOLS = "[#*$%&|<>]"
 
 _MEASURES = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, lines array<struct<line:long,context:long,words:long>>")
+             "n_repeat_words long, lines array<struct<line:long,words:long>>")
+
+
+_PLACES = "doc_id long, host string, line long, context long, words long"
+
+
+def _line_keys(lines: pa.Array) -> np.ndarray:
+    """Hashes that are equal for lines that differ only in case or outer blanks."""
+    return hash_words(pc.ascii_lower(pc.ascii_trim_whitespace(lines)))
 
 
 def _repeat_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,22 +73,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_at, _ = split_words(lines)
         line_words = np.diff(words_at)
         exact = hash_words(lines)
-        normal = hash_words(pc.ascii_lower(pc.ascii_trim_whitespace(lines)))
+        normal = _line_keys(lines)
         repeated_lines, packed = [], []
         for start, end in zip(line_at[:-1], line_at[1:]):
             own = exact[start:end][line_words[start:end] > 0]
             repeated_lines.append(len(own) - len(np.unique(own)))
             full = np.flatnonzero(line_words[start:end]) + start
-            keys = normal[full]
-            around = np.r_[np.uint64(1), keys, np.uint64(2)]
-            context = mix(around[:-2]) ^ (around[2:] * np.uint64(3))
-            keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-            packed.append((keys, context[first], np.bincount(inverse, line_words[full], len(keys))))
+            packed.append((normal[full], line_words[full]))
         sizes = np.r_[0, np.cumsum([len(x[0]) for x in packed])]
-        columns = [np.concatenate([x[i] for x in packed]) for i in range(3)]
+        columns = [np.concatenate([x[i] for x in packed]) for i in range(2)]
         items = pa.StructArray.from_arrays(
-            [pa.array(columns[0].astype(np.uint64).view(np.int64)), pa.array(columns[1].astype(np.uint64).view(np.int64)),
-             pa.array(columns[2].astype(np.int64))], ["line", "context", "words"])
+            [pa.array(columns[0].astype(np.uint64).view(np.int64)), pa.array(columns[1].astype(np.int64))], ["line", "words"])
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], part["host"], pa.array(np.diff(offsets)), pa.array(np.diff(chars[offsets])),
              pc.cast(pc.count_substring_regex(texts, SYMBOLS), pa.int64()), pa.array(repeated_lines, pa.int64()),
@@ -87,6 +91,30 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
 
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and frequent line, with the lines around the run that it first lies in."""
+    for batch in batches:
+        found = []
+        for i, (lines, frequent) in enumerate(zip(batch["lines"], batch["frequent"])):
+            items = lines.values
+            keys = items.field("line").to_numpy().view(np.uint64)
+            words = items.field("words").to_numpy()
+            shared = np.isin(keys, frequent.values.to_numpy().view(np.uint64))
+            at = np.arange(1, len(keys) + 1)
+            around = np.r_[np.uint64(1), keys, np.uint64(2)]
+            before = np.maximum.accumulate(np.where(shared, 0, at))
+            after = np.minimum.accumulate(np.where(shared, len(keys) + 1, at)[::-1])[::-1]
+            context = mix(around[before]) ^ (around[after] * np.uint64(3))
+            own, first, inverse = np.unique(keys[shared], return_index=True, return_inverse=True)
+            found.append((np.full(len(own), i), own.view(np.int64), context[shared][first].view(np.int64),
+                          np.bincount(inverse, words[shared], len(own)).astype(np.int64)))
+        if found:
+            rows, *columns = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows)), batch["host"].take(pa.array(rows)), *map(pa.array, columns)],
+                ["doc_id", "host", "line", "context", "words"])
+
+
 def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure each document and decide whether it is worth keeping.
 
@@ -94,19 +122,24 @@ def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
     ``host``; other columns are ignored, and documents with a NULL host form one
     host. Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``boilerplate_words``, ``base_failed``
-    (under 50 words, or over half of them in repeated three-word windows) and
-    ``kept`` (neither failed nor depleted). NULL, empty and blank texts have no
+    (under 50 words, or over half of them in repeated three-word windows), ``kept``
+    (neither failed nor depleted) and ``boilerplate`` (keys of its boilerplate lines,
+    or NULL). NULL, empty and blank texts have no
     words and fail. An empty table gives an empty result.
     """
     measured = staged(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
                       .mapInArrow(_measure, _MEASURES), "measures")
-    lines = measured.select("doc_id", "host", F.inline("lines"))
     # One row per document and line, so counting rows counts documents.
-    contexts = lines.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
+    lines = measured.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > MOST_HOST_DOCUMENTS).drop("n")
+    shared = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_list("line").alias("frequent"))
+    places = staged(measured.select("doc_id", "host", "lines").join(shared, "doc_id")
+                    .mapInArrow(_surroundings, _PLACES), "frequent-lines")
+    contexts = places.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
     common = contexts.groupBy("host", "line").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_contexts")) \
-        .where((F.col("n_docs") > MOST_HOST_DOCUMENTS)
-               & (F.col("n_contexts") >= CONTEXT_SHARE * F.col("n_docs"))).select("host", "line")
-    removed = lines.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
+        .where(F.col("n_contexts") >= CONTEXT_SHARE * F.col("n_docs")).select("host", "line")
+    removed = places.join(common, ["host", "line"]).groupBy("doc_id").agg(
+        F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     depleted = F.col("boilerplate_words") > MOST_BOILERPLATE * F.col("n_words")
