@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from feedconform.llm.contamination import benchmark_leaks
 from feedconform.llm.near_duplicates import near_duplicates
 from feedconform.llm.packing import pack_documents, vocabulary_path
-from feedconform.llm.quality import judge_quality
+from feedconform.llm.quality import clean_documents
 from feedconform.llm.repeated_lines import drop_repeated_lines
 from feedconform.llm.staging import documents, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
+    return clean_documents(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

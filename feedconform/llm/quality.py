@@ -3,7 +3,8 @@
 A line is boilerplate of its host when many documents of that host hold it in
 different surroundings: the nearest lines outside its whole run of frequent lines,
 so that headers of several lines count too. Copies of one page have the same
-surroundings, so copying alone makes no line boilerplate. A document that keeps too little once
+surroundings, so copying alone makes no line boilerplate. Boilerplate is removed
+from the documents that are kept. A document that keeps too little once
 its boilerplate is removed is depleted and rejected.
 """
 
@@ -148,6 +149,27 @@ def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
         .withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~depleted)
 
 
+def _without_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        texts = part["text"].to_pylist()
+        for i, keys in enumerate(part["boilerplate"]):
+            if keys.is_valid:
+                lines = texts[i].split("\n")
+                stay = ~np.isin(_line_keys(pa.array(lines)), keys.values.to_numpy().view(np.uint64))
+                texts[i] = "\n".join(line for line, s in zip(lines, stay) if s)
+        names = [x for x in part.schema.names if x != "boilerplate"]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(texts, part["text"].type) if x == "text" else part[x] for x in names], names)
+
+
+def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The documents worth keeping (see ``judge_quality``), with all their columns;
+    ``text`` comes without the boilerplate lines of the host."""
+    kept = judge_quality(docs, host).where("kept").select("doc_id", "boilerplate")
+    return docs.join(kept, "doc_id").select(*docs.columns, kept["boilerplate"]) \
+        .mapInArrow(_without_boilerplate, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict for each row of the ``documents`` table."""
     return judge_quality(documents(spark, folder)).select(
