@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,33 @@ def match_counts(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
         F.sum(F.when(m > 0, per_key["__n"]).otherwise(F.lit(0))).cast("bigint").alias("matched"),
         F.sum(per_key["__n"] * F.greatest(m, F.lit(1))).cast("bigint").alias("joined_rows"),
     )
+
+
+def join_as_of(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], left_date: Column,
+               right_date: Column, order: Sequence[str], take: Sequence[str]) -> DataFrame:
+    """Every left row once, with the latest right row of its key on or before its date.
+
+    Of right rows with the same date, the greatest by ``order`` counts. ``take`` names the
+    right columns to add, all NULL where no right row qualifies; a NULL key or date never
+    does.
+
+    Only one row per key and date takes part in the search: the greatest right row of
+    a date stands for that date, and left rows of the same date share their answer. So
+    a hot key costs as many rows as it has dates. The answers then go back to the left
+    rows by an ordinary equi-join, whose hot keys adaptive execution splits.
+    """
+    keys = [f"__key{i}" for i in range(len(pairs))]
+    on = [*keys, "__date"]
+    asked = left.select("*", *[left[lk].alias(k) for k, (lk, _) in zip(keys, pairs)], left_date.alias("__date"))
+    offered = right.select(*[right[rk].alias(k) for k, (_, rk) in zip(keys, pairs)], right_date.alias("__date"),
+                           F.struct(*order, F.struct(*take).alias("__take")).alias("__row")).where(all_present(on))
+    latest = offered.groupBy(*on).agg(F.max("__row").alias("__row"))
+    wanted = asked.select(*on).where(all_present(on)).distinct()
+    both = latest.withColumn("__asked", F.lit(False)).unionByName(
+        wanted.withColumn("__asked", F.lit(True)), allowMissingColumns=True)
+    # Right rows come before left ones of the same date.
+    so_far = Window.partitionBy(*keys).orderBy("__date", "__asked").rowsBetween(Window.unboundedPreceding, 0)
+    answers = both.withColumn("__row", F.last("__row", ignorenulls=True).over(so_far)).where("__asked") \
+        .select(*on, F.col("__row.__take").alias("__take"))
+    return asked.join(answers, on, "left").select(*[asked[c] for c in left.columns],
+                                                  *[F.col(f"__take.`{c}`").alias(c) for c in take])

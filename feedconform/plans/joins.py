@@ -6,9 +6,10 @@ exact text; NULL never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedconform.functions.dates import date_of_time, real_date
 from feedconform.operators import join as J
 from feedconform.operators import validate as V
 from feedconform.plans import feeds
@@ -139,3 +140,37 @@ def description_coverage_by_user(spark: SparkSession, folder: str) -> DataFrame:
     share = F.when(F.col("sites") > 0, F.col("described_sites") / F.col("sites"))
     return counts.select("userName", "activities", "sites", "described_sites",
                          share.alias("described_share"), "joined_rows")
+
+
+def activity_join_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid activity with the one description that was current on its date.
+
+    A description counts from the date in its signedInTime on; of several, the one signed
+    last, then the one delivered last by file name and line. Texts that are not real dates
+    or times never qualify.
+    """
+    joined = J.join_as_of(
+        valid_activities(spark, folder), valid_descriptions(spark, folder), ACTIVITY_KEYS,
+        real_date(F.col("loggedInTime")), date_of_time(F.col("signedInTime")),
+        order=["signedInTime", "desc_file", "desc_line"], take=["activityTypeDescription", "signedInTime"])
+    return joined.select("element_id", "activityTypeCode", "activityTypeDescription", "signedInTime")
+
+
+def forgiving(text: str) -> Column:
+    """A key part without surrounding blanks and line breaks, in lower case."""
+    return F.lower(F.btrim(text, F.lit(" \t\r\n")))
+
+
+def near_miss_join_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity keys without a description that differ from a described key only in letter
+    case or surrounding blanks, with the records on either side.
+
+    Both sides are counted per exact key first, so hot keys are single rows in the joins.
+    """
+    acts = valid_activities(spark, folder, keep=()).where(J.all_present(["userName", "websiteName"])) \
+        .groupBy("userName", "websiteName").agg(F.count("*").alias("activities"))
+    descs = valid_descriptions(spark, folder).where(J.all_present(["user", "website"])) \
+        .groupBy("user", "website").agg(F.count("*").alias("descriptions"))
+    near = (forgiving("userName") == forgiving("user")) & (forgiving("websiteName") == forgiving("website"))
+    return J.unmatched(acts, descs, ACTIVITY_KEYS).join(descs, near).select(
+        "userName", "websiteName", "user", "website", "activities", "descriptions")
