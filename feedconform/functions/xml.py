@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedconform.functions.coerce import TRIM_EDGES
+
 CORRUPT = "_corrupt_record"
 
 # The content between the element's own start and end tags.
@@ -96,3 +98,25 @@ def child_text(name: str) -> Column:
     """Decoded, trimmed text of child ``name``; NULL if missing, nested or malformed."""
     value = F.col("__xml").getField(name)
     return F.when(~malformed() & present(name) & ~is_nested(name), value)
+
+
+def _decoded(content: Column) -> Column:
+    """The trimmed text of a child's raw content, with references and CDATA resolved."""
+    wrapped = F.concat(F.lit("<r><v>"), content, F.lit("</v></r>"))
+    parsed = F.from_xml(wrapped, "v string").getField("v")
+    return F.when(content.rlike(r"[&<\r]"), parsed).otherwise(F.regexp_replace(content, TRIM_EDGES, ""))
+
+
+def children(xml: Column) -> Column:
+    """All direct children of an element in document order, whatever their names:
+    ``name``, ``nested`` (it holds elements) and ``text``, NULL if nested. A malformed
+    element gives NULL."""
+    element = XmlElement(xml, ["_"])
+
+    def child(c: Column) -> Column:
+        content = F.coalesce(c["content"], F.lit(""))
+        nested = F.regexp_replace(content, _CDATA, "").contains("<")
+        return F.struct(c["name"].alias("name"), nested.alias("nested"), F.when(~nested, _decoded(content)).alias("text"))
+
+    pairs = F.arrays_zip(element.child_names.alias("name"), element.child_contents.alias("content"))
+    return F.when(~element.malformed, F.transform(pairs, child))
