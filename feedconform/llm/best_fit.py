@@ -14,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from feedconform.llm.staging import documents, staged
 from feedconform.llm.words import slices
 
 SEQUENCE = 2048
+# Texts tokenized together: the more there are, the more words are looked up only once.
+SLICE_BYTES = 16 << 20
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, nth long"
 
@@ -130,7 +133,7 @@ class Completion:
     """
 
     room: int
-    steps: int = 100_000
+    steps: int = 30_000
     best: list[tuple[Filling, int]] = field(default_factory=list)
     least: int = 0
     floor: int = 0
@@ -184,11 +187,15 @@ class Completion:
         return tuple(sorted(merged.items(), reverse=True))
 
 
+# Words that a worker process has met stay known to its next task.
+_tokenizer = cache(WordTokenizer)
+
+
 def _tokens(path: str, sequence: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut token ids into pieces; ``nth`` numbers the pieces of each length within a task."""
-    tokenizer, part = WordTokenizer(path), TaskContext.get().partitionId()
+    tokenizer, part = _tokenizer(path), TaskContext.get().partitionId()
     seen = np.zeros(sequence + 1, np.int64)
-    for rows in slices(batches):
+    for rows in slices(batches, size=SLICE_BYTES):
         ids, offsets = tokenizer.encode(pc.fill_null(rows["text"], ""))
         ids = ids.astype("<u4")
         ids[offsets[1:] - 1] = END_ID

@@ -6,17 +6,14 @@ equal between two texts with a probability equal to their Jaccard similarity.
 32 bands of four values find a pair at the 0.75 threshold with a probability of
 1 - 5e-6. Every link is confirmed on the full shingle sets.
 
-Copies with equal shingle sets form one class and are handled once. Members of a
-bucket of up to ``SMALL_BUCKET`` sets are matched by sketches of their signatures,
-one byte per value, and only pairs whose sketches agree well enough for a link are
-confirmed. The members of a larger bucket are compared with its smallest set, its
-centre c, instead of each other. Let x and y be two others that are not known to
-belong together. If they shared nothing outside c, a link between them would have
-linked both to c too. So only members that share a shingle outside c can still be
-linked: those meet in new buckets, keyed by the minima and maxima of what is left of
-them without c, and the comparison goes on there until none is left. It ends because
-all members of a new bucket come after c by size. The work per member thus does not
-grow with the size of its group.
+Copies with equal shingle sets form one class and are handled once. Every set is
+first compared with the smallest one of its buckets, which joins most groups. Then
+each bucket that still holds several groups is searched where it lies: a task gets
+the sets of its members, compares those of different groups, closest first by
+sketches of their signatures, and puts out only the links it finds. Members that a
+link has just joined are not compared any more. So the output grows with the members
+of a bucket and not with their pairs. A large bucket is cut into portions, and each
+task gets two of them.
 """
 
 from __future__ import annotations
@@ -37,13 +34,13 @@ PERCENT = 75
 BANDS = 32
 # Bands that bring most groups together before all bands are looked up.
 FIRST_BANDS = 8
-# Buckets of more members are split around a centre; this bounds the comparisons per member.
-SMALL_BUCKET = 4096
+# A task compares two portions of a bucket, each of about this size. Besides its shingles,
+# a member counts with a fixed size.
+PORTION_BYTES = 32 << 20
+MEMBER_BYTES = 4096
 # Equal bytes of two sketches, of 128, below which their texts are not compared. Texts at
 # the threshold share 96 on average; 72 lies five standard deviations below.
 LEAST_EQUAL = 72
-# Permutations behind the buckets of members without their centre.
-REST_PERMUTATIONS = 16
 # Two permutations (two minima, two maxima) make one band of four values.
 MULTIPLIERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -92,69 +89,78 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "shingles"])
 
 
-def rest_keys(rest: np.ndarray, centre: int) -> np.ndarray:
-    """Bucket keys of a set without its centre's shingles; none if nothing is left."""
-    if not len(rest):
-        return np.zeros(0, np.int64)
-    permuted = rest[:, None] * MULTIPLIERS[:REST_PERMUTATIONS]
-    values = np.concatenate([permuted.min(0), permuted.max(0)])
-    places = np.arange(len(values), dtype=np.uint64) + mix(np.full(1, centre).astype(np.uint64))
-    return np.unique(mix(values ^ mix(places))).view(np.int64)
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of members of one bucket and different components whose sketches agree;
-    the rows of a bucket follow each other."""
+def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of a block that join its groups; the rows of a block follow each other."""
     kept = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = pa.concat_tables([kept, rows]) if kept else rows
-        buckets = rows["bucket"].to_numpy()
-        cuts = np.r_[0, np.flatnonzero(np.diff(buckets)) + 1] if len(buckets) else np.zeros(1, np.int64)
-        # The last bucket may go on in the next batch.
-        yield _matched(rows.slice(0, cuts[-1]), cuts)
+        blocks = rows["block"].to_numpy()
+        cuts = np.r_[0, np.flatnonzero(np.diff(blocks)) + 1] if len(blocks) else np.zeros(1, np.int64)
+        # The last block may go on in the next batch.
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            yield _joining(rows.slice(start, end - start))
         kept = rows.slice(cuts[-1])
     if kept:
-        yield _matched(kept, np.array([0, len(kept)]))
+        yield _joining(kept)
 
 
-def _matched(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
-    ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+def _joining(rows: pa.Table) -> pa.RecordBatch:
+    ids, group, portion = (rows[c].to_numpy() for c in ("id", "component", "portion"))
+    bands = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, 4 * BANDS)
-    found = [np.zeros((2, 0), np.int64)]
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        for i in range(start, end - 1):
-            others = i + 1 + np.flatnonzero(components[i + 1:end] != components[i])
-            if len(others):
-                equal = np.count_nonzero(sketches[others] == sketches[i], axis=1)
-                others = others[equal >= LEAST_EQUAL]
-                found.append(np.stack([np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])]))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["id", "centre"])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    band = int(np.argmax(bands[0] == rows["bucket"][0].as_py()))
+    names, group, members = np.unique(group, return_inverse=True, return_counts=True)
+    # Members of the largest group are only compared with those outside it.
+    largest = group == np.argmax(members)
+    across = portion.min() != portion.max()
+    found = []
+    for i in np.flatnonzero(~largest):
+        wanted = (group != group[i]) & (largest | (np.arange(len(ids)) > i))
+        wanted &= 100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i])
+        if across:
+            wanted &= portion != portion[i]
+        others = np.flatnonzero(wanted)
+        equal = np.count_nonzero(sketches[others] == sketches[i], axis=1)
+        others, equal = others[equal >= LEAST_EQUAL], equal[equal >= LEAST_EQUAL]
+        # Two sets that share several buckets are compared in the first one.
+        first = (bands[others] == bands[i]).argmax(axis=1) == band
+        for j in others[first][np.argsort(-equal[first], kind="stable")]:
+            if group[j] != group[i] and _similar(sets[i], sets[j]):
+                found.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["id", "other"])
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar, rests = [], []
-        for own, other, centre, last in zip(batch["own"], batch["other"], batch["centre"].to_pylist(),
-                                            batch["last"].to_pylist()):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, other))
-            rest = np.setdiff1d(x, y, assume_unique=True)
-            common = len(x) - len(rest)
-            similar.append(100 * common >= PERCENT * (len(y) + len(rest)))
-            rests.append(rest_keys(rest, centre) if last else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["centre"], pa.array(similar, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))],
-            ["id", "centre", "similar", "rest"])
+        similar = [_similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair))
+                   for pair in zip(batch["own"], batch["theirs"])]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["other"]], ["id", "other"]).filter(pa.array(similar, pa.bool_()))
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the texts that ``ids`` names."""
+    return staged(texts.join(ids.distinct(), F.col("doc_id") == F.col("id"), "left_semi")
+                  .mapInArrow(_sets, "id long, shingles binary"), "shingles")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (``id``, ``centre``) with ``similar``, decided on the full shingle sets, and for
-    ``last`` ones ``rest``, the bucket keys of what the first has besides the second."""
-    centres = sets.selectExpr("id AS centre", "shingles AS other")
-    return pairs.join(sets.withColumnRenamed("shingles", "own"), "id").join(centres, "centre") \
-        .select("id", "centre", "last", "own", "other") \
-        .mapInArrow(_compare, "id long, centre long, similar boolean, rest array<long>")
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``id``, ``other``) that are similar by their full shingle sets."""
+    sets = _sets_of(pairs.select("id").union(pairs.select("other")), texts)
+    return staged(pairs.join(sets.withColumnRenamed("shingles", "own"), "id")
+                  .join(sets.selectExpr("id AS other", "shingles AS theirs"), "other")
+                  .select("id", "other", "own", "theirs").mapInArrow(_confirm, "id long, other long"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,50 +187,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _mixed(keys: DataFrame, labels: DataFrame) -> DataFrame:
+def _mixed(bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of the buckets that hold two components or more: ``bucket``, ``member``
-    (size and id), ``component`` and ``members``, the size of the bucket.
-
-    ``keys`` has ``id`` and ``buckets``.
-    """
-    placed = keys.select("id", "buckets").join(labels, "id") \
-        .select(F.explode("buckets").alias("bucket"), F.struct("size", "id").alias("member"), "component").distinct()
+    (size and id), ``component`` and ``bytes``, what the members take up together."""
+    placed = bands.select("id", "buckets").join(labels, "id") \
+        .select(F.explode("buckets").alias("bucket"), F.struct("size", "id").alias("member"), "component")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where("low < high")
-    return staged(placed.join(mixed.select("bucket", "members"), "bucket"), "buckets")
-
-
-def _with_centres(held: DataFrame) -> DataFrame:
-    """Each member of a bucket with the smallest set there: ``id``, ``centre`` (size and
-    id) and ``linked``, whether the two are known to belong together."""
-    first = held.groupBy("bucket").agg(F.min(F.struct("member", "component")).alias("first"))
-    return held.join(first, "bucket").where("member > first.member") \
-        .selectExpr("member.id", "first.member AS centre", "component = first.component AS linked")
-
-
-def _to_compare(keys: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (``id``, ``centre``) to compare, each once; ``last`` marks those of large
-    buckets, whose members may have further links outside the centre."""
-    held = _mixed(keys, labels)
-    small = held.where(F.col("members") <= SMALL_BUCKET).select("bucket", "member.id", "component") \
-        .join(sketches, "id").repartition("bucket").sortWithinPartitions("bucket") \
-        .select("bucket", "id", "component", "sketch").mapInArrow(_matches, "id long, centre long")
-    large = _with_centres(held.where(F.col("members") > SMALL_BUCKET))
-    pairs = small.withColumn("last", F.lit(False)).union(large.selectExpr("id", "centre.id", "true"))
-    return staged(pairs.groupBy("id", "centre").agg(F.max("last").alias("last")), "pairs")
-
-
-def _sets_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Shingle sets of all texts that the pairs name."""
-    named = pairs.select("id").union(pairs.select("centre")).distinct()
-    return staged(texts.join(named, F.col("doc_id") == F.col("id"), "left_semi")
-                  .mapInArrow(_sets, "id long, shingles binary"), "shingles")
+                                         F.sum(F.col("member.size") * 8 + MEMBER_BYTES).alias("bytes")).where("low < high")
+    return staged(placed.join(mixed.select("bucket", "bytes"), "bucket"), "buckets")
+
+
+def _with_smallest(held: DataFrame) -> DataFrame:
+    """Each member with the smallest set of all its buckets."""
+    first = held.groupBy("bucket").agg(F.min("member").alias("first"))
+    return staged(held.join(first, "bucket").where("member > first").groupBy("member.id").agg(F.min("first").alias("first"))
+                  .selectExpr("id", "first.id AS other"), "pairs")
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels after merging the components that similar pairs connect."""
+    """The labels after merging the components that links connect."""
     names = labels.select("id", F.col("component").alias("a"))
-    edges = links.where("similar").join(names, "id").join(names.toDF("centre", "b"), "centre").select("a", "b")
+    edges = links.join(names, "id").join(names.toDF("other", "b"), "other").select("a", "b")
     merged = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
     return staged(labels.join(merged, "component", "left")
                   .select("id", "size", F.coalesce("into", "component").alias("component")), "components")
@@ -234,16 +217,23 @@ def _merge(bands: DataFrame, texts: DataFrame) -> DataFrame:
     """Component of every class: columns ``id``, ``size``, ``component``."""
     labels = bands.select("id", "size", F.col("id").alias("component"))
     first = bands.select("id", F.slice("buckets", 1, FIRST_BANDS).alias("buckets"))
-    pairs = staged(_with_centres(_mixed(first, labels)).groupBy("id").agg(F.min("centre").alias("centre"))
-                   .selectExpr("id", "centre.id AS centre", "false AS last"), "pairs")
-    labels = _joined(labels, staged(_compared(pairs, _sets_of(pairs, texts)), "links"))
-
-    keys, sketches = bands, bands.select("id", "sketch")
-    while not (pairs := _to_compare(keys, labels, sketches)).isEmpty():
-        links = staged(_compared(pairs, _sets_of(pairs, texts)), "links")
-        labels = _joined(labels, links)
-        keys = links.where("rest IS NOT NULL").withColumnRenamed("rest", "buckets")
-    return labels
+    labels = _joined(labels, _confirmed(_with_smallest(_mixed(first, labels)), texts))
+
+    held = _mixed(bands, labels)
+    return _joined(labels, _links_within(held, bands, _sets_of(held.select("member.id"), texts)))
+
+
+def _links_within(held: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """Search every bucket, two portions at a time."""
+    portions = F.ceil(F.col("bytes") / PORTION_BYTES)
+    own = F.pmod(F.xxhash64("member.id"), portions)
+    placed = held.withColumn("portion", own).withColumn("with", F.explode(F.sequence(F.lit(0), portions - 1))) \
+        .select("bucket", "member.id", "component", "portion",
+                F.xxhash64("bucket", F.least("portion", "with"), F.greatest("portion", "with")).alias("block"))
+    return staged(placed.join(bands.select("id", "sketch", "buckets"), "id").join(sets, "id")
+                  .repartition("block").sortWithinPartitions("block")
+                  .select("block", "bucket", "id", "component", "portion", "sketch", "buckets", "shingles")
+                  .mapInArrow(_bucket_links, "id long, other long"), "links")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,11 +63,11 @@ def test_chain_of_edits_is_one_group(spark):
     assert {r[2] for r in result} == {0}
 
 
-@pytest.mark.parametrize("small_bucket", [near.SMALL_BUCKET, 4])
-def test_pairs_among_many_texts_of_common_passages(spark, monkeypatch, small_bucket):
+@pytest.mark.parametrize("portion", [near.PORTION_BYTES, 40_000])
+def test_pairs_among_many_texts_of_common_passages(spark, monkeypatch, portion):
     """Texts made of the same few passages fill the same buckets; only pairs of them are similar.
-    The groups are the same whether buckets are matched whole or split around centres."""
-    monkeypatch.setattr(near, "SMALL_BUCKET", small_bucket)
+    The groups are the same whether buckets are searched whole or in many portions."""
+    monkeypatch.setattr(near, "PORTION_BYTES", portion)
     rng = random.Random(3)
     passages = [prose(rng, 60) for _ in range(3)]
     texts = {}
@@ -81,5 +81,20 @@ def test_pairs_among_many_texts_of_common_passages(spark, monkeypatch, small_buc
     assert len({r[2] for r in result}) > 100
 
 
+def test_one_large_group_of_edits(spark):
+    """Every text is an edit of one text; some are linked to few of the others, some to none."""
+    rng = random.Random(8)
+    words = prose(rng, 120).split()
+    texts = {}
+    for i in range(300):
+        edited = list(words)
+        for k in rng.sample(range(len(words)), rng.randint(1, 6)):
+            edited[k] = f"edit{i}"
+        texts[i] = " ".join(edited)
+    result = {tuple(r) for r in near_duplicates(frame(spark, texts)).collect()}
+    assert result == by_pairs(texts)
+    assert len({r[2] for r in result}) > 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, {})).collect() == []
