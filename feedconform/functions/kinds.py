@@ -30,57 +30,83 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 # ---------------------------------------------------------------- JSON text
 
 
-def json_object(body: Column) -> Column:
-    """The body as ``map<string, variant>`` when it is exactly one JSON object
-    with unique keys, else NULL (truncated text, arrays, scalars, repeated keys,
-    anything after the object).
+# A JSON string with its content (group 1).
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+# The first number outside of strings (group 2) and all before it (group 1). Numbers
+# that JSON doesn't allow, or that stand in place of a name, are not taken.
+_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)")
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def json_fields(body: str) -> Column:
+    """The top-level fields of a body (SQL) that is exactly one JSON object with
+    unique keys, else NULL (truncated text, arrays, scalars, repeated keys, anything
+    before or after the object).
+
+    Names and strings start with the mark ``s`` and numbers with ``n``, so that numbers
+    keep their text as written and a string is never taken for another kind. Use
+    ``json_names``, ``kind_sql`` and ``json_text`` to read the map.
 
     The parser ignores what follows a value, so the body is parsed as the first of
-    two fields; text after the object then breaks or adds to the outer one.
+    two fields. No name in the body can equal theirs, as it has a mark.
     """
-    outer = F.try_parse_json(F.concat(F.lit('{"record":'), body, F.lit(',"end":0}')))
-    record = F.try_variant_get(outer, "$.record", "map<string,variant>")
-    return F.when(F.size(F.try_variant_get(outer, "$", "map<string,variant>")) == 2, record)
+    marked = f"regexp_replace(regexp_replace({body}, {_pattern(_STRING)}, '\"s$1\"'), {_pattern(_NUMBER)}, '$1\"n$2\"')"
+    outer = (f"from_json(concat('{{\"record\":', {marked}, ',\"end\":{{}}}}'), "
+             f"'map<string,map<string,string>>', {_STRICT})")
+    whole = "size(o) = 2 AND o['end'] IS NOT NULL AND size(array_distinct(map_keys(o['record']))) = size(o['record'])"
+    return F.expr(f"get(filter(array({outer}), o -> {whole}), 0)['record']")
 
 
-def json_texts(body: Column) -> Column:
-    """Top-level values as text: strings decoded, numbers as written, nested
-    values as JSON text, JSON null as NULL."""
-    return F.from_json(body, "map<string,string>")
+def _pattern(regex: str) -> str:
+    return "r'" + regex + "'"
 
 
-def json_field_parts(obj: str, texts: str, name: str) -> tuple[Column, Column, Column]:
-    """(present, variant type name, text) of top-level field ``name``, given
-    the SQL names of the parsed object and of its text map.
+def json_names(fields: str) -> Column:
+    """Top-level names in order of appearance."""
+    return F.expr(f"transform(map_keys({fields}), k -> substr(k, 2))")
 
-    These are materialised once per row before ``kind_from_parts`` reads them
-    several times.
+
+def json_field_parts(fields: str, name: str) -> tuple[Column, Column]:
+    """(present, marked text) of top-level field ``name`` in ``json_fields``.
+
+    These are materialised once per row before ``kind_sql`` reads them several times.
     """
-    key = sql_str(name)
-    return (F.expr(f"map_contains_key({obj}, {key})"),
-            F.expr(f"schema_of_variant(try_element_at({obj}, {key}))"),
-            F.expr(f"try_element_at({texts}, {key})"))
+    key = sql_str("s" + name)
+    return F.expr(f"map_contains_key({fields}, {key})"), F.expr(f"try_element_at({fields}, {key})")
+
 
+def json_text(marked: str) -> str:
+    """SQL for a value's text: a string as is, a number as written, ``true`` or ``false``;
+    NULL for null, arrays and objects."""
+    return (f"(CASE WHEN startswith({marked}, 's') OR startswith({marked}, 'n') THEN substr({marked}, 2) "
+            f"WHEN {marked} IN ('true', 'false') THEN {marked} END)")
 
-def kind_sql(present: str, sv: str, text: str) -> str:
-    """Kind of a JSON value from its variant type name and its text (SQL)."""
+
+def json_source(marked: str) -> str:
+    """SQL for a value as JSON text, without marks."""
+    numbers = f"regexp_replace({marked}, {_pattern('\"n(-?[0-9][0-9.eE+-]*+)\"')}, '$1')"
+    nested = f"regexp_replace({numbers}, {_pattern(_STRING.replace('\"(', '\"s(', 1))}, '\"$1\"')"
+    return (f"(CASE WHEN {marked} IS NULL THEN 'null' WHEN startswith({marked}, 'n') THEN substr({marked}, 2) "
+            f"WHEN startswith({marked}, 's') THEN regexp_extract(to_json(array(substr({marked}, 2))), r'(?s)^\\[(.*)\\]$', 1) "
+            f"ELSE {nested} END)")
+
+
+def kind_sql(present: str, marked: str) -> str:
+    """Kind of a JSON value from its marked text (SQL)."""
+    text = f"substr({marked}, 2)"
     return (
         f"(CASE WHEN NOT coalesce({present}, false) THEN 'missing' "
-        f"WHEN {sv} = 'VOID' THEN 'null' "
-        f"WHEN {sv} = 'STRING' THEN 'text' "
-        f"WHEN {sv} = 'BOOLEAN' THEN 'boolean' "
-        f"WHEN startswith({sv}, 'ARRAY') THEN 'array' "
-        f"WHEN startswith({sv}, 'OBJECT') THEN 'object' "
+        f"WHEN {marked} IS NULL THEN 'null' "
+        f"WHEN startswith({marked}, 's') THEN 'text' "
+        f"WHEN startswith({marked}, '[') THEN 'array' "
+        f"WHEN startswith({marked}, '{{') THEN 'object' "
+        f"WHEN NOT startswith({marked}, 'n') THEN 'boolean' "
         f"WHEN {text} RLIKE {sql_str(INTEGER_TEXT)} THEN {int_size_sql(text)} "
         f"ELSE 'double' END)"
     )
 
 
-def kind_from_parts(present: str, sv: str, text: str) -> Column:
-    """``kind_sql`` as a column; the arguments are SQL expressions."""
-    return F.expr(kind_sql(present, sv, text))
-
-
 def int_size_sql(text: str) -> str:
     """Size a JSON integer literal (optional ``-``, ASCII digits, no leading
     zeros): ``int``, ``long`` or ``bigint``.

@@ -121,29 +121,21 @@ def json_stage(df: DataFrame, column: str, names: Sequence[str], keep: Sequence[
     Output: ``keep``, ``__raw``, ``__malformed``, ``__keys`` (top-level names in
     order of appearance), ``__k<j>``/``__t<j>`` for ``names[j]``, then ``extra``.
     """
-    body = F.col(column)
-    parsed = df.select(*[F.col(k) for k in keep], body.alias("__raw"), K.json_object(body).alias("__obj"), *extra)
-    parsed = parsed.select(
-        "*",
-        F.when(F.col("__obj").isNotNull(), K.json_texts(F.col("__raw"))).alias("__txt"),
-    )
-    # The text map keeps the object's names in document order, so the names
-    # come from it rather than from another parse of the body.
-    parsed = parsed.select("*", F.map_keys("__txt").alias("__keys"))
-    extra_names = [c for c in parsed.columns if c not in set(keep) | {"__raw", "__obj", "__txt", "__keys"}]
-    base = [F.col(k) for k in keep] + [F.col("__raw"), F.col("__obj").isNull().alias("__malformed"),
-                                       F.col("__keys")] + [F.col(c) for c in extra_names]
+    parsed = df.select(*[F.col(k) for k in keep], F.col(column).alias("__raw"),
+                       K.json_fields(sql_name(column)).alias("__fields"), *extra)
+    extra_names = [c for c in parsed.columns if c not in set(keep) | {"__raw", "__fields"}]
+    passed = [F.col(f"`{c}`") for c in [*keep, "__raw"]]
     parts = []
     for j, name in enumerate(names):
-        present, sv, text = K.json_field_parts("`__obj`", "`__txt`", name)
-        parts += [present.alias(f"__p{j}"), sv.alias(f"__s{j}"), text.alias(f"__t{j}")]
-    parted = parsed.select(*base, *parts)
+        present, marked = K.json_field_parts("`__fields`", name)
+        parts += [present.alias(f"__p{j}"), marked.alias(f"__m{j}")]
+    parted = parsed.select(*passed, F.col("__fields").isNull().alias("__malformed"), K.json_names("`__fields`").alias("__keys"),
+                           *[F.col(f"`{c}`") for c in extra_names], *parts)
     kinds = []
     for j in range(len(names)):
-        kind = K.kind_from_parts(sql_name(f"__p{j}"), sql_name(f"__s{j}"), sql_name(f"__t{j}"))
-        kinds += [kind.alias(f"__k{j}"), F.col(f"__t{j}")]
-    return parted.select(*[F.col(f"`{c}`") for c in [*keep, "__raw", "__malformed", "__keys", *extra_names]],
-                         *kinds)
+        marked = sql_name(f"__m{j}")
+        kinds += [F.expr(K.kind_sql(sql_name(f"__p{j}"), marked)).alias(f"__k{j}"), F.expr(K.json_text(marked)).alias(f"__t{j}")]
+    return parted.select(*passed, "__malformed", "__keys", *[F.col(f"`{c}`") for c in extra_names], *kinds)
 
 
 def validate_json(df: DataFrame, column: str, contract: Contract, keep: Sequence[str] = (),

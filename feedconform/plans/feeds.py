@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedconform.functions.kinds import json_fields
 from feedconform.operators import validate as V
 from feedconform.sources import tables as T
 from feedconform.sources.sinks import work_dir
@@ -102,10 +103,8 @@ def record_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Activity JSON requests whose body is not one well-formed JSON object."""
-    from feedconform.functions.kinds import json_object
-
     df = T.activity_json_records(spark, folder)
-    return df.where(json_object(F.col("body")).isNull()).select("record_id", "channel", "body")
+    return df.where(json_fields("body").isNull()).select("record_id", "channel", "body")
 
 
 def stored(validated: DataFrame, name: str) -> DataFrame:

@@ -7,14 +7,13 @@ per-task partial counts through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedconform.functions import kinds as K
 from feedconform.operators import validate as V
 from feedconform.plans import coercion as C
 from feedconform.plans import feeds
-from feedconform.sources import sinks as S
 from feedconform.sources import tables as T
 
 FEED_XML, FEED_DESC, FEED_JSON = "activity_xml", "description_json", "activity_json"
@@ -118,54 +117,30 @@ FROM typed GROUP BY ALL
 def observed_field_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """How often each top-level field of the activity JSON feed arrives with
     each JSON kind (int, long, bigint, double, boolean, text, null, array, object)."""
-    body = F.col("body")
-    df = T.activity_json_records(spark, folder).select(K.json_object(body).alias("obj"), body)
-    df = df.where(F.col("obj").isNotNull()).select("obj", K.json_texts(body).alias("txt"))
-    pairs = df.select(F.explode("obj").alias("field", "v"), "txt")
-    parts = pairs.select("field", F.schema_of_variant("v").alias("sv"),
-                         F.try_element_at("txt", F.col("field")).alias("text"))
-    kinds = parts.select("field", K.kind_from_parts("true", "sv", "text").alias("kind"))
-    return kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("records"))
-
-
-def _type_name(dtype) -> str:
-    """Spark type name with decimals (integers beyond 64 bits) counted as double."""
-    from pyspark.sql import types as T_
-
-    if isinstance(dtype, T_.DecimalType):
-        return "double"
-    if isinstance(dtype, T_.StructType):
-        return "struct<" + ",".join(f"{f.name}:{_type_name(f.dataType)}" for f in dtype.fields) + ">"
-    if isinstance(dtype, T_.ArrayType):
-        return f"array<{_type_name(dtype.elementType)}>"
-    if isinstance(dtype, T_.NullType):
-        return "string"
-    return dtype.simpleString()
+    fields = T.activity_json_records(spark, folder).select(F.explode(K.json_fields("body")).alias("name", "value"))
+    return fields.select(F.expr("substr(name, 2)").alias("field"), F.expr(K.kind_sql("true", "value")).alias("kind")) \
+        .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One Spark type per top-level field of the activity JSON feed.
 
-    Spark's own JSON schema inference does the work: the well-formed bodies
-    are staged as JSON Lines in a work folder and read with inference, which
-    runs as a distributed aggregation of per-partition schemas. Only the
-    resulting schema (a few fields) reaches the driver.
+    The types of a field's values are merged by a distributed aggregation.
+    Integers beyond 64 bits count as double, mixed kinds and fields that are always
+    null as string. Names are compared exactly. A nested object that repeats a key
+    has no type of its own and adds nothing.
     """
-    body = F.col("body")
-    good = T.activity_json_records(spark, folder).where(K.json_object(body).isNotNull())
-    staged = S.work_dir(spark, "infer-feed-schema")
-    # A valid JSON text holds no raw line break inside a string, so breaks
-    # between tokens can become blanks and each body stays one line.
-    good.select(F.regexp_replace(body, r"[\r\n]+", " ").alias("value")).write.mode("overwrite").text(staged)
-    # Field names are compared exactly (Number_Of_Views is not number_of_views),
-    # so the inference runs with case-sensitive names and the session setting
-    # is restored afterwards.
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        schema = spark.read.option("prefersDecimal", "false").json(staged).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-        S.remove_own_folder(spark, staged)
-    rows = [(f.name, _type_name(f.dataType)) for f in schema.fields if f.name != "_corrupt_record"]
-    return spark.createDataFrame(rows, "field string, inferred_type string")
+    fields = T.activity_json_records(spark, folder).select(F.explode(K.json_fields("body")).alias("name", "value"))
+    merged = fields.groupBy(F.expr("substr(name, 2)").alias("field")).agg(
+        F.expr(f"schema_of_variant_agg(try_parse_json({K.json_source('value')}))").alias("type"))
+    return merged.select("field", _spark_type("type").alias("inferred_type"))
+
+
+def _spark_type(name: str) -> Column:
+    """A variant's type name as that of the column that would hold it."""
+    text = F.col(name)
+    for pattern, spark_type in ((r"\bDECIMAL\(\d+,\s*\d+\)", "double"), (r"\b(?:VARIANT|VOID)\b", "string"), (r"\bOBJECT<", "struct<"),
+                                (r"\bARRAY<", "array<"), (r"\bSTRING\b", "string"), (r"\bBIGINT\b", "bigint"),
+                                (r"\bDOUBLE\b", "double"), (r"\bBOOLEAN\b", "boolean"), (": ", ":"), (", ", ",")):
+        text = F.regexp_replace(text, pattern, spark_type)
+    return text

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedconform.functions import kinds as K
 from feedconform.functions import xml as X
+from feedconform.functions.coerce import sql_str
 from feedconform.functions.timefmt import utc_seconds
 from feedconform.operators import validate as V
 from feedconform.plans import joins
@@ -124,32 +125,18 @@ def rows_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return staged.select("element_id", F.when(~X.malformed(), F.to_json(record)).alias("json"))
 
 
-def _json_string(text):
-    """``text`` as a JSON string literal, quotes and escapes included."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
-
-
 def drop_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed activity request with only the first activity contract's
     names kept, values as written (nothing coerced), and the unknown names
     listed in order of appearance."""
     contract = T.contract(spark, folder, T.ACTIVITY_XML_CONTRACT)
-    declared = F.array(*[F.lit(n) for n in contract.names])
-    body = F.col("body")
-    df = T.activity_json_records(spark, folder).select("record_id", body, K.json_object(body).alias("obj"))
-    df = df.where(F.col("obj").isNotNull()).select("record_id", "obj", K.json_texts(body).alias("txt"))
-    df = df.select("*", F.map_keys("txt").alias("keys"))
-
-    def member(k):
-        text = F.try_element_at("txt", k)
-        is_text = F.schema_of_variant(F.try_element_at("obj", k)) == "STRING"
-        value = F.when(is_text, _json_string(text)).when(text.isNull(), F.lit("null")).otherwise(text)
-        return F.concat(_json_string(k), F.lit(":"), value)
-
-    kept_keys = F.filter("keys", lambda k: F.array_contains(declared, k))
-    kept = F.concat(F.lit("{"), F.array_join(F.transform(kept_keys, member), ","), F.lit("}"))
-    unknown = F.array_distinct(F.filter("keys", lambda n: ~F.array_contains(declared, n)))
-    return df.select("record_id", kept.alias("kept"), unknown.alias("_unmapped"))
+    fields = T.activity_json_records(spark, folder).select("record_id", K.json_fields("body").alias("fields")) \
+        .where("fields IS NOT NULL")
+    declared = f"array({', '.join(sql_str('s' + n) for n in contract.names)})"
+    member = f"concat({K.json_source('k')}, ':', {K.json_source('fields[k]')})"
+    kept = f"array_join(transform(filter(map_keys(fields), k -> array_contains({declared}, k)), k -> {member}), ',')"
+    unknown = f"transform(filter(map_keys(fields), k -> NOT array_contains({declared}, k)), k -> substr(k, 2))"
+    return fields.select("record_id", F.expr(f"concat('{{', {kept}, '}}')").alias("kept"), F.expr(unknown).alias("_unmapped"))
 
 
 def drop_null_nested(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedconform.functions.kinds import json_fields, json_source
 from feedconform.operators import validate as V
 from feedconform.plans import export
 from feedconform.sources.contracts import parse_contract
@@ -33,11 +34,30 @@ def test_xml_records(spark, xml, expected):
 
 @pytest.mark.parametrize("body, valid", [
     ('{"n": 1}', True), ('{"n": 1}{"n": 2}', False), ('{"n": 1} x', False), ('{"n": 1}] x', False),
-    ('{"n": 1}, "m": {}', False), ('{"n": "12"}', True), ('{"n": "12\\n"}', False)])
+    ('{"n": 1}, "m": {}', False), ('{"n": "12"}', True), ('{"n": "12\\n"}', False), ('{"a": 1}, "end": {}} x', False),
+    ('{"m": {"a": 1, "a": 2}}', True), ('{"n": 1, "n": 1}', False), ('{"n": 007}', False), ('{"m": NaN}', False),
+    ("{'n': 1}", False), ('{"m": {1: 2}}', False), ('{"m": "cut', False), ('{"m": "cut\\\\', False), (' {"n": 1}\n', True),
+    ('[{"n": 1}]', False), ("null", False), ("{}", True), ('{"n": 1.}', False), ('{"m": -}', False)])
 def test_json_records(spark, body, valid):
     assert V.validate_json(spark.createDataFrame([(body,)], "body string"), "body", ACTIVITY).first()._valid is valid
 
 
+def test_values_keep_their_text(spark):
+    values = {"a": ("1.50", "1.50"), "b": ("-1e3", "-1e3"), "c": ("12345678901234567890123", "12345678901234567890123"),
+              "d": ('"n1 \\\\ \\"2\\""', 'n1 \\ "2"'), "e": ("true", "true"), "f": ('"true"', "true"), "g": ("null", None),
+              "h": ('{"k": "v"}', None), "i": ("[1]", None), "j": ('"' + "x1" * 500_000 + '"', "x1" * 500_000)}
+    body = "{" + ", ".join(f'"{k}": {v}' for k, (v, _) in values.items()) + "}"
+    row = V.json_columns(spark.createDataFrame([(body,)], "body string"), "body", list(values), []).first()
+    assert [row[k] for k in values] == [text for _, text in values.values()]
+
+
+def test_nested_values_keep_their_source(spark):
+    body = '{"o": {"k": [1.50, "n1", "s\\"", {"x": -2e5}], "s": "n7"}, "t": "a\\"b", "z": null}'
+    row = spark.createDataFrame([(body,)], "body string").select(json_fields("body").alias("f")) \
+        .selectExpr(*[f"{json_source(f"f['s{k}']")} AS {k}" for k in "otz"]).first()
+    assert row.o == '{"k":[1.50,"n1","s\\"",{"x":-2e5}],"s":"n7"}' and (row.t, row.z) == ('"a\\"b"', "null")
+
+
 def test_whole_job_on_files(spark, tmp_path):
     """The feeds here are made up for the test."""
     (tmp_path / "a.xml").write_text("<activities><activity><who>ann</who><code>007</code></activity>\n"
