@@ -8,9 +8,9 @@ equal between two texts with a probability equal to their Jaccard similarity.
 
 Copies with equal shingle sets form one class and are handled once. Every set is
 first compared with the smallest one of its buckets, which joins most groups. Then
-each bucket that still holds several groups is searched where it lies: a task gets
-the sets of its members, compares those of different groups, closest first by
-sketches of their signatures, and puts out only the links it finds. Members that a
+each bucket that still holds several groups is searched where it lies: sketches of the
+signatures tell which members of different groups may be similar. A task gets the sets
+of these, compares them, closest first, and puts out only the links it finds. Members that a
 link has just joined are not compared any more. So the output grows with the members
 of a bucket and not with their pairs. A large bucket is cut into portions, and each
 task gets two of them.
@@ -89,8 +89,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "shingles"])
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between members of a block that join its groups; the rows of a block follow each other."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block; they follow each other."""
     kept = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -99,24 +99,22 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         cuts = np.r_[0, np.flatnonzero(np.diff(blocks)) + 1] if len(blocks) else np.zeros(1, np.int64)
         # The last block may go on in the next batch.
         for start, end in zip(cuts[:-1], cuts[1:]):
-            yield _joining(rows.slice(start, end - start))
+            yield rows.slice(start, end - start)
         kept = rows.slice(cuts[-1])
     if kept:
-        yield _joining(kept)
+        yield kept
 
 
-def _joining(rows: pa.Table) -> pa.RecordBatch:
-    ids, group, portion = (rows[c].to_numpy() for c in ("id", "component", "portion"))
+def _close(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a block with those of other groups whose sketches are close, closest first.
+    ``group`` may change between two members."""
+    ids, sizes, portion = (rows[c].to_numpy() for c in ("id", "size", "portion"))
     bands = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, 4 * BANDS)
-    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"]]
-    sizes = np.array([len(s) for s in sets])
     band = int(np.argmax(bands[0] == rows["bucket"][0].as_py()))
-    names, group, members = np.unique(group, return_inverse=True, return_counts=True)
     # Members of the largest group are only compared with those outside it.
-    largest = group == np.argmax(members)
+    largest = group == np.bincount(group).argmax()
     across = portion.min() != portion.max()
-    found = []
     for i in np.flatnonzero(~largest):
         wanted = (group != group[i]) & (largest | (np.arange(len(ids)) > i))
         wanted &= 100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i])
@@ -124,15 +122,37 @@ def _joining(rows: pa.Table) -> pa.RecordBatch:
             wanted &= portion != portion[i]
         others = np.flatnonzero(wanted)
         equal = np.count_nonzero(sketches[others] == sketches[i], axis=1)
-        others, equal = others[equal >= LEAST_EQUAL], equal[equal >= LEAST_EQUAL]
         # Two sets that share several buckets are compared in the first one.
-        first = (bands[others] == bands[i]).argmax(axis=1) == band
-        for j in others[first][np.argsort(-equal[first], kind="stable")]:
-            if group[j] != group[i] and _similar(sets[i], sets[j]):
-                found.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["id", "other"])
+        held = (equal >= LEAST_EQUAL) & ((bands[others] == bands[i]).argmax(axis=1) == band)
+        yield i, others[held][np.argsort(-equal[held], kind="stable")]
+
+
+def _groups(rows: pa.Table) -> np.ndarray:
+    return np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+
+
+def _with_close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each block that have to be compared with another one there."""
+    for rows in _blocks(batches):
+        close = np.zeros(len(rows), bool)
+        for i, others in _close(rows, _groups(rows)):
+            close[others] = True
+            close[i] |= len(others) > 0
+        yield from rows.select(["block", "bucket", "id", "component", "portion"]).filter(pa.array(close)).to_batches()
+
+
+def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of a block that join its groups."""
+    for rows in _blocks(batches):
+        ids, group, found = rows["id"].to_numpy(), _groups(rows), []
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows["shingles"]]
+        for i, others in _close(rows, group):
+            for j in others:
+                if group[j] != group[i] and _similar(sets[i], sets[j]):
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["id", "other"])
 
 
 def _similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -219,20 +239,21 @@ def _merge(bands: DataFrame, texts: DataFrame) -> DataFrame:
     first = bands.select("id", F.slice("buckets", 1, FIRST_BANDS).alias("buckets"))
     labels = _joined(labels, _confirmed(_with_smallest(_mixed(first, labels)), texts))
 
-    held = _mixed(bands, labels)
-    return _joined(labels, _links_within(held, bands, _sets_of(held.select("member.id"), texts)))
+    return _joined(labels, _links_within(_mixed(bands, labels), bands, texts))
 
 
-def _links_within(held: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame:
-    """Search every bucket, two portions at a time."""
+def _links_within(held: DataFrame, bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Search every bucket, two portions at a time. Sketches tell which members have to be
+    compared, and only the sets of these are looked at."""
     portions = F.ceil(F.col("bytes") / PORTION_BYTES)
     own = F.pmod(F.xxhash64("member.id"), portions)
     placed = held.withColumn("portion", own).withColumn("with", F.explode(F.sequence(F.lit(0), portions - 1))) \
         .select("bucket", "member.id", "component", "portion",
                 F.xxhash64("bucket", F.least("portion", "with"), F.greatest("portion", "with")).alias("block"))
-    return staged(placed.join(bands.select("id", "sketch", "buckets"), "id").join(sets, "id")
+    close = staged(placed.join(bands, "id").repartition("block").sortWithinPartitions("block").mapInArrow(
+        _with_close_ones, "block long, bucket long, id long, component long, portion long"), "close")
+    return staged(close.join(bands, "id").join(_sets_of(close.select("id"), texts), "id")
                   .repartition("block").sortWithinPartitions("block")
-                  .select("block", "bucket", "id", "component", "portion", "sketch", "buckets", "shingles")
                   .mapInArrow(_bucket_links, "id long, other long"), "links")
 
 
