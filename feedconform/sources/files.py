@@ -5,7 +5,8 @@ is divided among many tasks (the line reader finds record boundaries across
 splits), and each element is then parsed on its own: a malformed element
 gives one row with NULL children and a non-NULL ``_corrupt_record``, and never
 affects the elements after it. An element runs from its start tag to the next
-end tag of the row tag.
+end tag of the row tag. A last element that a file cuts off is malformed too, and an
+element within a comment is none.
 
 JSON Lines files are read as text too, one record per non-blank line, so the
 same well-formedness rule as validation applies: a line that is not exactly one
@@ -35,14 +36,18 @@ def xml_elements(spark: SparkSession, path: str, row_tag: str = "activity", stre
     """One row per ``row_tag`` element of the XML files under ``path``:
     ``feed_file`` and ``xml`` (the element text, start tag to end tag). As a
     stream, ``files_per_batch`` bounds the files each micro-batch reads."""
-    end = f"</{row_tag}>"
+    # Texts end before the slash of an end tag, so what a file cuts off doesn't end with "<".
+    end = f"/{row_tag}>"
     reader = spark.readStream if stream else spark.read
     if stream and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.option("lineSep", end).format("text").load(path)
-    start = F.regexp_extract("value", rf"(?s)(<{row_tag}(?:[\s>/]).*)$", 1)
+    # Up to the start tag, whole comments are skipped; one left open holds the element.
+    tag = rf"<{row_tag}[\s>/]"
+    start = F.regexp_extract("value", rf"(?s)\A(?:<!--.*?-->|(?!{tag}|<!--).)*+({tag}.*)\z", 1)
     df = text.select(F.col("_metadata.file_name").alias("feed_file"), start.alias("start"))
-    return df.where(F.col("start") != "").select("feed_file", F.concat("start", F.lit(end)).alias("xml"))
+    whole = F.when(F.endswith("start", F.lit("<")), F.concat("start", F.lit(end))).otherwise(F.col("start"))
+    return df.where(F.col("start") != "").select("feed_file", whole.alias("xml"))
 
 
 def _children(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -30,6 +30,7 @@ from feedconform.sources import files
 from feedconform.sources.contracts import Contract
 
 BATCH_COLUMN = "batch_id"
+DIGEST = "_digest"
 # So many landed files at most make one micro-batch.
 FILES_PER_BATCH = 1000
 
@@ -140,6 +141,31 @@ def slot_counts(spark: SparkSession, out: str) -> DataFrame:
         *(F.sum(c).alias(c) for c in ("records", "valid", "rejected")))
 
 
+def first_copies_stream(records: DataFrame, same: Sequence[str], order: Sequence[str], out: str, checkpoint: str,
+                        once: bool = True) -> StreamingQuery:
+    """Pass on each streamed record once and drop its later copies, however late they come.
+
+    Records that agree in all ``same`` columns are copies; of those in one batch, the first
+    by ``order`` is passed on. The sink itself is the memory: a batch is compared
+    with the digests that earlier batches passed on, so nothing expires, and a replayed
+    batch finds the same records again. Only digests are read, and where the batch is
+    small Spark sends it to them instead of moving them.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*same), {"ignoreNullFields": "false"}), 256))
+        row = F.struct(*order, F.struct(*batch.columns).alias("record"))
+        first = batch.groupBy(digest.alias(DIGEST)).agg(F.min(row).alias("first")).select(DIGEST, "first.record.*")
+        if batch_id:
+            passed = spark.read.schema(f"{DIGEST} binary, {BATCH_COLUMN} bigint").parquet(out) \
+                .where(F.col(BATCH_COLUMN) < batch_id).select(DIGEST)
+            known = passed.join(first.select(DIGEST), DIGEST, "left_semi")
+            first = first.join(known, DIGEST, "left_anti")
+        first.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+
+    return _run(records.writeStream.foreachBatch(write_batch), checkpoint, once)
+
+
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """All records of a ``foreachBatch`` sink, without the batch column."""
     return spark.read.parquet(sink).drop(BATCH_COLUMN)

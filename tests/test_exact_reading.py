@@ -5,6 +5,7 @@ import pytest
 from feedconform.functions.kinds import json_fields, json_source
 from feedconform.operators import validate as V
 from feedconform.plans import export
+from feedconform.sources import files
 from feedconform.sources.contracts import parse_contract
 from feedconform.streaming import jobs
 
@@ -71,6 +72,26 @@ def test_whole_job_on_files(spark, tmp_path):
         assert sorted(lines.read().splitlines()) == ['{"code":2}', '{"code":7,"says":"bye"}', '{"code":7,"says":"hello"}']
 
 
+def test_only_whole_elements_are_read(spark, tmp_path):
+    """The feed ends within an element, and comments hold others."""
+    (tmp_path / "a.xml").write_text("<activities><!-- <activity><n>0</n></activity> -->\n<activity><n>1</n></activity>"
+                                    "<!-- <activity> --><activity><n>2</n><!-- 3 --></activity>\n<activity><n>4</n>")
+    (tmp_path / "b.xml").write_text("<activities>\n<activity/></activities>")
+    (tmp_path / "c.xml").write_text("<activities><activity><n>5</n></activity></activities>")
+    rows = files.scan_xml(spark, str(tmp_path), ["n"]).collect()
+    assert sorted((r.feed_file, r.n or "", r._corrupt_record is None) for r in rows if r.feed_file != "b.xml") == [
+        ("a.xml", "", False), ("a.xml", "1", True), ("a.xml", "2", True), ("c.xml", "5", True)]
+
+
+def test_copies_are_passed_on_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "first")
+    for batch in ([(2, "a", "x"), (1, "a", "x"), (3, "b", "x")], [(4, "a", "x"), (5, "a", "x "), (6, None, "x")], [(7, None, "x"), (8, "b", "x")]):
+        spark.createDataFrame(batch, "id int, channel string, body string").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("id int, channel string, body string").parquet(landing)
+        jobs.first_copies_stream(stream, ["channel", "body"], ["id"], out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.id for r in jobs.read_sink(spark, out).collect()) == [1, 3, 5, 6]
+
+
 def test_late_files_count_in_their_slots(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "slots")
     schema = "at timestamp, body string"
