@@ -11,6 +11,8 @@ finds all of them. Candidates are then verified on their weighted shingles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedconform.llm.staging import documents, staged
@@ -19,6 +21,9 @@ WIDTH = 5
 LEAST_SIMILARITY = 0.75
 RADIUS = 23
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
+# Places of benchmark shingles sent to every task at once, of 16 bytes each. A larger
+# benchmark is searched for in several passes over the documents.
+ANCHORS_AT_ONCE = 500_000
 
 
 def words(text: str) -> Column:
@@ -26,13 +31,19 @@ def words(text: str) -> Column:
     return F.expr(rf"filter(split(lower({text}), '[\\x20\\x09-\\x0D]+'), w -> w <> '')")
 
 
-def shingles(source: str, start: str = "0", length: str | None = None) -> Column:
-    """Distinct shingles (hash ``h``, weight ``w``: its letters) of a slice of a word array."""
-    length = length or f"size({source})"
+def hashes(source: str) -> str:
+    """SQL for the hash of each shingle of a word array, in order."""
     taken = ", ".join(f"{source}[i + {k}]" for k in range(WIDTH))
-    letters = " + ".join(f"length({source}[i + {k}])" for k in range(WIDTH))
-    return F.expr(f"""array_distinct(transform(sequence({start}, {start} + {length} - {WIDTH}),
-                  i -> named_struct('h', xxhash64({taken}), 'w', {letters})))""")
+    return f"transform(sequence(0, size({source}) - {WIDTH}), i -> xxhash64({taken}))"
+
+
+def shingles(source: str) -> Column:
+    """Distinct shingles (hash ``h``, weight ``w``: its letters) of a word array."""
+    taken = ", ".join(f"w[i + {k}]" for k in range(WIDTH))
+    letters = " + ".join(f"length(w[i + {k}])" for k in range(WIDTH))
+    # The outer transform evaluates the words once.
+    return F.expr(f"""array_distinct(flatten(transform(array({source}), w -> transform(sequence(0, size(w) - {WIDTH}),
+                  i -> named_struct('h', xxhash64({taken}), 'w', {letters})))))""")
 
 
 def fingerprint(source: str) -> Column:
@@ -61,30 +72,33 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     listed = items.select("item_id", words("text").alias("words")).where(F.size("words") >= WIDTH) \
         .select("item_id", F.size("words").alias("n_words"), shingles("words").alias("shingles"),
-                F.expr(f"""transform(sequence(0, size(words) - {WIDTH}), i -> named_struct('at', i, 'h',
-                       xxhash64({", ".join(f"words[i + {k}]" for k in range(WIDTH))})))""").alias("places"))
-    listed = staged(listed.withColumn("print", fingerprint("shingles")), "benchmark")
+                F.expr(f"transform({hashes('words')}, (h, i) -> named_struct('at', i, 'h', h))").alias("places"))
+    # Item ids may repeat, so each entry gets a number of its own.
+    listed = staged(listed.withColumn("print", fingerprint("shingles")).withColumn("entry", F.monotonically_increasing_id()),
+                    "benchmark")
     anchors = listed.select("n_words", F.inline("places")).distinct()
-
-    texts = docs.select("doc_id", words("text").alias("words"))
-    positions = texts.where(F.size("words") >= WIDTH).select("doc_id", F.size("words").alias("size"), F.posexplode(
-        F.expr(f"""transform(sequence(0, size(words) - {WIDTH}),
-               i -> xxhash64({", ".join(f"words[i + {k}]" for k in range(WIDTH))}))""")).alias("place", "h"))
-    starts = staged(positions.join(anchors, "h").select(
-        "doc_id", "n_words", F.expr("int(greatest(least(place - at, size - n_words), 0))").alias("start"))
-        .distinct(), "windows")
-    # The text is smaller than its word array, so it is split after the join.
-    windows = docs.select("doc_id", "text") \
-        .join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("found")), "doc_id") \
-        .select("doc_id", words("text").alias("words"), "found").select("doc_id", "words", F.inline("found")) \
-        .select("doc_id", "start", "n_words", shingles("words", "start", "least(n_words, size(words))").alias("own"))
-    windows = windows.withColumn("own_print", fingerprint("own"))
+    passes = -(-anchors.count() // ANCHORS_AT_ONCE) or 1
+
+    # The words stay beside their places, so that no text is shuffled: only windows are.
+    places = docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= WIDTH) \
+        .select("doc_id", "words", F.posexplode(F.expr(hashes("words"))).alias("place", "h"))
+    windows = reduce(DataFrame.unionAll, [
+        places.join(F.broadcast(anchors.where(F.expr(f"pmod(h, {passes}) = {i}"))), "h")
+        .withColumn("start", F.expr("int(greatest(least(place - at, size(words) - n_words), 0))"))
+        .select("doc_id", "n_words", "start", F.expr("array_join(slice(words, start + 1, n_words), ' ')").alias("window"))
+        for i in range(passes)]).distinct()
+    own = shingles("split(window, ' ')")
+    windows = windows.withColumn("own", own).withColumn("own_print", fingerprint("own")).drop("own")
 
     near = F.expr(f"""filter(sequence(0, {(1 << BLOCK_BITS) - 1}), m -> bit_count(m) <= {BLOCK_RADIUS})""")
-    index = listed.select("item_id", "n_words", "shingles", "print", F.explode(blocks("print")).alias("block"), near.alias("near")) \
-        .select("item_id", "n_words", "shingles", "print", F.explode(F.expr("transform(near, m -> block ^ m)")).alias("block"))
+    index = listed.select("entry", "n_words", "print", F.explode(blocks("print")).alias("block"), near.alias("near")) \
+        .select("entry", "n_words", "print", F.explode(F.expr("transform(near, m -> block ^ m)")).alias("block"))
+    # Fingerprints can meet in several blocks; the first one counts.
+    first = f"""filter(sequence(0, {BLOCKS - 1}), b -> bit_count(shiftrightunsigned(own_print ^ print, b * {BLOCK_BITS})
+        & {(1 << BLOCK_BITS) - 1}) <= {BLOCK_RADIUS})[0]"""
     found = windows.withColumn("block", F.explode(blocks("own_print"))).join(index, ["n_words", "block"]) \
-        .where(F.expr(f"bit_count(own_print ^ print) <= {RADIUS}"))
+        .where(F.expr(f"bit_count(own_print ^ print) <= {RADIUS} AND block div {1 << BLOCK_BITS} = {first}")) \
+        .join(listed.select("entry", "item_id", "shingles"), "entry").withColumn("own", own)
     weight = "aggregate({}, 0L, (s, x) -> s + x.w)"
     common = F.expr(weight.format("array_intersect(own, shingles)"))
     total = F.expr(f"{weight.format('own')} + {weight.format('shingles')}") - common
