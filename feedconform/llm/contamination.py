@@ -11,8 +11,6 @@ finds all of them. Candidates are then verified on their weighted shingles.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedconform.llm.staging import documents, staged
@@ -21,9 +19,6 @@ WIDTH = 5
 LEAST_SIMILARITY = 0.75
 RADIUS = 23
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
-# Places of benchmark shingles sent to every task at once, of 16 bytes each. A larger
-# benchmark is searched for in several passes over the documents.
-ANCHORS_AT_ONCE = 500_000
 
 
 def words(text: str) -> Column:
@@ -32,9 +27,10 @@ def words(text: str) -> Column:
 
 
 def hashes(source: str) -> str:
-    """SQL for the hash of each shingle of a word array, in order."""
+    """SQL for the hash of each shingle of a word array, in order; with fewer words there is none."""
     taken = ", ".join(f"{source}[i + {k}]" for k in range(WIDTH))
-    return f"transform(sequence(0, size({source}) - {WIDTH}), i -> xxhash64({taken}))"
+    return f"""IF(size({source}) < {WIDTH}, CAST(array() AS array<bigint>),
+        transform(sequence(0, greatest(0, size({source}) - {WIDTH})), i -> xxhash64({taken})))"""
 
 
 def shingles(source: str) -> Column:
@@ -77,16 +73,17 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     listed = staged(listed.withColumn("print", fingerprint("shingles")).withColumn("entry", F.monotonically_increasing_id()),
                     "benchmark")
     anchors = listed.select("n_words", F.inline("places")).distinct()
-    passes = -(-anchors.count() // ANCHORS_AT_ONCE) or 1
-
-    # The words stay beside their places, so that no text is shuffled: only windows are.
-    places = docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= WIDTH) \
-        .select("doc_id", "words", F.posexplode(F.expr(hashes("words"))).alias("place", "h"))
-    windows = reduce(DataFrame.unionAll, [
-        places.join(F.broadcast(anchors.where(F.expr(f"pmod(h, {passes}) = {i}"))), "h")
-        .withColumn("start", F.expr("int(greatest(least(place - at, size(words) - n_words), 0))"))
+
+    positions = docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= WIDTH) \
+        .select("doc_id", F.size("words").alias("size"), F.posexplode(F.expr(hashes("words"))).alias("place", "h"))
+    starts = positions.join(anchors, "h").select(
+        "doc_id", "n_words", F.expr("int(greatest(least(place - at, size - n_words), 0))").alias("start")) \
+        .groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "start")).alias("found"))
+    # The list of windows grows with the corpus, so it must not be broadcast, however small it is.
+    # The text is smaller than its word array, so it is split after the join.
+    windows = docs.select("doc_id", "text").join(starts.hint("merge"), "doc_id") \
+        .select("doc_id", words("text").alias("words"), "found").select("doc_id", "words", F.inline("found")) \
         .select("doc_id", "n_words", "start", F.expr("array_join(slice(words, start + 1, n_words), ' ')").alias("window"))
-        for i in range(passes)]).distinct()
     own = shingles("split(window, ' ')")
     windows = windows.withColumn("own", own).withColumn("own_print", fingerprint("own")).drop("own")
 

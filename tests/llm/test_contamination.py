@@ -2,7 +2,6 @@
 
 import re
 
-from feedconform.llm import contamination
 from feedconform.llm.contamination import benchmark_leaks
 
 from .rows import frame, odd_texts, prose
@@ -53,13 +52,11 @@ def test_leaks_equal_those_of_all_windows(spark):
     assert {r.start for r in rows if r.doc_id == 103} == {15}
 
 
-def test_passes_over_parts_of_a_benchmark_find_the_same(spark, monkeypatch):
+def test_items_that_share_an_id(spark):
     rng = random.Random(8)
     items = {i: prose(rng, 20 + i) for i in range(6)}
     texts = {i: f"{prose(rng, 30)} {item} {prose(rng, 10 * i)}" for i, item in items.items()}
-    # Two items may share an id.
     listed = spark.createDataFrame([(i // 2, t) for i, t in items.items()], "item_id long, text string")
-    monkeypatch.setattr(contamination, "ANCHORS_AT_ONCE", 40)
     rows = benchmark_leaks(frame(spark, texts), listed).collect()
     assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in rows} == {(i, i // 2, 30, 1.0) for i in items}
 
