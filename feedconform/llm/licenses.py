@@ -2,9 +2,9 @@
 
 Notices are short statements, standard file headers and the passages of full
 licence texts. Every run of words of a notice's length, across line breaks, is
-compared with it by the cosine of their TF-IDF vectors. Files that consist mostly
-of notices are licence files; they cover the files in their directory and below
-that carry no notice of their own, the nearest directory first.
+compared with it by the cosine of their TF-IDF vectors. Files named as licence
+files, and those that hold the full text of a licence, cover the files in their
+directory and below that carry no notice of their own, the nearest directory first.
 """
 
 from __future__ import annotations
@@ -70,14 +70,15 @@ HEADERS = (
                 "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"),
 )
 LEAST_COSINE = 0.8
-# A file is a licence file when notices make up at least this share of its words.
-LICENCE_FILE_SHARE = 0.5
+# A file of any name holds a full licence text when passages similar to one make up at
+# least this share and this number of its words.
+FULL_TEXT_SHARE = 0.5
+FULL_TEXT_WORDS = 100
+LICENCE_FILE_NAME = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
 # Passages of full texts have this many words at least, and under twice as many.
 PASSAGE = 24
 # Texts are searched in blocks of this many words.
 BLOCK = 64
-# Texts without any of these say nothing about a licence.
-SUBJECT = "(?i)licen[cs]|copyright|permission|permitted|redistribut|public domain|warrant|gpl"
 # Possessive, so that a long dotted run needs no backtracking.
 TERM = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 
@@ -149,10 +150,16 @@ def similar_runs(files: DataFrame) -> DataFrame:
                                   "term string, idf double, key_of array<int>")
     # A block holds every run that begins in its first BLOCK words, so blocks overlap by the longest notice.
     reach = BLOCK + max(size for _, size, _, _ in vectors) - 1
-    blocks = files.where(F.col("text").rlike(SUBJECT)).select("doc_id", F.expr(terms_of("text")).alias("terms")) \
-        .select("doc_id", F.size("terms").alias("all_words"), F.posexplode("terms").alias("at", "term")) \
+    # Blocks without any key term hold no similar run; they are left out before anything is shuffled. The outer form
+    # adds no filter that would search the text twice.
+    keys = ", ".join(f"'{t}'" for t in sorted(key_of))
+    held = f"""filter(transform(sequence(0, greatest(0, size(terms) - 1) div {BLOCK}), b -> named_struct(
+        'block', b, 'terms', slice(terms, int(b * {BLOCK} + 1), {reach}))), x -> arrays_overlap(x.terms, array({keys})))"""
+    blocks = files.select("doc_id", F.expr(terms_of("text")).alias("terms")) \
+        .select("doc_id", F.size("terms").alias("all_words"), F.expr(held).alias("held")) \
+        .select("doc_id", "all_words", F.inline_outer("held")) \
+        .select("doc_id", "all_words", "block", F.posexplode("terms").alias("at", "term")) \
         .join(F.broadcast(terms), "term", "left") \
-        .withColumn("block", F.explode(F.expr(f"sequence(greatest(0, at - {reach} + {BLOCK}) div {BLOCK}, at div {BLOCK})"))) \
         .groupBy("doc_id", "all_words", "block").agg(
             F.array_sort(F.collect_list(F.struct("at", "term", F.coalesce("idf", F.lit(unknown)).alias("idf")))).alias("words"),
             F.array_distinct(F.flatten(F.collect_set("key_of"))).alias("notices"))
@@ -185,7 +192,8 @@ def find_licenses(files: DataFrame) -> DataFrame:
     ``files`` needs ``doc_id`` (unique, not NULL), ``path`` (parts joined by ``/``) and
     ``text``; other columns are ignored. ``license`` is that of the most similar notice
     in the file (ties: the licence whose notices cover more words, then the first by
-    name), else that of the nearest directory with a licence file, which
+    name), else that of the nearest directory with a licence file (one named so, such as
+    LICENSE or COPYING.txt, or a full licence text under any name), which
     ``inherited_from`` then names, else NULL. If licence files of one directory
     disagree, the most similar one counts. NULL and empty texts hold no notice and can
     inherit; a NULL path inherits nothing. An empty table gives an empty result.
@@ -193,15 +201,16 @@ def find_licenses(files: DataFrame) -> DataFrame:
     files = files.select("doc_id", "path", "text")
     close = similar_runs(files).groupBy("doc_id", "all_words", "license").agg(
         F.max("cosine").alias("cosine"), F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = covered("spans")
     own = staged(close.groupBy("doc_id", "all_words").agg(
-        F.min(F.struct((-F.round("cosine", 9)).alias("far"), (-F.expr(covered("spans"))).alias("fewer"), "license", "cosine")).alias("best"),
+        F.min(F.struct((-F.round("cosine", 9)).alias("far"), (-F.expr(spans)).alias("fewer"), "license", "cosine")).alias("best"),
         F.flatten(F.collect_list("spans")).alias("spans"))
         .select("doc_id", "best.license", "best.cosine",
-                (F.expr(covered("spans")) >= LICENCE_FILE_SHARE * F.col("all_words")).alias("is_licence_file")), "notices")
+                F.expr(f"{spans} >= greatest({FULL_TEXT_WORDS}, {FULL_TEXT_SHARE} * all_words)").alias("is_full_text")), "notices")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
-    placed = files.select("doc_id", folder.alias("folder"))
-    holders = placed.join(own.where("is_licence_file"), "doc_id").select(F.col("folder").alias("above"), "license", "cosine")
+    placed = files.select("doc_id", folder.alias("folder"), F.col("path").rlike(LICENCE_FILE_NAME).alias("is_named"))
+    holders = placed.join(own, "doc_id").where("is_named OR is_full_text").select(F.col("folder").alias("above"), "license", "cosine")
     covering = holders.groupBy("above").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best")) \
         .select("above", F.col("best.license").alias("covering"))
     # Each directory is looked up once, however many files it holds.
@@ -209,7 +218,7 @@ def find_licenses(files: DataFrame) -> DataFrame:
         "transform(sequence(0, size(split(folder, '/'))), n -> array_join(slice(split(folder, '/'), 1, n), '/'))")).alias("above"))
     inherited = ancestors.distinct().join(covering, "above").groupBy("folder") \
         .agg(F.max_by(F.struct("above", "covering"), F.length("above")).alias("near")).select("folder", "near.*")
-    return placed.join(own.drop("is_licence_file"), "doc_id", "left").join(inherited, "folder", "left").select(
+    return placed.join(own.drop("is_full_text"), "doc_id", "left").join(inherited, "folder", "left").select(
         "doc_id", F.coalesce("license", "covering").alias("license"), "cosine",
         F.when(F.col("license").isNull(), F.col("above")).alias("inherited_from"))
 

@@ -1,9 +1,12 @@
 """Licences by notice and by directory."""
 
+import math
+import random
+from collections import Counter
 from pathlib import Path
 
 from feedconform.llm import licenses
-from feedconform.llm.licenses import NOTICES, find_licenses
+from feedconform.llm.licenses import LEAST_COSINE, NOTICES, find_licenses, notice_terms, notice_vectors, similar_runs
 
 from .rows import frame, odd_texts
 
@@ -58,3 +61,38 @@ def test_statements_headers_and_full_texts(spark):
     assert licences(spark, files) == {
         1: ("MIT", None), 2: ("MIT", None), 3: ("GPL-3.0", None), 4: ("GPL-3.0", None), 5: ("GPL-3.0", "d"),
         6: ("Apache-2.0", None), 7: ("Apache-2.0", None), 8: ("GPL-2.0", None), 9: (None, None)}
+
+
+def test_every_statement_header_and_passage_is_found(spark):
+    notices = notice_terms()
+    texts = {i: "ordinary words before " + " ".join(terms) + " and after" for i, (_, terms) in enumerate(notices)}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in similar_runs(table).where("cosine > 0.999").collect()}
+    assert {(i, name) for i, (name, _) in enumerate(notices)} <= found
+
+
+def test_runs_equal_a_comparison_of_every_window_with_every_notice(spark):
+    rng = random.Random(9)
+    notices, (vectors, idf, unknown) = notice_terms(), notice_vectors()
+    texts = {}
+    for i in range(12):
+        words = ["plain"] * rng.randrange(70) + rng.choice(notices)[1] + ["text"] * rng.randrange(9)
+        for _ in range(i // 2):
+            words[rng.randrange(len(words))] = rng.choice(["edited", "the", "work"])
+        texts[i] = words
+    expected = set()
+    for i, words in texts.items():
+        for name, size, _, weights in vectors:
+            for at in range(max(0, len(words) - size) + 1):
+                run = {t: n * idf.get(t, unknown) for t, n in Counter(words[at:at + size]).items()}
+                cosine = sum(v * weights.get(t, 0) for t, v in run.items()) / math.sqrt(sum(v * v for v in run.values()))
+                if cosine >= LEAST_COSINE:
+                    expected.add((i, name, at, at + min(size, len(words))))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {(r.doc_id, r.license, r.begin, r.end) for r in similar_runs(table).collect()} == expected
+
+
+def test_short_notice_covers_only_its_own_file(spark):
+    files = {1: ("src/a", "Released under the CC BY 4.0"), 2: ("src/b", "no word about terms"),
+             3: ("lib/LICENSE.md", "Released under the CC BY 4.0"), 4: ("lib/b", "no word about terms")}
+    assert licences(spark, files) == {1: ("CC-BY-4.0", None), 2: (None, None), 3: ("CC-BY-4.0", None), 4: ("CC-BY-4.0", "lib")}
