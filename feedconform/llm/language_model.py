@@ -9,7 +9,9 @@ occurs, and no part of the model is ever held whole.
 
 Counts up to five are discounted as Good and Turing estimate. What the discounts
 free is given to unseen words, and after each history to the words not seen there,
-in proportion to their own probability; both sums are exact.
+in proportion to their own probability; both sums are exact. A history that was only
+followed by frequent words frees nothing, so one more occurrence is added to it, for
+the words not seen there.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from feedconform.llm.words import hash_words, mix, slices, split_words
 FOLDS = 10
 RUN_TOKENS = 2_000_000
 DISCOUNTED = 5
+# A history that frees a smaller part of one occurrence than this counts as freeing nothing.
+LEAST_FREED = 0.01
 # The end of a text is a token; its begin is a history only.
 END, BEGIN = np.uint64(1), np.uint64(2)
 SMOOTHING = 0.1
@@ -218,7 +222,10 @@ def _score(count: int, words: tuple, pair_factors: np.ndarray, batches: Iterator
         # Katz: a seen pair has its discounted share, another one backs off to the word alone.
         alone = np.where(pairs.word_counts > 0, discounted(pairs.word_counts, factors) / max(total, 1), unseen)
         seen = about[:, :-1].sum(1)
-        freed = (about[:, :-1] * (1 - pair_factors)).sum(1) / np.maximum(seen, 1)
+        freed = (about[:, :-1] * (1 - pair_factors)).sum(1)
+        added = (seen > 0) & (freed < LEAST_FREED)
+        seen, freed = seen + added, freed + added
+        freed /= np.maximum(seen, 1)
         backoff = np.where(seen > 0, freed / np.maximum(1 - about[:, -1], 1e-300), 1.0)
         chance = np.where(counts > 0, discounted(counts, pair_factors) / np.maximum(seen, 1)[pairs.of],
                           backoff[pairs.of] * alone[pairs.word])

@@ -37,9 +37,11 @@ class Katz:
         if not self.after[h]:
             return self.alone(w)
         seen = sum(self.pair[h, x] for x in self.after[h])
+        kept = sum(self.kept(self.pair[h, x], self.of_pair) for x in self.after[h])
+        seen += seen - kept < 0.01
         if w in self.after[h]:
             return self.kept(self.pair[h, w], self.of_pair) / seen
-        freed = 1 - sum(self.kept(self.pair[h, x], self.of_pair) for x in self.after[h]) / seen
+        freed = 1 - kept / seen
         return freed / (1 - sum(self.alone(x) for x in self.after[h])) * self.alone(w)
 
 
@@ -75,6 +77,18 @@ def test_scores_of_the_table(spark, small_dir):
     check(docs, {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}, lambda i: i % 10)
 
 
+def test_new_word_after_a_history_of_frequent_words_only(spark):
+    # Numbers of pairs that occur once, twice and so on, for which Good and Turing's estimate is usable.
+    pairs = [n for n, count in enumerate((200, 60, 30, 18, 12, 8), 1) for _ in range(count)]
+    texts = dict(enumerate([f"left{i} right{i}" for i, n in enumerate(pairs) for _ in range(n)] + ["often followed"] * 10))
+    learned = len(texts)
+    texts |= {learned: "often right1", learned + 1: "often new", learned + 2: "often followed"}
+    docs = frame(spark, texts).selectExpr("*", f"doc_id < {learned} AS learn")
+    model = check(docs, texts, lambda i: i < learned)
+    assert model.of_pair[-1] == 1 and sum(model.chance("often", w) for w in [*model.single, "new"]) == pytest.approx(1)
+    assert all(math.isfinite(r.score) for r in score_texts(docs).collect())
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     texts = odd_texts()
     docs = frame(spark, texts).selectExpr("*", "false AS learn")
