@@ -51,12 +51,15 @@ def xml_elements(spark: SparkSession, path: str, row_tag: str = "activity", stre
 
 
 def _children(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Decoded child texts of each element; NULL when missing, nested or malformed."""
+    """Decoded child texts of each element; NULL when missing, nested or malformed.
+
+    They leave through a one-row generator, so that a filter on them isn't pushed
+    into the scan, where it would parse each element again."""
     staged = V.xml_stage(df, "xml", names, keep)
-    return staged.select(
+    return staged.select(F.inline(F.array(F.struct(
         *keep, *[X.child_text(n).alias(n) for n in names],
         F.when(X.malformed(), F.col("__raw")).alias(CORRUPT),
-    )
+    ))))
 
 
 def scan_xml(spark: SparkSession, path: str, names: Sequence[str], row_tag: str = "activity") -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan shape: validation stays in the JVM and adds no shuffle of its own."""
 
 from feedconform.plans import feeds, joins
+from feedconform.sources import files
 
 
 def _plan(df):
@@ -24,3 +25,14 @@ def test_verdict_filter_is_not_pushed_into_the_scan(spark, small_dir):
 def test_match_rate_joins_one_row_per_key(spark, small_dir):
     plan = _plan(joins.join_match_rate_by_site(spark, small_dir))
     assert "HashAggregate" in plan
+
+
+def _scan_only(plan):
+    """The lines of the scan and of a filter right above it."""
+    return [line for line in plan.splitlines() if "FileScan" in line or "Filter" in line and "regexp_extract" in line]
+
+
+def test_filter_on_scanned_xml_is_not_pushed_into_the_scan(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("<activities><activity><n>1</n></activity></activities>")
+    lines = _scan_only(_plan(files.scan_xml(spark, str(tmp_path), ["n"]).where("_corrupt_record IS NULL")))
+    assert lines and all("from_xml" not in line for line in lines)
