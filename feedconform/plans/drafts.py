@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from feedconform.functions import xml as X
 from feedconform.functions.coerce import branch_arm
+from feedconform.operators import validate as V
 from feedconform.sources import files
+from feedconform.sources.sinks import remove_own_folder, work_dir
 
 NUMBERS = ("int", "long", "double")
 
 
 def found_children(spark: SparkSession, path: str, row_tag: str = "activity") -> DataFrame:
     """``feed_file`` and ``children`` of every well-formed element of the XML files under ``path``."""
-    elements = files.xml_elements(spark, path, row_tag)
-    return elements.select("feed_file", X.children(F.col("xml")).alias("children")).where(F.col("children").isNotNull())
+    staged = V.xml_stage(files.xml_elements(spark, path, row_tag), "xml", ["_"], ["feed_file"])
+    # The generator keeps the filter from being pushed into the scan, where it would parse again.
+    return staged.select(F.inline(F.array(F.struct("feed_file", X.children().alias("children"))))).where("children IS NOT NULL")
 
 
 def draft_contract(elements: DataFrame) -> DataFrame:
@@ -61,9 +64,13 @@ def write_found_columns(elements: DataFrame, names: list[str], place: str) -> No
 def scan_unknown_xml(spark: SparkSession, path: str, place: str, row_tag: str = "activity") -> DataFrame:
     """Read XML files of which no column is known: write their elements as a table to
     ``place`` and return the drafted contract fields."""
-    elements = found_children(spark, path, row_tag)
+    # Parsed once: the names must be known before the table can be written.
+    copy = work_dir(spark, "found-children")
+    found_children(spark, path, row_tag).write.parquet(copy)
+    elements = spark.read.parquet(copy)
     draft = draft_contract(elements)
     # One row per child name.
     rows = draft.collect()
     write_found_columns(elements, [r.field for r in rows], place)
+    remove_own_folder(spark, copy)
     return spark.createDataFrame(rows, draft.schema)

@@ -1,6 +1,6 @@
 """Plan shape: validation stays in the JVM and adds no shuffle of its own."""
 
-from feedconform.plans import feeds, joins
+from feedconform.plans import drafts, feeds, joins
 from feedconform.sources import files
 
 
@@ -36,3 +36,9 @@ def test_filter_on_scanned_xml_is_not_pushed_into_the_scan(spark, tmp_path):
     (tmp_path / "a.xml").write_text("<activities><activity><n>1</n></activity></activities>")
     lines = _scan_only(_plan(files.scan_xml(spark, str(tmp_path), ["n"]).where("_corrupt_record IS NULL")))
     assert lines and all("from_xml" not in line for line in lines)
+
+
+def test_filter_on_found_children_is_not_pushed_into_the_scan(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("<activities><activity><n>1</n></activity></activities>")
+    lines = _scan_only(_plan(drafts.found_children(spark, str(tmp_path))))
+    assert lines and all("from_xml" not in line for line in lines)
