@@ -86,9 +86,12 @@ def single_file_export(spark: SparkSession, folder: str, target: str | None = No
     first) and return the rows read back from it."""
     work = S.work_dir(spark, "single-file-export")
     target = target or f"{work}/out/activity_descriptions.jsonl"
-    result = export_result(spark, folder)
+    # Validated and joined once, as both exports deliver the same rows.
+    export_result(spark, folder).write.parquet(f"{work}/joined")
+    result = spark.read.schema(EXPORT_SCHEMA).parquet(f"{work}/joined")
     S.export_single_file(result, target)
     S.export_single_file(result, target)
+    S.remove_own_folder(spark, f"{work}/joined")
     return read_export(spark, target)
 
 

@@ -1,6 +1,6 @@
 """Plan shape: validation stays in the JVM and adds no shuffle of its own."""
 
-from feedconform.plans import drafts, feeds, joins
+from feedconform.plans import drafts, export, feeds, joins
 from feedconform.sources import files
 
 
@@ -42,3 +42,10 @@ def test_filter_on_found_children_is_not_pushed_into_the_scan(spark, tmp_path):
     (tmp_path / "a.xml").write_text("<activities><activity><n>1</n></activity></activities>")
     lines = _scan_only(_plan(drafts.found_children(spark, str(tmp_path))))
     assert lines and all("from_xml" not in line for line in lines)
+
+
+def test_second_export_does_not_validate_again(spark, small_dir, monkeypatch):
+    plans, deliver = [], export.S.export_single_file
+    monkeypatch.setattr(export.S, "export_single_file", lambda df, target: (plans.append(_plan(df)), deliver(df, target))[1])
+    assert export.single_file_export(spark, small_dir).count() == export.export_result(spark, small_dir).count()
+    assert len(plans) == 2 and all("from_xml" not in plan for plan in plans)
