@@ -23,7 +23,7 @@ from feedconform.functions.timefmt import utc_date
 from feedconform.operators import validate as V
 from feedconform.sources import tables as T
 from feedconform.sources.contracts import Contract
-from feedconform.sources.sinks import work_dir
+from feedconform.sources.sinks import remove_own_folder, work_dir
 
 PAIR = ("user", "website")
 RECORDS = ("user string, website string, signedInTime string, feed_file string, line_no int, activityTypeDescription string, "
@@ -73,7 +73,10 @@ def description_history(spark: SparkSession, folder: str, place: str | None = No
     """Load the whole description feed, one run for each arrival date, and return the history."""
     place = place or work_dir(spark, "description-history")
     lines, contract = T.description_records(spark, folder), T.contract(spark, folder, T.DESCRIPTION_CONTRACT)
+    # Copies are dropped once, not again for each date.
+    lines, copy = T.dealt_by_date(lines, utc_date(F.col("received_at")), "lines-by-date")
     # One row for each day on which lines arrived.
-    for row in lines.select(utc_date(F.col("received_at")).alias("date")).distinct().orderBy("date").collect():
-        load_date(lines, contract, place, row.date)
+    for row in lines.select("load_date").distinct().orderBy("load_date").collect():
+        load_date(lines.where(F.col("load_date") == F.lit(row.load_date)), contract, place, row.load_date)
+    remove_own_folder(spark, copy)
     return current_history(spark, place)

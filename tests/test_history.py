@@ -5,6 +5,7 @@ import itertools
 import json
 
 from feedconform.plans import history
+from feedconform.sources import tables as T
 from feedconform.sources.contracts import parse_contract
 
 CONTRACT = parse_contract({"name": "r", "fields": [{"name": n, "type": ["null", "string"]} for n in (
@@ -37,3 +38,11 @@ def test_periods_of_the_feed_follow_each_other(spark, odd_dir):
         found.sort()
         assert [end for _, end, _ in found] == [start for start, _, _ in found[1:]] + [None]
         assert all(a[2] != b[2] for a, b in itertools.pairwise(found))
+
+
+def test_each_load_gets_only_the_lines_of_its_date(spark, odd_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(history, "load_date", lambda lines, contract, place, date: given.append(lines.count()))
+    monkeypatch.setattr(history, "current_history", lambda spark, place: None)
+    history.description_history(spark, odd_dir)
+    assert given and sum(given) == T.description_records(spark, odd_dir).count()
