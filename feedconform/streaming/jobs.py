@@ -41,6 +41,12 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Deal each batch to all cores: a batch of a few landed files would otherwise be
+    validated by as many tasks, however large they are."""
+    return records.repartition(records.sparkSession.sparkContext.defaultParallelism)
+
+
 def split_sinks(validate: Callable[[DataFrame], DataFrame], valid_columns: Sequence[str],
                 rejected_columns: Sequence[str], valid_sink: str, rejected_sink: str):
     """A ``foreachBatch`` function writing valid and rejected records of each
@@ -72,7 +78,7 @@ def validate_json_stream(records: DataFrame, column: str, contract: Contract, ke
     valid_cols = [*keep, *[f"`{n}`" for n in contract.names], "_valid"]
     fn = split_sinks(lambda b: V.validate_json(b, column, contract, keep), valid_cols,
                      _rejected_columns(keep, contract), valid_sink, rejected_sink)
-    return _run(records.writeStream.foreachBatch(fn), checkpoint, once)
+    return _run(spread(records).writeStream.foreachBatch(fn), checkpoint, once)
 
 
 def validate_xml_file_stream(spark: SparkSession, landing: str, contract: Contract, valid_sink: str,
@@ -108,7 +114,7 @@ def join_export_stream(records: DataFrame, column: str, contract: Contract, desc
     A stream-static left outer join: each batch joins against the same
     description table, which Spark broadcasts when its measured size allows.
     """
-    valid = V.filter_valid(V.validate_json(records, column, contract, list(keep)), contract, list(keep))
+    valid = V.filter_valid(V.validate_json(spread(records), column, contract, list(keep)), contract, list(keep))
     joined = J.left_join(valid, descriptions, keys)
     out_df = joined.select(*keep, "activityTypeCode", "activityTypeDescription")
     writer = out_df.writeStream.format("json").option("path", out).option("ignoreNullFields", "true") \
@@ -132,7 +138,7 @@ def slot_counts_stream(records: DataFrame, column: str, contract: Contract, time
         counts.select(F.col("w.start").alias("slot_start"), "records", "valid", "rejected") \
             .write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
 
-    return _run(records.writeStream.foreachBatch(write_batch), checkpoint, once)
+    return _run(spread(records).writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
 def slot_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -29,3 +29,14 @@ def test_json_stream_with_restart_equals_batch(spark, odd_dir, tmp_path):
     want = feeds.activity_json_validate(spark, odd_dir).select(*cols)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_one_landed_file_is_validated_by_several_tasks(spark, odd_dir, tmp_path):
+    contract = T.contract(spark, odd_dir, T.ACTIVITY_JSON_CONTRACT)
+    landing, valid = str(tmp_path / "landing"), str(tmp_path / "valid")
+    table = T.activity_json_records(spark, odd_dir)
+    table.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(table.schema).parquet(landing)
+    jobs.validate_json_stream(stream, "body", contract, ["record_id"], valid, str(tmp_path / "rejected"), str(tmp_path / "ck")) \
+        .awaitTermination()
+    assert len(list((tmp_path / "valid").rglob("part-*.parquet"))) > 1
