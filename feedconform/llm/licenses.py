@@ -133,51 +133,86 @@ def covered(spans: str) -> str:
         'n', s.n + greatest(0, x.end - greatest(x.begin, s.last)), 'last', greatest(s.last, x.end)), s -> s.n)"""
 
 
+def most_unknown(size: int, weights: dict[str, float], idf: dict[str, float], unknown: float) -> int:
+    """How many words that no notice holds a run of ``size`` words can have and still be similar to a notice.
+
+    Let a run have k words with a weight, counted c(t) times, and K as the norm of their part of its vector. For any
+    slope m, the run times the notice is at most K * h + m * k, where h is the norm of max(0, weight - m / idf) over the
+    terms. It must reach the least cosine times the run's norm, to which every unknown word adds.
+    """
+    most, least = size, LEAST_COSINE ** 2 - 1e-9
+    for slope in (step / 50 for step in range(1, 200)):
+        rest = least - sum(max(0.0, w - slope / idf[t]) ** 2 for t, w in weights.items())
+        while rest > 0 and most and most * unknown ** 2 * rest > (slope * (size - most)) ** 2 + 1e-6:
+            most -= 1
+    return most
+
+
+def among(terms) -> str:
+    """SQL for the test whether the lambda variable ``w`` is one of the terms."""
+    return "w IN ({})".format(", ".join(f"'{t}'" for t in sorted(terms)))
+
+
 def similar_runs(files: DataFrame) -> DataFrame:
     """Runs of words similar to a notice: ``doc_id``, ``all_words``, ``license``, ``begin``, ``end``, ``cosine``.
 
-    A text shorter than a notice is compared with it as a whole.
+    A text shorter than a notice is compared with it as a whole. A similar run has few words that no notice holds, and
+    one key term at least. So only stretches between such unknown words are compared, each within the task that reads
+    the text. Nothing is shuffled.
     """
     spark = files.sparkSession
     vectors, known, unknown = notice_vectors()
-    key_of = {}
-    for i, (_, _, keys, _) in enumerate(vectors):
-        for term in keys:
-            key_of.setdefault(term, []).append(i)
-    notices = spark.createDataFrame([(i, name, size, weights) for i, (name, size, _, weights) in enumerate(vectors)],
-                                    "notice int, license string, size int, weights map<string,double>")
-    terms = spark.createDataFrame([(t, v, key_of.get(t, [])) for t, v in sorted(known.items())],
-                                  "term string, idf double, key_of array<int>")
-    # A block holds every run that begins in its first BLOCK words, so blocks overlap by the longest notice.
-    reach = BLOCK + max(size for _, size, _, _ in vectors) - 1
-    # Blocks without any key term hold no similar run; they are left out before anything is shuffled. The outer form
-    # adds no filter that would search the text twice.
-    keys = ", ".join(f"'{t}'" for t in sorted(key_of))
-    held = f"""filter(transform(sequence(0, greatest(0, size(terms) - 1) div {BLOCK}), b -> named_struct(
-        'block', b, 'terms', slice(terms, int(b * {BLOCK} + 1), {reach}))), x -> arrays_overlap(x.terms, array({keys})))"""
-    blocks = files.select("doc_id", F.expr(terms_of("text")).alias("terms")) \
-        .select("doc_id", F.size("terms").alias("all_words"), F.expr(held).alias("held")) \
-        .select("doc_id", "all_words", F.inline_outer("held")) \
-        .select("doc_id", "all_words", "block", F.posexplode("terms").alias("at", "term")) \
-        .join(F.broadcast(terms), "term", "left") \
-        .groupBy("doc_id", "all_words", "block").agg(
-            F.array_sort(F.collect_list(F.struct("at", "term", F.coalesce("idf", F.lit(unknown)).alias("idf")))).alias("words"),
-            F.array_distinct(F.flatten(F.collect_set("key_of"))).alias("notices"))
-    # No run's cosine exceeds the norm of the notice's weights over the terms that its block holds.
-    near = blocks.withColumn("held", F.expr("array_distinct(words.term)")).withColumn("notice", F.explode("notices")) \
-        .join(F.broadcast(notices), "notice").where(F.expr(f"""aggregate(array_intersect(map_keys(weights), held), 0D,
+    # Notices are of one kind if their runs can hold as many unknown words; passages of full texts are a kind of their own.
+    bounds = [most_unknown(size, weights, known, unknown) for _, size, _, weights in vectors]
+    kind_of = [PASSAGE if size >= PASSAGE else most for (_, size, _, _), most in zip(vectors, bounds)]
+    notices, keys, stretches = [], [], []
+    for i, (name, size, key_terms, weights) in enumerate(vectors):
+        notices.append((i, name, size, key_terms, weights))
+        keys += [(t, kind_of[i], i) for t in key_terms]
+    for kind in sorted(set(kind_of)):
+        own = [i for i, k in enumerate(kind_of) if k == kind]
+        least, longest, most = min(vectors[i][1] for i in own), max(vectors[i][1] for i in own), max(bounds[i] for i in own)
+        key = among({t for i in own for t in vectors[i][2]})
+        # A stretch has the runs that begin after one unknown word and not after the next; it ends before the first
+        # unknown word that is too many. Long ones are cut into blocks of BLOCK beginnings.
+        end = f"gaps[least(j + {most + 1}, size(gaps) - 1)]"
+        stretches.append(f"""filter(flatten(transform(
+            filter(IF(exists(terms, w -> {key}), sequence(0, size(gaps) - 2), CAST(array() AS array<int>)),
+                j -> {end} - gaps[j] > least({least}, size(terms))),
+            j -> transform(sequence(gaps[j] + 1, least(gaps[j + 1], {end} - least({least}, size(terms))), {BLOCK}),
+                at -> named_struct('kind', {kind}, 'first', at, 'starts', least({BLOCK}, gaps[j + 1] - at + 1),
+                    'words', slice(terms, at + 1, least({end} - at, {BLOCK + longest - 1})))))),
+            x -> exists(x.words, w -> {key}))""")
+    values = {}
+    for term, value in known.items():
+        values.setdefault(value, []).append(term)
+    idf = " ".join(f"WHEN {among(terms)} THEN {value!r}D" for value, terms in sorted(values.items(), key=lambda x: -len(x[1])))
+    notices = spark.createDataFrame(notices, "notice int, license string, size int, keys array<string>, weights map<string,double>")
+    keys = spark.createDataFrame(keys, "key string, kind int, notice int")
+    # The outer form adds no filter that would search the text twice.
+    held = files.select("doc_id", F.expr(terms_of("text")).alias("terms")) \
+        .select("doc_id", "terms", F.expr(f"""concat(array(-1), filter(transform(terms, (w, i) -> IF({among(known)}, NULL, i)),
+            i -> i IS NOT NULL), array(size(terms)))""").alias("gaps")) \
+        .select("doc_id", F.size("terms").alias("all_words"), F.expr(f"concat({', '.join(stretches)})").alias("held")) \
+        .select("doc_id", "all_words", F.inline_outer("held"))
+    # Each notice is taken once, by the first of its key terms that the stretch holds. No run's cosine exceeds the norm
+    # of the notice's weights over the terms of the stretch.
+    near = held.select("*", F.explode(F.array_distinct("words")).alias("key")) \
+        .join(F.broadcast(keys), ["key", "kind"]).join(F.broadcast(notices), "notice") \
+        .where("array_intersect(keys, words)[0] = key") \
+        .where(F.expr(f"""aggregate(array_intersect(map_keys(weights), words), 0D,
             (s, t) -> s + weights[t] * weights[t]) >= {LEAST_COSINE ** 2 - 1e-9}D"""))
     # The norm of a run is at least that of its words taken singly, which is quick to compute.
-    runs = near.withColumn("first", F.expr(f"int(block * {BLOCK})")).select(
-        "doc_id", "license", "all_words", "first", F.expr(f"""flatten(transform(
-            array(transform(words, w -> named_struct('term', w.term, 'idf', w.idf, 'part', w.idf * coalesce(weights[w.term], 0D)))),
+    runs = near.select("doc_id", "license", "all_words", F.expr(f"""flatten(transform(
+            array(transform(transform(words, w -> named_struct('term', w, 'idf', CASE {idf} ELSE {unknown!r}D END)),
+                w -> named_struct('term', w.term, 'idf', w.idf, 'part', w.idf * coalesce(weights[w.term], 0D)))),
             parts -> filter(transform(
-                filter(sequence(0, {BLOCK - 1}), i -> first + i <= greatest(0, all_words - size)),
+                filter(sequence(0, starts - 1), i -> i + least(size, all_words) <= size(words)),
                 i -> named_struct('begin', first + i, 'run', slice(parts, i + 1, size))),
                 r -> aggregate(r.run, named_struct('dot', 0D, 'squares', 0D), (s, w) -> named_struct(
                     'dot', s.dot + w.part, 'squares', s.squares + w.idf * w.idf),
                     s -> s.dot * s.dot >= {LEAST_COSINE ** 2 - 1e-9}D * s.squares))))""").alias("runs")) \
-        .select("doc_id", "license", "all_words", F.inline("runs"))
+        .select("doc_id", "license", "all_words", F.inline_outer("runs"))
     runs = runs.withColumn("cosine", F.expr("""
         aggregate(run, 0D, (s, w) -> s + w.part) / sqrt(aggregate(array_distinct(run), 0D,
             (s, d) -> s + pow(d.idf * size(filter(run, w -> w.term = d.term)), 2)))"""))

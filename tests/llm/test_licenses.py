@@ -6,7 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 from feedconform.llm import licenses
-from feedconform.llm.licenses import LEAST_COSINE, NOTICES, find_licenses, notice_terms, notice_vectors, similar_runs
+from feedconform.llm.licenses import LEAST_COSINE, NOTICES, find_licenses, most_unknown, notice_terms, notice_vectors, similar_runs
 
 from .rows import frame, odd_texts
 
@@ -96,3 +96,25 @@ def test_short_notice_covers_only_its_own_file(spark):
     files = {1: ("src/a", "Released under the CC BY 4.0"), 2: ("src/b", "no word about terms"),
              3: ("lib/LICENSE.md", "Released under the CC BY 4.0"), 4: ("lib/b", "no word about terms")}
     assert licences(spark, files) == {1: ("CC-BY-4.0", None), 2: (None, None), 3: ("CC-BY-4.0", None), 4: ("CC-BY-4.0", "lib")}
+
+
+def test_texts_are_searched_without_a_shuffle(spark):
+    table = spark.createDataFrame([(1, "the terms of the work are free")], "doc_id long, text string")
+    plan = similar_runs(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastExchange" in plan
+
+
+def test_runs_with_too_many_unknown_words_are_never_similar():
+    rng, near = random.Random(4), 0
+    vectors, idf, unknown = notice_vectors()
+    for name, size, _, weights in vectors * 5:
+        most = most_unknown(size, weights, idf, unknown)
+        # The heaviest terms, once or repeated, leave the most room for unknown words.
+        heavy = sorted(weights, key=weights.get, reverse=True)[:rng.randrange(1, len(weights) + 1)]
+        for extra in range(size):
+            run = Counter((heavy * size)[:size - extra])
+            norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in run.items()) + extra * unknown ** 2)
+            if sum(n * idf[t] * weights[t] for t, n in run.items()) >= LEAST_COSINE * norm:
+                assert extra <= most, (name, size, extra)
+                near += extra == most
+    assert near > 100
