@@ -118,3 +118,9 @@ def test_runs_with_too_many_unknown_words_are_never_similar():
                 assert extra <= most, (name, size, extra)
                 near += extra == most
     assert near > 100
+
+
+def test_a_row_that_comes_twice_keeps_its_notice(spark):
+    rows = [(1, "some words, released under the MIT License")] * 2
+    found = similar_runs(spark.createDataFrame(rows, "doc_id long, text string")).where("cosine > 0.999").collect()
+    assert {(r.license, r.begin, r.end) for r in found} == {("MIT", 2, 7)}
